@@ -35,11 +35,12 @@ from barworks.operators.dedup import first_arrival
 PART_COL = "bar_month"
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The Parquet dataset at ``path``, or None when nothing is stored there yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+                   fmt: str = "parquet") -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing is stored there yet."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
-        df = reader.parquet(path)
+        df = reader.format(fmt).load(path)
         df.schema  # resolves the path now
         return df
     except AnalysisException as err:
