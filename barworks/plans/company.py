@@ -157,16 +157,6 @@ def conform_sector_rows_frame(rows: DataFrame) -> DataFrame:
                        perf3.alias("performance_3mo"), number("last_price").alias("last_price"))
 
 
-def conform_sector_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Sector performance as a collector hands it over (text dates, one-element
-    lists, no three-month column), conformed to the stored shape."""
-    perf = sector_performance_frame(label_series(spark, root))
-    landed = perf.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "sector", "etf",
-                         F.array("performance_1mo").alias("performance_1mo"),
-                         F.array("last_price").alias("last_price"))
-    return conform_sector_rows_frame(landed)
-
-
 FIELDS = ("open", "high", "low", "close", "volume")
 
 

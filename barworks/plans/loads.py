@@ -14,11 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.functions.columns import PRICE_FIELDS, instant, nan_to_null
+from barworks.functions.columns import PRICE_FIELDS, nan_to_null
 from barworks.operators import conform as cf
 from barworks.operators.dedup import series_bars
 from barworks.operators.store import (append_rows, create_tables as create_stored_tables,
-                                      insert_ignore, new_only, read_if_exists)
+                                      insert_ignore, read_if_exists)
 from barworks.session import run_folder
 from barworks.sources.landed import read_table
 
@@ -28,6 +28,10 @@ FEED_COLUMNS = ["fetch_id", "seq", "fetched_at", "symbol", "interval", "bar_time
                 "source"]
 
 
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def quarantine_reason() -> F.Column:
     return (F.when(F.col("symbol").isNull(), F.lit("null_symbol"))
             .when(F.col("interval").isNull(), F.lit("null_interval"))
@@ -44,6 +48,10 @@ def load_bars(feed: DataFrame, store: str, load_id: str | None = None) -> str:
     reason = quarantine_reason()
     rejected = feed.filter(reason.isNotNull()).withColumn("reason", reason) \
         .withColumn("load_id", F.lit(load_id))
+    done = read_if_exists(spark_of(feed), f"{store}/quarantine_bars")
+    if done is not None:
+        # A retried load must not quarantine its rows twice.
+        rejected = rejected.join(done.select("load_id").distinct(), "load_id", "left_anti")
     append_rows(rejected, f"{store}/quarantine_bars")
     accepted = feed.filter(reason.isNull()).select(
         "fetch_id", "seq", "fetched_at", "symbol", "interval", "bar_time",
@@ -119,21 +127,6 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     return insert_report(feed, spark.read.parquet(path).filter(F.col("load_id") == load_id))
 
 
-def new_bars_only(spark: SparkSession, root: str,
-                  stored_before: str = "2024-07-01T00:00:00+00:00") -> DataFrame:
-    """Batch rows (landed from ``stored_before`` on) whose key is not stored yet.
-
-    The stored table is the feed landed before ``stored_before``; batch rows
-    are not deduplicated against each other and a NULL key always passes.
-    """
-    feed = read_table(spark, root, "bar_feed")
-    edge = instant(stored_before)
-    stored = feed.filter(F.col("fetched_at") < edge)
-    batch = feed.filter(F.col("fetched_at") >= edge)
-    return new_only(batch, stored, BAR_KEY).select(
-        "fetch_id", "seq", "symbol", "interval", "bar_time", "close")
-
-
 def conform_bars(spark: SparkSession, root: str) -> DataFrame:
     return cf.conform_bars(read_table(spark, root, "bar_feed"))
 

@@ -38,8 +38,9 @@ def variant_text(v: Column) -> Column:
         .otherwise(F.to_json(v))
 
 
-def non_empty(body: Column = F.col("body")) -> Column:
+def non_empty(body: str = "body") -> Column:
     """False for the empty documents ``{}`` and ``[]`` (blank-insensitive)."""
+    body = F.col(body)
     return ~F.regexp_replace(body, r"\s", "").isin("{}", "[]")
 
 
