@@ -82,3 +82,13 @@ def decision(prediction: str | Column, buy_above: float = 0.02,
     return (F.when(p > F.lit(buy_above), F.lit("BUY"))
             .when(p < F.lit(sell_below), F.lit("SELL"))
             .otherwise(F.lit("HOLD")))
+
+
+def sql_nan_to_null(name: str) -> str:
+    """Reference-SQL (DuckDB) text reading a NaN double column as NULL.
+
+    The test goes through text because DuckDB prunes Parquet row groups by
+    min/max statistics that leave NaN out, which makes ``isnan(x)`` miss rows
+    when it is pushed into a Parquet scan.
+    """
+    return f"CASE WHEN CAST({name} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {name} END"

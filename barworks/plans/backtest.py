@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.functions.columns import decision
+from barworks.functions.columns import decision, sql_nan_to_null
 from barworks.operators.dedup import series_bars
 from barworks.operators.series import indicators
 from barworks.sources.landed import read_table
@@ -122,14 +122,14 @@ def realized_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the per-symbol return statistics.
-DAILY_RETURN_STATS_SQL = """
+DAILY_RETURN_STATS_SQL = f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY symbol, bar_time
                                ORDER BY fetched_at, fetch_id, seq) AS arrival_rank
   FROM bar_feed
   WHERE interval = '1day' AND symbol IS NOT NULL AND bar_time IS NOT NULL
 ), bars AS (
-  SELECT symbol, bar_time, CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+  SELECT symbol, bar_time, {sql_nan_to_null("close")} AS close
   FROM ranked WHERE arrival_rank = 1
 ), known AS (
   SELECT symbol, bar_time,
@@ -150,3 +150,65 @@ SELECT symbol, count(r) AS n,
     AS win_loss_ratio
 FROM r GROUP BY symbol
 """
+
+# Reference SQL (DuckDB): each daily bar with its return, the naive forecast
+# (previous return), the realised next-bar return, and the distinct actions.
+_DAILY_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_time
+                               ORDER BY fetched_at, fetch_id, seq) AS arrival_rank
+  FROM bar_feed
+  WHERE interval = '1day' AND symbol IS NOT NULL AND bar_time IS NOT NULL
+), bars AS (
+  SELECT symbol, bar_time, {sql_nan_to_null("close")} AS close
+  FROM ranked WHERE arrival_rank = 1
+), known AS (
+  SELECT symbol, bar_time, close,
+    last_value(close IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      AS c,
+    last_value(close IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      AS c_prev,
+    lead(close) OVER w AS next_close
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY bar_time)
+), r AS (
+  SELECT symbol, bar_time, close, c / nullif(c_prev, 0) - 1 AS r,
+    next_close / nullif(close, 0) - 1 AS future_return
+  FROM known
+), p AS (
+  SELECT *, lag(r) OVER (PARTITION BY symbol ORDER BY bar_time) AS prediction FROM r
+), actions AS (
+  SELECT DISTINCT symbol, bar_date, action FROM policy_actions
+), paired AS (
+  SELECT p.*, CAST(p.bar_time AS DATE) AS bar_date, a.action
+  FROM p JOIN actions a ON a.symbol = p.symbol AND a.bar_date = CAST(p.bar_time AS DATE)
+)
+"""
+
+ALIGN_ACTIONS_SQL = _DAILY_SQL + "SELECT symbol, bar_date, close, action FROM paired"
+
+STRATEGY_RETURNS_SQL = _DAILY_SQL + """
+SELECT symbol, bar_date, prediction, action, prediction * action AS strategy_return FROM paired
+"""
+
+TRADING_DECISION_SQL = _DAILY_SQL + """
+SELECT symbol, bar_time, prediction,
+  CASE WHEN prediction > 0.02 THEN 'BUY' WHEN prediction < -0.01 THEN 'SELL' ELSE 'HOLD' END
+    AS decision
+FROM p
+"""
+
+REALIZED_BACKTEST_SQL = _DAILY_SQL + """
+, m AS (SELECT symbol, future_return * action AS r FROM paired WHERE future_return IS NOT NULL)
+SELECT symbol, count(r) AS n,
+  avg(r) / nullif(stddev_pop(r), 0) AS sharpe,
+  min(r) AS max_drawdown,
+  count(*) FILTER (WHERE r > 0) AS wins,
+  count(*) FILTER (WHERE r < 0) AS losses,
+  (count(*) FILTER (WHERE r > 0))::DOUBLE / nullif(count(*) FILTER (WHERE r < 0), 0)
+    AS win_loss_ratio
+FROM m GROUP BY symbol
+"""
+
+SHARPE_RATIO_SQL = f"SELECT symbol, n, sharpe FROM ({DAILY_RETURN_STATS_SQL})"
+MAX_DRAWDOWN_SQL = f"SELECT symbol, max_drawdown FROM ({DAILY_RETURN_STATS_SQL})"
+WIN_LOSS_RATIO_SQL = f"SELECT symbol, wins, losses, win_loss_ratio FROM ({DAILY_RETURN_STATS_SQL})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.functions.columns import nan_to_null
+from barworks.functions.columns import nan_to_null, sql_nan_to_null
 from barworks.operators.dedup import first_arrival
 from barworks.operators.store import append_rows, read_if_exists
 from barworks.session import run_folder
@@ -178,3 +178,44 @@ def flatten_ticker_columns(spark: SparkSession, root: str) -> DataFrame:
     return wide.select("date", *[F.col(f"{t}_{f}").alias(f"{f}_{t}") for f in FIELDS
                                  for t in tickers])
 
+
+
+# Reference SQL (DuckDB), with the default as-of date and window.
+TRAILING_PERIOD_SQL = """
+SELECT * FROM macro_observations
+WHERE obs_date BETWEEN DATE '2024-12-31' - INTERVAL 1825 DAY AND DATE '2024-12-31'
+"""
+
+INGEST_MACRO_SERIES_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY series_id, obs_date ORDER BY vintage_date DESC) AS k
+  FROM macro_observations
+  WHERE obs_date BETWEEN DATE '2024-12-31' - INTERVAL 1825 DAY AND DATE '2024-12-31'
+)
+SELECT o.obs_date AS date, o.series_id AS indicator, m.title AS name, o.value
+FROM o JOIN macro_series m ON m.series_id = o.series_id WHERE o.k = 1
+"""
+
+LABEL_SERIES_SQL = f"""
+WITH ranked AS (
+  SELECT b.*, f.sector, row_number() OVER (PARTITION BY b.symbol, b.bar_time
+                                           ORDER BY fetched_at, fetch_id, seq) AS k
+  FROM bar_feed b JOIN fund_sectors f ON f.fund_symbol = b.symbol
+  WHERE b.interval = '1day' AND b.bar_time IS NOT NULL
+)
+SELECT symbol AS etf, sector, bar_time, {sql_nan_to_null("close")} AS close
+FROM ranked WHERE k = 1
+"""
+
+SECTOR_PERFORMANCE_SQL = f"""
+WITH bars AS (SELECT * FROM ({LABEL_SERIES_SQL}) WHERE close IS NOT NULL),
+edge AS (SELECT max(bar_time) AS as_of FROM bars),
+win AS (SELECT bars.* FROM bars, edge
+        WHERE bar_time BETWEEN as_of - INTERVAL 1 MONTH AND as_of),
+per AS (SELECT etf, sector, arg_min(close, bar_time) AS first_close,
+          arg_max(close, bar_time) AS last_close, max(bar_time) AS date
+        FROM win GROUP BY etf, sector)
+SELECT date, sector, etf, (last_close / nullif(first_close, 0) - 1) * 100 AS performance_1mo,
+  CAST(NULL AS DOUBLE) AS performance_3mo, last_close AS last_price
+FROM per
+"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barworks.functions.columns import sql_nan_to_null
 from barworks.operators.dedup import series_bars
 from barworks.operators.series import DEFAULT_BLOCK_ROWS, indicators
 from barworks.session import run_folder
@@ -165,21 +166,27 @@ def training_set(spark: SparkSession, root: str) -> DataFrame:
     return training_frame(load_series(spark, root))
 
 
-# Reference SQL (DuckDB) for the clean series shared by the indicator jobs.
-SERIES_SQL = """
+# Reference SQL (DuckDB) for the indicator jobs.  The clean series: keyed
+# rows, first arrival per (symbol, interval, bar_time), NaN read as NULL.
+def _series_sql(complete_only: bool = False) -> str:
+    keep = ("AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL "
+            "AND close IS NOT NULL AND volume IS NOT NULL") if complete_only else ""
+    return f"""
 WITH ranked AS (
   SELECT *, row_number() OVER (PARTITION BY symbol, interval, bar_time
                                ORDER BY fetched_at, fetch_id, seq) AS arrival_rank
   FROM bar_feed
   WHERE symbol IS NOT NULL AND interval IS NOT NULL AND bar_time IS NOT NULL
-), bars AS (
+), cleaned AS (
   SELECT symbol, interval, bar_time,
-         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
-         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
-         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
-         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
-         CASE WHEN isnan(volume) THEN NULL ELSE volume END AS volume
+         {sql_nan_to_null("open")} AS open,
+         {sql_nan_to_null("high")} AS high,
+         {sql_nan_to_null("low")} AS low,
+         {sql_nan_to_null("close")} AS close,
+         {sql_nan_to_null("volume")} AS volume
   FROM ranked WHERE arrival_rank = 1
+), bars AS (
+  SELECT * FROM cleaned WHERE TRUE {keep}
 ), s AS (
   SELECT *,
     row_number() OVER w AS n,
@@ -189,33 +196,97 @@ WITH ranked AS (
 )
 """
 
-FEATURE_SET_SQL = SERIES_SQL + """
-, g AS (
+
+SERIES_SQL = _series_sql()
+
+# Every indicator of every bar, as the reference for the indicator queries.
+_INDICATORS_BODY = """
+, k AS (
   SELECT *,
     CASE WHEN change > 0 THEN change ELSE 0.0 END AS gain,
     CASE WHEN change < 0 THEN -change ELSE 0.0 END AS loss,
-    greatest(high - low, abs(high - prev_close), abs(low - prev_close)) AS tr,
-    (high + low + close) * volume AS pv3
-  FROM s
+    greatest(high - low, abs(high - prev_close), abs(low - prev_close)) AS true_range,
+    (high + low + close) * volume AS pv3,
+    last_value(close IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+      AS known,
+    last_value(close IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      AS known_prev,
+    lead(close) OVER w AS next_close
+  FROM s WINDOW w AS (PARTITION BY symbol, interval ORDER BY bar_time)
 ), f AS (
   SELECT *,
     CASE WHEN n >= 50 AND count(close) OVER (w ROWS 49 PRECEDING) = 50
-         THEN avg(close) OVER (w ROWS 49 PRECEDING) END AS m50,
+         THEN avg(close) OVER (w ROWS 49 PRECEDING) END AS sma_50,
     CASE WHEN n >= 200 AND count(close) OVER (w ROWS 199 PRECEDING) = 200
-         THEN avg(close) OVER (w ROWS 199 PRECEDING) END AS m200,
+         THEN avg(close) OVER (w ROWS 199 PRECEDING) END AS sma_200,
     CASE WHEN n >= 14 THEN avg(gain) OVER (w ROWS 13 PRECEDING) END AS gm,
     CASE WHEN n >= 14 THEN avg(loss) OVER (w ROWS 13 PRECEDING) END AS lm,
-    CASE WHEN n >= 14 AND count(tr) OVER (w ROWS 13 PRECEDING) = 14
-         THEN avg(tr) OVER (w ROWS 13 PRECEDING) END AS trm,
+    CASE WHEN n >= 14 AND count(true_range) OVER (w ROWS 13 PRECEDING) = 14
+         THEN avg(true_range) OVER (w ROWS 13 PRECEDING) END AS trm,
     sum(pv3) OVER (w ROWS UNBOUNDED PRECEDING) AS spv3,
-    sum(volume) OVER (w ROWS UNBOUNDED PRECEDING) AS svol
-  FROM g WINDOW w AS (PARTITION BY symbol, interval ORDER BY bar_time)
+    sum(volume) OVER (w ROWS UNBOUNDED PRECEDING) AS svol,
+    known / nullif(known_prev, 0) - 1 AS pct_change,
+    next_close / nullif(close, 0) - 1 AS future_return
+  FROM k WINDOW w AS (PARTITION BY symbol, interval ORDER BY bar_time)
+), gi AS (
+  SELECT *,
+    CASE WHEN pct_change IS NOT NULL
+         THEN product(1 + pct_change) OVER (w ROWS UNBOUNDED PRECEDING) END AS growth_index
+  FROM f WINDOW w AS (PARTITION BY symbol, interval ORDER BY bar_time)
 )
-SELECT symbol, interval, bar_time,
-  m50 / nullif(close, 0) AS sma_50,
-  m200 / nullif(close, 0) AS sma_200,
+SELECT symbol, interval, bar_time, open, high, low, close, volume,
+  CAST(n AS INTEGER) AS row_number, sma_50, sma_200,
+  sma_50 / nullif(close, 0) AS sma_ratio_50,
+  sma_200 / nullif(close, 0) AS sma_ratio_200,
+  change, gain, loss,
   coalesce(100 * gm / nullif(gm + lm, 0), 50.0) AS rsi,
+  true_range,
   coalesce(trm / nullif(close, 0), 0.01) AS atr,
-  CASE WHEN pv3 IS NOT NULL THEN spv3 / nullif(3 * svol, 0) END AS vwap
-FROM f
+  CASE WHEN pv3 IS NOT NULL THEN spv3 / nullif(3 * svol, 0) END AS vwap,
+  pct_change, growth_index,
+  100 - 100 / nullif(1 + growth_index, 0) AS rsi_proxy,
+  future_return
+FROM gi
+"""
+INDICATORS_SQL = SERIES_SQL + _INDICATORS_BODY
+
+
+def _pick(*cols: str, source: str = INDICATORS_SQL) -> str:
+    return f"SELECT symbol, interval, bar_time, {', '.join(cols)} FROM ({source})"
+
+
+FEATURE_SET_SQL = _pick("sma_ratio_50 AS sma_50", "sma_ratio_200 AS sma_200", "rsi", "atr",
+                        "vwap")
+SMA_SQL = _pick("sma_50", "sma_200")
+SMA_RATIO_SQL = _pick("sma_ratio_50 AS sma_50", "sma_ratio_200 AS sma_200")
+GAIN_LOSS_SQL = _pick("change", "gain", "loss")
+RSI_SQL = _pick("rsi")
+TRUE_RANGE_SQL = _pick("true_range")
+ATR_SQL = _pick("atr")
+VWAP_SQL = _pick("vwap")
+PCT_CHANGE_SQL = _pick("pct_change")
+GROWTH_INDEX_SQL = _pick("growth_index")
+RSI_PROXY_SQL = _pick("rsi_proxy")
+FUTURE_RETURN_SQL = _pick("future_return")
+SORT_BARS_SQL = _pick("row_number")
+TRAINING_SET_SQL = (
+    "SELECT * FROM (" + _pick("open", "high", "low", "close", "volume", "sma_50", "sma_200",
+                              "rsi_proxy", "future_return",
+                              source=_series_sql(complete_only=True) + _INDICATORS_BODY)
+    + ") WHERE future_return IS NOT NULL")
+
+LATEST_BARS_SQL = SERIES_SQL + """
+SELECT symbol, interval, bar_time, open, high, low, close, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, interval ORDER BY bar_time DESC) AS r
+  FROM bars) WHERE r <= 100
+"""
+
+SESSION_VWAP_SQL = SERIES_SQL + """
+SELECT symbol, interval, bar_time,
+  CASE WHEN (high + low + close) * volume IS NOT NULL
+       THEN sum((high + low + close) * volume) OVER w / nullif(3 * sum(volume) OVER w, 0)
+  END AS session_vwap
+FROM bars WHERE interval IN ('60min', '1min')
+WINDOW w AS (PARTITION BY symbol, interval, CAST(bar_time AS DATE) ORDER BY bar_time
+             ROWS UNBOUNDED PRECEDING)
 """

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.functions.columns import PRICE_FIELDS, nan_to_null
+from barworks.functions.columns import PRICE_FIELDS, nan_to_null, sql_nan_to_null
 from barworks.operators import conform as cf
 from barworks.operators.dedup import series_bars
 from barworks.operators.store import (append_rows, create_tables as create_stored_tables,
@@ -177,3 +177,59 @@ def filter_market_hours(spark: SparkSession, root: str) -> DataFrame:
         F.col("interval").isin("60min", "1min") & F.col("bar_time").isNotNull())
     sessions = read_table(spark, root, "market_sessions")
     return within_sessions(feed, sessions).select("fetch_id", "seq", "symbol", "interval", "bar_time")
+
+
+# Reference SQL (DuckDB).
+_FIRST_ARRIVALS_SQL = """
+SELECT *, row_number() OVER (PARTITION BY symbol, interval, bar_time
+                             ORDER BY fetched_at, fetch_id, seq) AS arrival_rank
+FROM bar_feed WHERE symbol IS NOT NULL AND interval IS NOT NULL AND bar_time IS NOT NULL
+"""
+
+LOAD_PRICE_HISTORY_SQL = f"""
+SELECT symbol, interval, bar_time,
+  {sql_nan_to_null("open")} AS open, {sql_nan_to_null("high")} AS high,
+  {sql_nan_to_null("low")} AS low, {sql_nan_to_null("close")} AS close,
+  {sql_nan_to_null("volume")} AS volume,
+  coalesce(source, CASE WHEN interval = '1day' THEN 'yahoo_finance' ELSE 'alpha_vantage' END)
+    AS source
+FROM ({_FIRST_ARRIVALS_SQL}) WHERE arrival_rank = 1
+"""
+
+INSERT_IGNORE_BARS_SQL = f"""
+SELECT symbol, interval, bar_time, open, high, low, close, volume, source, fetch_id, seq
+FROM ({_FIRST_ARRIVALS_SQL}) WHERE arrival_rank = 1
+UNION ALL
+SELECT symbol, interval, bar_time, open, high, low, close, volume, source, fetch_id, seq
+FROM bar_feed WHERE symbol IS NULL OR interval IS NULL OR bar_time IS NULL
+"""
+
+INGEST_MARKET_HISTORY_SQL = f"""
+WITH daily AS (SELECT * FROM ({_FIRST_ARRIVALS_SQL}) WHERE arrival_rank = 1 AND interval = '1day'),
+edge AS (SELECT max(bar_time) AS as_of FROM daily)
+SELECT symbol, bar_time,
+  {sql_nan_to_null("open")} AS open, {sql_nan_to_null("high")} AS high,
+  {sql_nan_to_null("low")} AS low, {sql_nan_to_null("close")} AS close,
+  {sql_nan_to_null("volume")} AS volume, 'yahoo_finance' AS source
+FROM daily, edge WHERE bar_time BETWEEN as_of - INTERVAL 2 YEAR AND as_of
+"""
+
+
+def _complete_sql(name: str) -> str:
+    return f"{name} IS NOT NULL AND CAST({name} AS VARCHAR) NOT IN ('nan', '-nan')"
+
+
+DROP_INCOMPLETE_ROWS_SQL = f"""
+SELECT fetch_id, seq, fetched_at, symbol, interval, bar_time, open, high, low, close, volume,
+  source
+FROM bar_feed
+WHERE {' AND '.join(_complete_sql(c) for c in PRICE_FIELDS)}
+"""
+
+FILTER_MARKET_HOURS_SQL = """
+SELECT b.fetch_id, b.seq, b.symbol, b.interval, b.bar_time FROM bar_feed b
+WHERE b.interval IN ('60min', '1min') AND b.bar_time IS NOT NULL AND EXISTS (
+  SELECT 1 FROM market_sessions m
+  WHERE m.session_date = CAST(b.bar_time AS DATE)
+    AND b.bar_time BETWEEN timezone('UTC', m.open_utc) AND timezone('UTC', m.close_utc))
+"""

@@ -80,3 +80,23 @@ def priority_frame(watchlist: DataFrame, n: int = 3) -> DataFrame:
 
 def priority_symbols(spark: SparkSession, root: str) -> DataFrame:
     return priority_frame(read_table(spark, root, "watchlist"))
+
+
+# Reference SQL (DuckDB).
+NEAREST_EXPIRIES_SQL = """
+WITH d AS (SELECT DISTINCT symbol, snapshot_at, expiry FROM option_chains),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol, snapshot_at ORDER BY expiry)
+        AS expiry_rank FROM d)
+SELECT o.symbol, o.snapshot_at, o.expiry, CAST(r.expiry_rank AS INTEGER) AS expiry_rank,
+  o.contract_symbol, o.option_type, o.strike
+FROM option_chains o JOIN r USING (symbol, snapshot_at, expiry)
+WHERE r.expiry_rank <= 3
+"""
+
+PRIORITY_SYMBOLS_SQL = """
+WITH l AS (SELECT list_name, symbol, min(position) AS position FROM watchlist
+           WHERE removed_at IS NULL GROUP BY list_name, symbol),
+r AS (SELECT *, row_number() OVER (PARTITION BY list_name ORDER BY position, symbol) AS rank
+      FROM l)
+SELECT list_name, CAST(rank AS INTEGER) AS rank, symbol, position FROM r WHERE rank <= 3
+"""

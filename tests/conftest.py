@@ -8,6 +8,8 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+import time
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -23,6 +25,10 @@ def data_dir() -> str:
     return found
 
 
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="barworks-tests-")
@@ -31,6 +37,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
@@ -50,6 +57,12 @@ def mid_root() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    """Small tables with nulls, repeated rows and repeated keys, beside the scales."""
+    return os.path.join(data_dir(), "odd")
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every landed table of ``root`` as a view."""
     con = duckdb.connect()
@@ -62,8 +75,12 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    """NaN as NULL, and zoned instants as naive UTC wall times (Spark returns
+    TIMESTAMP values naive in the process zone, which the tests fix to UTC)."""
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     return v
 
 
