@@ -50,8 +50,10 @@ def load_bars(feed: DataFrame, store: str, load_id: str | None = None) -> str:
         .withColumn("load_id", F.lit(load_id))
     done = read_if_exists(spark_of(feed), f"{store}/quarantine_bars")
     if done is not None:
-        # A retried load must not quarantine its rows twice.
-        rejected = rejected.join(done.select("load_id").distinct(), "load_id", "left_anti")
+        # A rerun or retried load must not quarantine the same landed row twice;
+        # rows are known by their landing identity (fetch_id, seq).
+        rejected = rejected.join(done.select("fetch_id", "seq").distinct(), ["fetch_id", "seq"],
+                                 "left_anti")
     append_rows(rejected, f"{store}/quarantine_bars")
     accepted = feed.filter(reason.isNull()).select(
         "fetch_id", "seq", "fetched_at", "symbol", "interval", "bar_time",
