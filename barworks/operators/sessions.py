@@ -2,8 +2,8 @@
 
 A bar stays when a session exists on its UTC date and its stamp lies within
 [open, close], both ends inclusive.  The sessions table has one row per
-trading day, so it is bounded by the calendar (about 252 rows a year) and is
-broadcast; the bars are never shuffled.
+trading day, so it is bounded by the calendar (about 252 rows a year); after
+a row-count check it is broadcast and the bars are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import utc_wall_time
+from barworks.operators.dims import broadcast_if_small
 
 
 def within_sessions(bars: DataFrame, sessions: DataFrame, time_col: str = "bar_time",
@@ -27,4 +28,4 @@ def within_sessions(bars: DataFrame, sessions: DataFrame, time_col: str = "bar_t
         utc_wall_time("close_utc").alias("_close"))
     t = F.col(time_col)
     cond = (F.to_date(t) == F.col("_session_date")) & (t >= F.col("_open")) & (t <= F.col("_close"))
-    return bars.join(F.broadcast(s), cond, how)
+    return bars.join(broadcast_if_small(s), cond, how)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barworks.functions.columns import decision, sql_nan_to_null
 from barworks.operators.dedup import series_bars
 from barworks.operators.series import indicators
+from barworks.session import staged
 from barworks.sources.landed import read_table
 
 
@@ -40,7 +41,10 @@ def backtest_metrics(returns: DataFrame, r: str = "r", by: list[str] | None = No
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    return series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"])
+    """The clean daily series, stored once so the windows' several passes
+    read it instead of deduplicating the feed again."""
+    return staged(series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"]),
+                  "daily_series")
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:

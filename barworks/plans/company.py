@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions.columns import nan_to_null, sql_nan_to_null
 from barworks.operators.dedup import first_arrival
+from barworks.operators.dims import broadcast_if_small
 from barworks.operators.store import append_rows, read_if_exists
 from barworks.session import run_folder
 from barworks.sources import fundamentals as fu
@@ -82,7 +83,7 @@ def macro_series_frame(observations: DataFrame, series: DataFrame, as_of: str =
     named from the series table (a small dimension: one row per series)."""
     obs = trailing_rows(observations, "obs_date", as_of, days)
     latest = first_arrival(obs, ["series_id", "obs_date"], [F.col("vintage_date").desc()])
-    named = latest.join(F.broadcast(series.select("series_id", "title")), "series_id")
+    named = latest.join(broadcast_if_small(series.select("series_id", "title")), "series_id")
     return named.select(F.col("obs_date").alias("date"), F.col("series_id").alias("indicator"),
                         F.col("title").alias("name"), "value")
 
@@ -99,9 +100,11 @@ def ingest_macro_series(spark: SparkSession, root: str, as_of: str = "2024-12-31
 
 def fund_bars(bar_feed: DataFrame, funds: DataFrame) -> DataFrame:
     """Daily bars of the sector funds with their sector: (etf, sector, bar_time,
-    close).  The fund table has one row per sector fund, so it is broadcast."""
+    close).  The fund table has one row per sector fund; it is broadcast after
+    a row-count check."""
     daily = bar_feed.filter((F.col("interval") == "1day") & F.col("bar_time").isNotNull())
-    tagged = daily.join(F.broadcast(funds.withColumnRenamed("fund_symbol", "symbol")), "symbol")
+    tagged = daily.join(broadcast_if_small(funds.withColumnRenamed("fund_symbol", "symbol")),
+                       "symbol")
     firsts = first_arrival(tagged, ["symbol", "bar_time"])
     return firsts.select(F.col("symbol").alias("etf"), "sector", "bar_time",
                          nan_to_null("close").alias("close"))
@@ -116,9 +119,8 @@ def sector_performance_frame(bars: DataFrame, as_of: str | None = None) -> DataF
     the last close, last price and date.  ``as_of`` defaults to the latest bar."""
     bars = bars.filter(F.col("close").isNotNull())
     if as_of is None:
-        # A one-row aggregate: broadcasting it is bounded whatever the data size.
-        bars = bars.join(F.broadcast(bars.agg(F.max("bar_time").alias("_as_of"))), how="inner")
-        end = F.col("_as_of")
+        # A scalar subquery: partial maxima per task, one value in the end.
+        end = bars.agg(F.max("bar_time")).scalar()
     else:
         end = F.lit(as_of).cast("timestamp_ntz")
     window = bars.filter((F.col("bar_time") >= end - F.expr("INTERVAL 1 MONTH"))

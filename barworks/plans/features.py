@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from barworks.functions.columns import sql_nan_to_null
 from barworks.operators.dedup import series_bars
 from barworks.operators.series import DEFAULT_BLOCK_ROWS, indicators
-from barworks.session import run_folder
+from barworks.session import run_folder, staged
 from barworks.sources.landed import read_table
 
 KEY = ["symbol", "interval", "bar_time"]
@@ -24,7 +24,12 @@ FEATURES = ["sma_50", "sma_200", "rsi", "atr", "vwap"]
 
 
 def load_series(spark: SparkSession, root: str) -> DataFrame:
-    return series_bars(read_table(spark, root, "bar_feed"))
+    """The clean series of the landed feed, stored once for the run.
+
+    The indicator layout reads the series three ways (the bars, per-month
+    counts, per-block carries); reading a stored table avoids deduplicating
+    the whole feed three times."""
+    return staged(series_bars(read_table(spark, root, "bar_feed")), "series")
 
 
 def compute_features(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

@@ -161,10 +161,8 @@ def ingest_market_history(spark: SparkSession, root: str, as_of: str | None = No
     daily provider.  ``as_of`` defaults to the latest daily bar in the data."""
     bars = series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"])
     if as_of is None:
-        # One-row aggregate: broadcasting it is bounded whatever the data size.
-        bounds = bars.agg(F.max("bar_time").alias("_as_of"))
-        bars = bars.join(F.broadcast(bounds), how="inner")
-        end = F.col("_as_of")
+        # A scalar subquery: partial maxima per task, one value in the end.
+        end = bars.agg(F.max("bar_time")).scalar()
     else:
         end = F.lit(as_of).cast("timestamp_ntz")
     start = end - F.expr("INTERVAL 2 YEARS")

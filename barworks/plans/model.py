@@ -24,7 +24,7 @@ from barworks.operators.dedup import series_bars
 from barworks.operators.series import indicators
 from barworks.operators.store import read_if_exists
 from barworks.plans.backtest import align, backtest_metrics
-from barworks.session import run_folder
+from barworks.session import run_folder, staged
 from barworks.sources.fundamentals import variant_number
 from barworks.sources.landed import read_table
 
@@ -74,7 +74,10 @@ def score(model: PipelineModel, rows: DataFrame, features: Sequence[str] = FEATU
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    return series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"])
+    """The clean daily series, stored once so the windows' several passes
+    read it instead of deduplicating the feed again."""
+    return staged(series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"]),
+                  "daily_series")
 
 
 def train_on(spark: SparkSession, root: str, folder: str) -> tuple[PipelineModel, DataFrame]:

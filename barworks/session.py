@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "barworks.store.dir"
 
@@ -63,3 +63,15 @@ def store_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the store root."""
     return f"{store_root(spark)}/barworks/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a fresh folder under the store root and reads it back.
+
+    Later passes over the result (a job that aggregates the same rows several
+    ways) then read the stored, column-pruned rows instead of recomputing
+    them, and a lost executor recomputes only from the stored table.
+    """
+    path = f"{run_folder(df.sparkSession, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

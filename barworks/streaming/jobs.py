@@ -35,9 +35,12 @@ FEATURES_SCHEMA = ("symbol string, bar_time timestamp_ntz, sma_50 double, sma_20
                    "rsi double, atr double, vwap double")
 
 
-def _source(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def _source(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """A Parquet file stream; ``files_per_batch=None`` takes every new file in one batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -46,7 +49,7 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 
 def run_bar_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   files_per_batch: int = 1) -> StreamingQuery:
+                   files_per_batch: int | None = 1) -> StreamingQuery:
     """Loads every landed bar file into the price tables (all available input,
     then stops).  Each batch is a ``load_bars`` stamped with its batch id."""
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -70,7 +73,7 @@ def refresh_features(spark: SparkSession, store: str, features_path: str,
 
 
 def run_feature_refresh(spark: SparkSession, source: str, store: str, features_path: str,
-                        checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+                        checkpoint: str, files_per_batch: int | None = 1) -> StreamingQuery:
     """Stores arriving bars and refreshes the features of every series they touch.
 
     A late bar changes the later rows of its series (VWAP never resets), so
@@ -96,7 +99,7 @@ def read_features(spark: SparkSession, features_path: str) -> DataFrame:
 
 
 def run_payload_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int | None = 1) -> StreamingQuery:
     """Triage, parse, quarantine and insert-ignore landed provider replies."""
     def load(batch: DataFrame, batch_id: int) -> None:
         load_payloads(batch, store, load_id=f"batch-{batch_id}")
@@ -108,7 +111,7 @@ def run_payload_ingest(spark: SparkSession, source: str, store: str, checkpoint:
 
 
 def run_signals(spark: SparkSession, source: str, model: PipelineModel, sink: str,
-                checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
+                checkpoint: str, files_per_batch: int | None = 1) -> StreamingQuery:
     """Scores arriving daily feature rows and appends decisions to ``sink``.
 
     Scoring is stateless, so a plain file sink with a checkpoint gives
