@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,11 +59,22 @@ def training_rows(bars: DataFrame) -> DataFrame:
 
 def fit_model(train: DataFrame, trees: int = 100, depth: int = 5, rate: float = 0.1,
               seed: int = SEED) -> PipelineModel:
+    """Assembler + boosted trees.  The assembled (features, label) rows are
+    cached for the fit: boosting passes over them once per tree level, and
+    re-reading and re-assembling the stored rows each time costs more than
+    the two numbers per row it keeps.  A lost cached block is recomputed from
+    the stored training table."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol=LABEL, predictionCol="prediction",
                        maxIter=trees, maxDepth=depth, stepSize=rate, seed=seed,
                        lossType="squared")
-    return Pipeline(stages=[assembler, gbt]).fit(train)
+    vectors = assembler.transform(train).select("features", LABEL).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = gbt.fit(vectors)
+    finally:
+        vectors.unpersist()
+    return PipelineModel(stages=[assembler, fitted])
 
 
 def score(model: PipelineModel, rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
