@@ -7,8 +7,10 @@ would serialise the job.  ``layout_series`` instead numbers every bar within
 its series and cuts the series into blocks of ``block_rows`` rows:
 
 1. the position ``_g`` of a bar is computed without a whole-series window:
-   row numbers within (series, month), plus the running count of earlier
-   months, taken from a small per-month count table;
+   row numbers within (series, day), plus the running count of earlier
+   days, taken from a per-day count table.  Bar times are unique within a
+   series, so a (series, day) group is bounded by the bar interval (at most
+   1,440 one-minute bars), however much of the data one series holds;
 2. each bar goes to block ``_g div block_rows`` (role *main*); the last
    ``lookback`` bars of a block are also copied into the next block (role
    *pre*) and the first ``lookahead`` bars into the previous one (role *post*),
@@ -47,7 +49,7 @@ def layout_series(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str
     if block_rows <= max(lookback, lookahead):
         raise ValueError("block_rows must exceed the look-back and look-ahead")
     keys = list(keys)
-    b = bars.withColumn("_tb", F.trunc(F.to_date(F.col(order)), "MM"))
+    b = bars.withColumn("_tb", F.to_date(F.col(order)))
     b = b.withColumn("_li", F.row_number().over(
         Window.partitionBy(*keys, "_tb").orderBy(order)) - 1)
     before = Window.partitionBy(*keys).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
