@@ -55,6 +55,18 @@ def month_of(ts: str | Column) -> Column:
     return F.trunc(F.to_date(ts), "MM")
 
 
+def spread_by(df: DataFrame, keys: Sequence[str], time_col: str | None = None,
+              salt_buckets: int = 8) -> DataFrame:
+    """Repartitions ``df`` for a write partitioned by ``keys`` so that a hot key
+    is spread over several tasks: by the keys and the month of ``time_col``
+    (rows of one series in one month are bounded by its bar interval), or by
+    the keys and a hash salt of the whole row when there is no time."""
+    if time_col is not None:
+        return df.repartition(*keys, month_of(time_col))
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salt_buckets))
+    return df.repartition(*keys, salt)
+
+
 def key_not_null(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
     for k in keys:

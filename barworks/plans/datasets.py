@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from barworks.functions.columns import PRICE_FIELDS, nan_to_null
 from barworks.operators import conform as cf
-from barworks.operators.store import append_rows, insert_ignore, read_if_exists
+from barworks.operators.store import append_rows, insert_ignore, read_if_exists, spread_by
 from barworks.plans import company
 from barworks.plans.ingest import load_payloads
 from barworks.plans.loads import load_bars
@@ -110,11 +110,6 @@ def save_dataset(df: DataFrame, table: str, store: str) -> dict:
     return {"table_name": table, "mode": rule.mode, "saved": True}
 
 
-SAVE_REPORT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("mode", T.StringType()),
-    T.StructField("saved", T.BooleanType())])
-
-
 def stored_counts(spark: SparkSession, store: str, tables: list[str]) -> DataFrame | None:
     """Rows per (table_name, symbol) of the stored tables, NULL symbol for a
     table without a symbol column; each table is aggregated on its own."""
@@ -176,9 +171,9 @@ def export_copy(stored: DataFrame, path: str) -> None:
         F.to_json(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
         for f in stored.schema.fields])
-    writer = flat.repartition("symbol").write if "symbol" in flat.columns else flat.write
+    writer = flat.write
     if "symbol" in flat.columns:
-        writer = writer.partitionBy("symbol")
+        writer = spread_by(flat, ["symbol"]).write.partitionBy("symbol")
     writer.mode("overwrite").option("header", True).csv(path)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barworks.functions.columns import sql_nan_to_null
 from barworks.operators.dedup import series_bars
 from barworks.operators.series import DEFAULT_BLOCK_ROWS, indicators
+from barworks.operators.store import spread_by
 from barworks.session import run_folder, staged
 from barworks.sources.landed import read_table
 
@@ -41,8 +42,9 @@ def compute_features(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> D
 
 
 def write_features(features: DataFrame, path: str) -> None:
-    """Stores a features table; rows are clustered by series for later range reads."""
-    (features.repartition("symbol", "interval").sortWithinPartitions(*KEY)
+    """Stores a features table; rows are clustered by series and month for later
+    range reads, and a long series is written by several tasks."""
+    (spread_by(features, ["symbol", "interval"], "bar_time").sortWithinPartitions(*KEY)
      .write.mode("overwrite").parquet(path))
 
 

@@ -96,8 +96,10 @@ def train_on(spark: SparkSession, root: str, folder: str) -> tuple[PipelineModel
     """Writes the training rows under ``folder``, fits the model on them and
     saves it to ``folder/model``."""
     path = f"{folder}/training_rows"
-    training_rows(daily_bars(spark, root)).repartition(8, "symbol").write.mode("overwrite") \
-        .parquet(path)
+    # Even, round-robin partitions: boosting scans every row each level, so one
+    # symbol with many rows must not make one partition long.
+    training_rows(daily_bars(spark, root)).repartition(spark.sparkContext.defaultParallelism) \
+        .write.mode("overwrite").parquet(path)
     train = spark.read.parquet(path)
     model = fit_model(train)
     model.write().overwrite().save(f"{folder}/model")

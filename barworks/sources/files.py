@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barworks.operators.store import spread_by
+
 # Columns of a bar CSV, in file order; the first header of such files may be empty.
 BAR_CSV_SCHEMA = ("date timestamp_ntz, open double, high double, low double, close double, "
                   "volume double, symbol string")
@@ -27,8 +29,8 @@ def scan_bars_csv(spark: SparkSession, path: str, schema: str = BAR_CSV_SCHEMA)
 def export_by_symbol(bars: DataFrame, path: str) -> None:
     """Writes ``date, open, high, low, close, volume, source`` as header CSV under
     one ``symbol=`` folder per symbol, replacing only the symbols present."""
-    (bars.select("date", "open", "high", "low", "close", "volume", "source", "symbol")
-     .repartition("symbol")
+    (spread_by(bars.select("date", "open", "high", "low", "close", "volume", "source", "symbol"),
+               ["symbol"], "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).partitionBy("symbol").csv(path))
 

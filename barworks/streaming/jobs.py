@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barworks.functions.columns import decision
 from barworks.operators.dedup import series_bars
-from barworks.operators.store import read_if_exists
+from barworks.operators.store import read_if_exists, spread_by
 from barworks.plans.features import compute_features
 from barworks.plans.ingest import load_payloads
 from barworks.plans.loads import load_bars, stored_bars
@@ -67,7 +67,7 @@ def refresh_features(spark: SparkSession, store: str, features_path: str,
     bars and overwrites just those series' partitions of the features table."""
     bars = stored_bars(spark, store).join(touched, ["symbol", "interval"], "left_semi")
     feats = compute_features(bars).select("bar_time", *FEATURES, "interval", "symbol")
-    (feats.repartition("interval", "symbol").write.mode("overwrite")
+    (spread_by(feats, ["interval", "symbol"], "bar_time").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("interval", "symbol")
      .parquet(features_path))
 
