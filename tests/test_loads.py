@@ -97,3 +97,17 @@ def test_whole_feed_loads_idempotently_in_batches(spark, small_root):
     b = stored_bars(spark, parts)
     assert a.count() == b.count()
     assert a.select(*KEY).subtract(b.select(*KEY)).count() == 0
+
+
+def test_payload_reload_changes_nothing(spark, small_root):
+    from barworks.plans.ingest import load_payloads, stored_payload_bars
+
+    responses = read_table(spark, small_root, "provider_responses")
+    store = run_folder(spark, "test-payloads")
+    load_payloads(responses, store)
+    once = sorted(map(tuple, stored_payload_bars(spark, store).collect()), key=repr)
+    quarantined = spark.read.parquet(f"{store}/quarantine_responses").count()
+    load_payloads(responses, store)
+    again = sorted(map(tuple, stored_payload_bars(spark, store).collect()), key=repr)
+    assert once == again
+    assert spark.read.parquet(f"{store}/quarantine_responses").count() == quarantined
