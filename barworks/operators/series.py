@@ -108,7 +108,7 @@ def roll_mean(x: Column, n: int, w, g: Column) -> Column:
 ALL_INDICATORS = (
     "sma_50", "sma_200", "sma_ratio_50", "sma_ratio_200", "change", "gain", "loss", "rsi",
     "true_range", "atr", "vwap", "pct_change", "growth_index", "rsi_proxy", "future_return",
-    "row_number",
+    "row_number", "drawdown",
 )
 
 
@@ -135,6 +135,8 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
     * ``rsi_proxy``: ``100 - 100 / (1 + growth_index)``.
     * ``future_return``: next row's close over this close, minus one.
     * ``row_number``: 1-based position in the series.
+    * ``drawdown``: close over the highest close so far, minus one (0 at a
+      new high, NULL for a missing close or a zero peak).
     """
     wanted = list(dict.fromkeys(wanted))
     unknown = set(wanted) - set(ALL_INDICATORS)
@@ -160,6 +162,8 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
         pv3 = (F.col("high") + F.col("low") + F.col("close")) * F.col("volume")
         carries["_c_pv3"] = (F.sum(pv3), F.sum)
         carries["_c_vol"] = (F.sum("volume"), F.sum)
+    if "drawdown" in need:
+        carries["_c_peak"] = (F.max("close"), F.max)
     if "pct_change" in need:
         carries["_c_close"] = (F.max_by("close", F.when(F.col("close").isNotNull(), F.col("_g"))),
                                lambda c: F.last(c, ignorenulls=True))
@@ -199,6 +203,10 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
         cols["future_return"] = F.try_divide(F.lead("close").over(w), close) - 1
     if "row_number" in need:
         cols["row_number"] = (g + 1).cast("int")
+    if "drawdown" in need:
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        peak = F.greatest(F.max(F.when(is_main(), close)).over(upto), F.col("_c_peak"))
+        cols["drawdown"] = F.when(close.isNotNull(), F.try_divide(close, peak) - 1)
     laid = laid.withColumns(cols)
 
     second: dict[str, Column] = {}

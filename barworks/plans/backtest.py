@@ -115,6 +115,23 @@ def win_loss_ratio(spark: SparkSession, root: str) -> DataFrame:
         .select("symbol", "wins", "losses", "win_loss_ratio")
 
 
+def peak_drawdowns(bars: DataFrame) -> DataFrame:
+    """Per symbol: the deepest fall of the close from its running peak, as a
+    fraction (``peak_drawdown`` <= 0), and the earliest bar at that depth.
+    This is the peak-to-trough measure; ``max_drawdown`` is the worst single
+    return."""
+    dd = indicators(bars, ["drawdown"]).filter(F.col("drawdown").isNotNull())
+    worst = F.min(F.struct("drawdown", "bar_time"))
+    return dd.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), worst.alias("_w")).select(
+        "symbol", "n", F.col("_w.drawdown").alias("peak_drawdown"),
+        F.col("_w.bar_time").alias("trough_time"))
+
+
+def peak_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Peak-to-trough drawdown of each symbol's daily closes."""
+    return peak_drawdowns(daily_bars(spark, root))
+
+
 def realized_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Per-symbol metrics of realised next-bar return times the policy action."""
     fut = indicators(daily_bars(spark, root), ["future_return"]).select(
@@ -216,3 +233,16 @@ FROM m GROUP BY symbol
 SHARPE_RATIO_SQL = f"SELECT symbol, n, sharpe FROM ({DAILY_RETURN_STATS_SQL})"
 MAX_DRAWDOWN_SQL = f"SELECT symbol, max_drawdown FROM ({DAILY_RETURN_STATS_SQL})"
 WIN_LOSS_RATIO_SQL = f"SELECT symbol, wins, losses, win_loss_ratio FROM ({DAILY_RETURN_STATS_SQL})"
+
+PEAK_DRAWDOWN_SQL = _DAILY_SQL + """
+, dd AS (
+  SELECT symbol, bar_time,
+    close / nullif(max(close) OVER (PARTITION BY symbol ORDER BY bar_time
+                                    ROWS UNBOUNDED PRECEDING), 0) - 1 AS drawdown
+  FROM known WHERE close IS NOT NULL
+), m AS (SELECT symbol, count(drawdown) AS n, min(drawdown) AS peak_drawdown
+         FROM dd WHERE drawdown IS NOT NULL GROUP BY symbol)
+SELECT m.symbol, m.n, m.peak_drawdown, min(dd.bar_time) AS trough_time
+FROM m JOIN dd ON dd.symbol = m.symbol AND dd.drawdown = m.peak_drawdown
+GROUP BY m.symbol, m.n, m.peak_drawdown
+"""

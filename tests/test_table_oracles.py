@@ -9,6 +9,7 @@ from barworks.plans import backtest as bt
 from barworks.plans import company as co
 from barworks.plans import loads as lo
 from barworks.plans import options as op
+from barworks.plans import quality as qu
 
 from .conftest import assert_same_rows, duck
 
@@ -17,6 +18,8 @@ CASES = {
     "strategy_returns": (bt.strategy_returns, bt.STRATEGY_RETURNS_SQL),
     "trading_decision": (bt.trading_decision, bt.TRADING_DECISION_SQL),
     "realized_backtest": (bt.realized_backtest, bt.REALIZED_BACKTEST_SQL),
+    "peak_drawdown": (bt.peak_drawdown, bt.PEAK_DRAWDOWN_SQL),
+    "feed_quality": (qu.feed_quality, qu.FEED_QUALITY_SQL),
     "sharpe_ratio": (bt.sharpe_ratio, bt.SHARPE_RATIO_SQL),
     "max_drawdown": (bt.max_drawdown, bt.MAX_DRAWDOWN_SQL),
     "win_loss_ratio": (bt.win_loss_ratio, bt.WIN_LOSS_RATIO_SQL),
@@ -43,6 +46,7 @@ def test_matches_reference_sql(spark, mid_root, name):
 
 
 @pytest.mark.parametrize("name", ["insert_ignore_bars", "load_price_history", "align_actions",
+                                  "feed_quality", "peak_drawdown",
                                   "nearest_expiries", "priority_symbols", "ingest_macro_series"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, name):
     query, sql = CASES[name]
