@@ -233,3 +233,38 @@ WHERE b.interval IN ('60min', '1min') AND b.bar_time IS NOT NULL AND EXISTS (
   WHERE m.session_date = CAST(b.bar_time AS DATE)
     AND b.bar_time BETWEEN timezone('UTC', m.open_utc) AND timezone('UTC', m.close_utc))
 """
+
+CONFORM_BARS_SQL = f"""
+SELECT symbol, interval, bar_time,
+  {sql_nan_to_null("open")} AS open, {sql_nan_to_null("high")} AS high,
+  {sql_nan_to_null("low")} AS low, {sql_nan_to_null("close")} AS close,
+  {sql_nan_to_null("volume")} AS volume,
+  coalesce(source, CASE WHEN interval = '1day' THEN 'yahoo_finance' ELSE 'alpha_vantage' END)
+    AS source,
+  fetch_id, seq
+FROM bar_feed
+"""
+
+RESOLVE_SYMBOL_SQL = "SELECT fetch_id, seq, coalesce(symbol, 'UNKNOWN') AS symbol FROM bar_feed"
+
+STAMP_METADATA_SQL = """
+SELECT fetch_id, seq, symbol, coalesce(source, 'yahoo_finance') AS source,
+  TIMESTAMPTZ '2025-01-01 00:00:00+00' AS created_at
+FROM bar_feed
+"""
+
+LOAD_SUMMARY_SQL = f"""
+WITH received AS (
+  SELECT CASE WHEN interval = '1day' THEN 'daily' ELSE 'intraday' END AS dataset, symbol,
+    count(*) AS received
+  FROM bar_feed GROUP BY 1, 2
+), inserted AS (
+  SELECT CASE WHEN interval = '1day' THEN 'daily' ELSE 'intraday' END AS dataset, symbol,
+    count(*) AS inserted
+  FROM ({INSERT_IGNORE_BARS_SQL}) GROUP BY 1, 2
+)
+SELECT r.dataset, r.symbol, r.received, coalesce(i.inserted, 0) AS inserted,
+  r.received - coalesce(i.inserted, 0) AS skipped
+FROM received r LEFT JOIN inserted i
+  ON i.dataset = r.dataset AND i.symbol IS NOT DISTINCT FROM r.symbol
+"""

@@ -100,3 +100,23 @@ r AS (SELECT *, row_number() OVER (PARTITION BY list_name ORDER BY position, sym
       FROM l)
 SELECT list_name, CAST(rank AS INTEGER) AS rank, symbol, position FROM r WHERE rank <= 3
 """
+
+ASSEMBLE_OPTION_CHAIN_SQL = f"""
+WITH latest AS (SELECT symbol, max(snapshot_at) AS snapshot_at FROM option_chains GROUP BY symbol),
+cur AS (SELECT o.* FROM option_chains o JOIN latest USING (symbol, snapshot_at)),
+ex AS (SELECT DISTINCT symbol, snapshot_at, expiry FROM cur),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol, snapshot_at ORDER BY expiry) AS rk
+      FROM ex)
+SELECT DISTINCT {", ".join("c." + c for c in CHAIN_COLUMNS)}
+FROM cur c JOIN r USING (symbol, snapshot_at, expiry) WHERE r.rk <= 3
+"""
+
+# Columns of the landed option_chains table, in table order.
+OPTION_CHAIN_TABLE_COLUMNS = (
+    "contract_symbol", "snapshot_at", "symbol", "option_type", "expiry", "strike", "last_price",
+    "bid", "ask", "change", "percent_change", "volume", "open_interest", "implied_volatility",
+    "in_the_money", "contract_size", "currency", "last_trade_date")
+
+DROP_EMPTY_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count({c}) > 0 AS kept "
+    f"FROM option_chains" for c in OPTION_CHAIN_TABLE_COLUMNS)

@@ -34,6 +34,12 @@ CASES = {
     "ingest_market_history": (lo.ingest_market_history, lo.INGEST_MARKET_HISTORY_SQL),
     "drop_incomplete_rows": (lo.drop_incomplete_rows, lo.DROP_INCOMPLETE_ROWS_SQL),
     "filter_market_hours": (lo.filter_market_hours, lo.FILTER_MARKET_HOURS_SQL),
+    "conform_bars": (lo.conform_bars, lo.CONFORM_BARS_SQL),
+    "resolve_symbol": (lo.resolve_symbol, lo.RESOLVE_SYMBOL_SQL),
+    "stamp_metadata": (lo.stamp_metadata, lo.STAMP_METADATA_SQL),
+    "load_summary": (lo.load_summary, lo.LOAD_SUMMARY_SQL),
+    "assemble_option_chain": (op.assemble_option_chain, op.ASSEMBLE_OPTION_CHAIN_SQL),
+    "drop_empty_columns": (op.drop_empty_columns, op.DROP_EMPTY_COLUMNS_SQL),
 }
 
 
@@ -46,7 +52,8 @@ def test_matches_reference_sql(spark, mid_root, name):
 
 
 @pytest.mark.parametrize("name", ["insert_ignore_bars", "load_price_history", "align_actions",
-                                  "feed_quality", "peak_drawdown",
+                                  "feed_quality", "peak_drawdown", "load_summary",
+                                  "assemble_option_chain", "conform_bars",
                                   "nearest_expiries", "priority_symbols", "ingest_macro_series"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, name):
     query, sql = CASES[name]
