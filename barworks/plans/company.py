@@ -94,7 +94,7 @@ def ingest_macro_series(spark: SparkSession, root: str, as_of: str = "2024-12-31
     path = f"{run_folder(spark, 'macro')}/macroeconomic_data"
     frame = macro_series_frame(read_table(spark, root, "macro_observations"),
                                read_table(spark, root, "macro_series"), as_of)
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -139,7 +139,7 @@ def sector_performance(spark: SparkSession, root: str) -> DataFrame:
     """Writes and returns each sector fund's one-month performance."""
     path = f"{run_folder(spark, 'sectors')}/sector_performance"
     frame = sector_performance_frame(label_series(spark, root))
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -15,6 +15,7 @@ fails is reported with its error while the other datasets still load.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -165,8 +166,9 @@ def save_datasets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_copy(stored: DataFrame, path: str) -> None:
-    """A header-CSV copy of a stored table, one folder per symbol when the
-    table has a symbol.  Nested values are written as JSON text."""
+    """A header-CSV copy of a stored table at a new ``path``, one folder per
+    symbol when the table has a symbol.  Nested values are written as JSON
+    text."""
     flat = stored.select(*[
         F.to_json(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
@@ -174,14 +176,15 @@ def export_copy(stored: DataFrame, path: str) -> None:
     writer = flat.write
     if "symbol" in flat.columns:
         writer = spread_by(flat, ["symbol"]).write.partitionBy("symbol")
-    writer.mode("overwrite").option("header", True).csv(path)
+    writer.option("header", True).csv(path)
 
 
 LOAD_REPORT_SCHEMA = ("dataset string, table_name string, status string, error string")
 
 
 def load_everything(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Loads every dataset for every symbol into ``store`` with CSV copies.
+    """Loads every dataset for every symbol into ``store``, with CSV copies of
+    the stored tables in a new ``csv/load-<id>`` folder per run.
 
     Returns one row per (dataset, table_name): ``status`` is ``loaded`` or
     ``failed`` with the error text.  A failed dataset does not stop the rest.
@@ -214,6 +217,7 @@ def load_everything(spark: SparkSession, root: str, store: str) -> DataFrame:
         "options": table_job("options_data", lambda: current_chain(
             read_table(spark, root, "option_chains"))),
     }
+    copies = f"{store}/csv/load-{uuid.uuid4().hex[:12]}"
     report = []
     for dataset, job in jobs.items():
         try:
@@ -224,7 +228,7 @@ def load_everything(spark: SparkSession, root: str, store: str) -> DataFrame:
         for table in tables:
             stored = read_if_exists(spark, f"{store}/{table}")
             if stored is not None:
-                export_copy(stored, f"{store}/csv/{table}")
+                export_copy(stored, f"{copies}/{table}")
             report.append((dataset, table, "loaded", None))
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 

@@ -53,7 +53,7 @@ def extract_headlines(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'news')}/news_sentiment"
     rows = news.headlines(read_table(spark, root, "news_pages"))
     rows.withColumn("sentiment", F.lit(None).cast("double")) \
-        .withColumn("source", F.lit("news_page")).write.mode("overwrite").parquet(path)
+        .withColumn("source", F.lit("news_page")).write.parquet(path)
     return spark.read.parquet(path).select("page_id", "symbol", "position", "title", "date")
 
 

@@ -42,10 +42,11 @@ def compute_features(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> D
 
 
 def write_features(features: DataFrame, path: str) -> None:
-    """Stores a features table; rows are clustered by series and month for later
-    range reads, and a long series is written by several tasks."""
+    """Stores a features table at a new ``path`` (an existing one is an error,
+    never replaced); rows are clustered by series and month for later range
+    reads, and a long series is written by several tasks."""
     (spread_by(features, ["symbol", "interval"], "bar_time").sortWithinPartitions(*KEY)
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
 
 
 def feature_set(spark: SparkSession, root: str) -> DataFrame:

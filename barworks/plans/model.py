@@ -99,10 +99,10 @@ def train_on(spark: SparkSession, root: str, folder: str) -> tuple[PipelineModel
     # Even, round-robin partitions: boosting scans every row each level, so one
     # symbol with many rows must not make one partition long.
     training_rows(daily_bars(spark, root)).repartition(spark.sparkContext.defaultParallelism) \
-        .write.mode("overwrite").parquet(path)
+        .write.parquet(path)
     train = spark.read.parquet(path)
     model = fit_model(train)
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     return model, train
 
 
@@ -126,12 +126,12 @@ def load_first(spark: SparkSession, candidates: Sequence[str]) -> PipelineModel:
 
 
 def save_load_model(spark: SparkSession, root: str) -> DataFrame:
-    """Saves the model (overwriting), loads it from the first existing candidate
+    """Saves the model to a new path, loads it from the first existing candidate
     path and scores the training rows with both copies."""
     folder = run_folder(spark, "model")
     model, train = train_on(spark, root, folder)
     saved = f"{folder}/saved_model"
-    model.write().overwrite().save(saved)
+    model.write().save(saved)
     loaded = load_first(spark, [f"{folder}/no_model_here", saved])
     before = model.transform(train).select("symbol", "bar_time",
                                            F.col("prediction").alias("prediction_saved"))
@@ -152,11 +152,11 @@ def daily_signals(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "signals")
     model, _ = train_on(spark, root, folder)
     features_path = f"{folder}/collected_features"
-    daily_features(daily_bars(spark, root)).write.mode("overwrite").parquet(features_path)
+    daily_features(daily_bars(spark, root)).write.parquet(features_path)
     signals = score(model, spark.read.parquet(features_path)).select(
         "symbol", "bar_time", "prediction", decision("prediction").alias("decision"))
     signals_path = f"{folder}/signals"
-    signals.write.mode("overwrite").parquet(signals_path)
+    signals.write.parquet(signals_path)
     return spark.read.parquet(signals_path)
 
 

@@ -53,7 +53,7 @@ def current_chain(chains: DataFrame, n: int = 3) -> DataFrame:
 def assemble_option_chain(spark: SparkSession, root: str) -> DataFrame:
     """Writes ``options_data`` with every symbol's current chain and returns it."""
     path = f"{run_folder(spark, 'options')}/options_data"
-    current_chain(read_table(spark, root, "option_chains")).write.mode("overwrite").parquet(path)
+    current_chain(read_table(spark, root, "option_chains")).write.parquet(path)
     return spark.read.parquet(path)
 
 

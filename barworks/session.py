@@ -73,5 +73,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     them, and a lost executor recomputes only from the stored table.
     """
     path = f"{run_folder(df.sparkSession, name)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
