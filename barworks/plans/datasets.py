@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from barworks.functions.columns import PRICE_FIELDS, nan_to_null
 from barworks.operators import conform as cf
-from barworks.operators.store import append_rows, insert_ignore, read_if_exists, spread_by
+from barworks.operators.store import (append_rows, create_tables, insert_ignore, read_if_exists,
+                                      rows_to_insert, spread_by)
 from barworks.plans import company
 from barworks.plans.ingest import load_payloads
 from barworks.plans.loads import load_bars
@@ -242,3 +243,40 @@ def load_all(spark: SparkSession, root: str) -> DataFrame:
     counts = stored_counts(spark, store, tables)
     return report.join(counts, "table_name", "left").select(
         "dataset", "table_name", "status", "error", "symbol", "rows")
+
+
+STORED_TABLE_INPUTS = ("stock_daily_prices", "intraday_data", "fundamental_info",
+                       "fundamental_financials", "fundamental_balance", "fundamental_cashflow",
+                       "macroeconomic_data", "news_sentiment", "sector_performance")
+
+
+def fill_tables(spark: SparkSession, database: str, datasets: dict[str, DataFrame],
+                created_at: str = "2025-01-01 00:00:00+00:00") -> None:
+    """Inserts each dataset, conformed by its table's rule, into the created
+    table of the same name: columns matched by name and cast to the table's
+    fixed types, ``created_at`` stamped with the given instant.  Keyed bar
+    tables receive the first arrival per key (and every NULL-key row)."""
+    stamp = F.lit(created_at).cast("timestamp")
+    for table in STORED_TABLE_INPUTS:
+        rule = rule_for(table)
+        rows = rule.conform(datasets[table])
+        if rule.mode == "insert_ignore":
+            rows = rows_to_insert(rows, None, list(rule.key))
+        rows = rows.withColumnsRenamed({"bar_time": "date"} if table == "stock_daily_prices"
+                                       else {"bar_time": "datetime"})
+        target = spark.table(f"`{database}`.`{table}`").schema
+        rows = rows.withColumn("created_at", stamp)
+        rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in rows.columns
+                      else F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields]) \
+            .write.insertInto(f"`{database}`.`{table}`")
+
+
+def created_tables(spark: SparkSession, root: str, drop: bool = False) -> DataFrame:
+    """Creates the stored tables, fills them from the landed data, then runs
+    the creation again (which keeps every table as it is); returns the
+    tables' columns and types."""
+    folder = run_folder(spark, "tables")
+    database = "barworks_" + folder.rsplit("-", 1)[-1]
+    create_tables(spark, database, folder, drop=drop)
+    fill_tables(spark, database, landed_datasets(spark, root))
+    return create_tables(spark, database, folder, drop=False)
