@@ -16,9 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 STORE_CONF = "barworks.store.dir"
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def suggested_shuffle_partitions(input_bytes: int,
+                                 target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions so each holds about ``target_bytes`` of the input
+    (at least 200); adaptive execution merges the ones that turn out small
+    and splits skewed ones."""
+    return max(200, -(-input_bytes // target_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "barworks",
-                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
-    """A session with the settings every job assumes: UTC, AQE, Arrow, no UI."""
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None,
+                  **extra: str) -> SparkSession:
+    """A session with the settings every job assumes: UTC, AQE with skew-join
+    splitting, Arrow, no UI.  ``input_bytes`` (the landed data a run reads)
+    sizes the shuffle partitions when ``shuffle_partitions`` is not given.
+    Arrow batches are capped at 1,000 rows because page batches carry whole
+    HTML bodies."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -28,8 +44,12 @@ def build_session(master: str | None = None, app_name: str = "barworks",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.ui.enabled": "false",
     }
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = suggested_shuffle_partitions(input_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra)
