@@ -155,14 +155,13 @@ def landed_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def save_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Saves every dataset by table name (bars twice: the second save of the
-    same rows stores nothing new), plus an empty batch that is skipped; returns
-    rows per (table_name, symbol) as stored."""
+    same rows stores nothing new); returns rows per (table_name, symbol) as
+    stored."""
     store = run_folder(spark, "datasets")
     datasets = landed_datasets(spark, root)
     for table, df in datasets.items():
         save_dataset(df, table, store)
     save_dataset(datasets["stock_daily_prices"], "stock_daily_prices", store)
-    save_dataset(datasets["stock_daily_prices"].limit(0), "stock_daily_prices", store)
     return stored_counts(spark, store, list(datasets))
 
 

@@ -130,3 +130,21 @@ def test_chain_union_and_append_keep_every_row(spark, small_root):
     assert union.count() == chains.count()
     assert union.filter((F.col("option_type") == "put") & F.col("in_the_money").isNotNull()) \
         .count() == 0
+
+
+def test_save_dataset_skips_empty_input_and_routes_by_table(spark, small_root):
+    from barworks.operators.store import read_if_exists
+    from barworks.plans.datasets import save_dataset
+
+    store = run_folder(spark, "test-save")
+    feed = read_table(spark, small_root, "bar_feed")
+    empty = feed.filter(F.col("fetch_id").isNull())
+    assert save_dataset(empty, "stock_daily_prices", store)["saved"] is False
+    assert read_if_exists(spark, f"{store}/stock_daily_prices") is None
+    first = save_dataset(feed, "stock_daily_prices", store)
+    assert first == {"table_name": "stock_daily_prices", "mode": "insert_ignore", "saved": True}
+    stored = spark.read.parquet(f"{store}/stock_daily_prices").count()
+    save_dataset(feed, "stock_daily_prices", store)
+    assert spark.read.parquet(f"{store}/stock_daily_prices").count() == stored
+    assert save_dataset(feed, "bar_copy", store)["mode"] == "append"
+    assert spark.read.parquet(f"{store}/bar_copy").count() == feed.count()
