@@ -41,10 +41,13 @@ PRE, MAIN, POST = 0, 1, 2
 
 def layout_series(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str = "bar_time",
                   block_rows: int = DEFAULT_BLOCK_ROWS, lookback: int = DEFAULT_LOOKBACK,
-                  lookahead: int = 1) -> DataFrame:
+                  lookahead: int = 1, start: DataFrame | None = None) -> DataFrame:
     """Adds ``_g`` (0-based position in the series), ``_blk`` and ``_role``.
 
     ``order`` must be unique within a series and key columns non-null.
+    ``start`` (keys, ``_g0``, ...) gives series that continue earlier rows not
+    in ``bars``: their positions start at ``_g0`` and its other columns are
+    carried along.
     """
     if block_rows <= max(lookback, lookahead):
         raise ValueError("block_rows must exceed the look-back and look-ahead")
@@ -55,8 +58,11 @@ def layout_series(bars: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str
     before = Window.partitionBy(*keys).orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (b.groupBy(*keys, "_tb").agg(F.count(F.lit(1)).alias("_n"))
                .select(*keys, "_tb", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
-    b = (b.join(offsets, [*keys, "_tb"])
-         .withColumn("_g", (F.col("_off") + F.col("_li")).cast("long"))
+    b = b.join(offsets, [*keys, "_tb"])
+    if start is not None:
+        b = b.join(start, keys, "left").withColumn(
+            "_off", F.col("_off") + F.coalesce(F.col("_g0"), F.lit(0)))
+    b = (b.withColumn("_g", (F.col("_off") + F.col("_li")).cast("long"))
          .drop("_tb", "_li", "_off"))
 
     g = F.col("_g")
@@ -112,9 +118,15 @@ ALL_INDICATORS = (
 )
 
 
+CONTINUABLE = frozenset({"sma_50", "sma_200", "sma_ratio_50", "sma_ratio_200", "change", "gain",
+                         "loss", "rsi", "true_range", "atr", "vwap", "future_return",
+                         "row_number"})
+
+
 def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SERIES_KEYS,
                order: str = "bar_time", block_rows: int = DEFAULT_BLOCK_ROWS,
-               rsi_rows: int = 14, atr_rows: int = 14, atr_default: float = 0.01) -> DataFrame:
+               rsi_rows: int = 14, atr_rows: int = 14, atr_default: float = 0.01,
+               start: DataFrame | None = None) -> DataFrame:
     """Bars plus the requested indicator columns, one row per input bar.
 
     ``bars`` holds one row per (keys, order) with ``open, high, low, close,
@@ -137,6 +149,13 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
     * ``row_number``: 1-based position in the series.
     * ``drawdown``: close over the highest close so far, minus one (0 at a
       new high, NULL for a missing close or a zero peak).
+
+    ``start`` continues series whose earlier rows are not in ``bars``: one row
+    per such series with the keys, ``_g0`` (how many rows came before) and
+    ``_b_pv3``, ``_b_vol`` (their sums of typical price x 3 x volume and of
+    volume).  Rows of ``bars`` must then include at least the look-back of
+    any row whose values are used; only the indicators in ``CONTINUABLE``
+    can be continued this way.
     """
     wanted = list(dict.fromkeys(wanted))
     unknown = set(wanted) - set(ALL_INDICATORS)
@@ -155,7 +174,9 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
     lookback = 199 if need & {"sma_200", "sma_ratio_200"} else 49 if need & {
         "sma_50", "sma_ratio_50"} else max(rsi_rows, atr_rows)
     lookahead = 1 if "future_return" in need else 0
-    laid = layout_series(bars, keys, order, block_rows, lookback, lookahead)
+    if start is not None and not need <= CONTINUABLE:
+        raise ValueError(f"cannot continue {sorted(need - CONTINUABLE)} from a start row")
+    laid = layout_series(bars, keys, order, block_rows, lookback, lookahead, start)
 
     carries: dict[str, tuple[Column, Callable[[Column], Column]]] = {}
     if "vwap" in need:
@@ -192,6 +213,9 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
             + F.coalesce(F.col("_c_pv3"), F.lit(0.0))
         den = F.coalesce(F.sum(F.when(is_main(), F.col("volume"))).over(upto), F.lit(0.0)) \
             + F.coalesce(F.col("_c_vol"), F.lit(0.0))
+        if start is not None:
+            num = num + F.coalesce(F.col("_b_pv3"), F.lit(0.0))
+            den = den + F.coalesce(F.col("_b_vol"), F.lit(0.0))
         cols["vwap"] = F.when(pv3.isNotNull(), F.try_divide(num, den * 3))
     if "pct_change" in need:
         upto = w.rowsBetween(Window.unboundedPreceding, 0)

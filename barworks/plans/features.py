@@ -33,10 +33,12 @@ def load_series(spark: SparkSession, root: str) -> DataFrame:
     return staged(series_bars(read_table(spark, root, "bar_feed")), "series")
 
 
-def compute_features(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """The five model features per bar: (sma ratios, rsi, atr, vwap)."""
+def compute_features(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
+                     start: DataFrame | None = None) -> DataFrame:
+    """The five model features per bar: (sma ratios, rsi, atr, vwap).
+    ``start`` continues series from earlier rows (see ``indicators``)."""
     out = indicators(bars, ["sma_ratio_50", "sma_ratio_200", "rsi", "atr", "vwap"],
-                     block_rows=block_rows)
+                     block_rows=block_rows, start=start)
     return out.select(*KEY, F.col("sma_ratio_50").alias("sma_50"),
                       F.col("sma_ratio_200").alias("sma_200"), "rsi", "atr", "vwap")
 

@@ -15,12 +15,12 @@ with a new key must still be stored.  Files are taken in arrival order
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barworks.functions.columns import decision
-from barworks.operators.dedup import series_bars
-from barworks.operators.store import read_if_exists, spread_by
+from barworks.operators.store import month_of, read_if_exists, spread_by
 from barworks.plans.features import compute_features
 from barworks.plans.ingest import load_payloads
 from barworks.plans.loads import load_bars, stored_bars
@@ -61,26 +61,57 @@ def run_bar_ingest(spark: SparkSession, source: str, store: str, checkpoint: str
     return _run(query)
 
 
+CONTEXT_ROWS = 199  # rows before a recomputed span that its 200-row frames read
+
+
 def refresh_features(spark: SparkSession, store: str, features_path: str,
                      touched: DataFrame) -> None:
-    """Recomputes the features of the series in ``touched`` from the stored
-    bars and overwrites just those series' partitions of the features table."""
-    bars = stored_bars(spark, store).join(touched, ["symbol", "interval"], "left_semi")
-    feats = compute_features(bars).select("bar_time", *FEATURES, "interval", "symbol")
-    (spread_by(feats, ["interval", "symbol"], "bar_time").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("interval", "symbol")
-     .parquet(features_path))
+    """Recomputes the features of the series in ``touched`` (keys and
+    ``t_min``, the earliest bar this batch stored) from the start of
+    ``t_min``'s month on, and replaces just those (series, month) partitions
+    of the features table.
+
+    Earlier rows cannot change: every feature reads only its own and earlier
+    bars.  The recomputed span reads the 199 bars before it for its frames,
+    and the count and VWAP sums of all older bars as a start row, so no
+    series' full history is windowed again."""
+    keys = ["symbol", "interval"]
+    span = touched.select(*keys, F.trunc(F.to_date("t_min"), "MM").cast("timestamp_ntz")
+                          .alias("_from"))
+    bars = stored_bars(spark, store).join(span, keys)
+    before = bars.filter(F.col("bar_time") < F.col("_from"))
+    w = Window.partitionBy(*keys).orderBy(F.col("bar_time").desc())
+    context = (before.withColumn("_r", F.row_number().over(w))
+               .filter(F.col("_r") <= CONTEXT_ROWS)
+               .groupBy(*keys).agg(F.min("bar_time").alias("_ctx")))
+    bars = bars.join(context, keys, "left").withColumn(
+        "_ctx", F.coalesce(F.col("_ctx"), F.col("_from")))
+    pv3 = (F.col("high") + F.col("low") + F.col("close")) * F.col("volume")
+    start = (bars.filter(F.col("bar_time") < F.col("_ctx")).groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_g0"), F.sum(pv3).alias("_b_pv3"),
+                  F.sum("volume").alias("_b_vol")))
+    recent = bars.filter(F.col("bar_time") >= F.col("_ctx"))
+    feats = compute_features(recent.drop("_ctx", "_from"), start=start)
+    feats = feats.join(span, keys).filter(F.col("bar_time") >= F.col("_from"))
+    (spread_by(feats.select("bar_time", *FEATURES, "interval", "symbol"),
+               ["interval", "symbol"], "bar_time")
+     .withColumn("bar_month", month_of("bar_time"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("interval", "symbol", "bar_month").parquet(features_path))
 
 
 def run_feature_refresh(spark: SparkSession, source: str, store: str, features_path: str,
                         checkpoint: str, files_per_batch: int | None = 1) -> StreamingQuery:
     """Stores arriving bars and refreshes the features of every series they touch.
 
-    A late bar changes the later rows of its series (VWAP never resets), so
-    the whole touched series is recomputed rather than patched."""
+    A late bar changes every later row of its series (VWAP never resets), so
+    each touched series is recomputed from the month of its earliest new bar
+    on; earlier months stay as stored."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        load_bars(batch, store, load_id=f"batch-{batch_id}")
-        touched = series_bars(batch).select("symbol", "interval").distinct()
+        load_id = f"batch-{batch_id}"
+        load_bars(batch, store, load_id=load_id)
+        touched = stored_bars(spark, store, load_id).groupBy("symbol", "interval").agg(
+            F.min("bar_time").alias("t_min"))
         refresh_features(spark, store, features_path, touched)
 
     query = (_source(spark, source, BAR_FEED_SCHEMA, files_per_batch).writeStream
@@ -90,7 +121,8 @@ def run_feature_refresh(spark: SparkSession, source: str, store: str, features_p
 
 
 STORED_FEATURES_SCHEMA = ("bar_time timestamp_ntz, sma_50 double, sma_200 double, rsi double, "
-                          "atr double, vwap double, interval string, symbol string")
+                          "atr double, vwap double, interval string, symbol string, "
+                          "bar_month date")
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:

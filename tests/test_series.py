@@ -175,9 +175,29 @@ def test_decision_thresholds(spark):
     assert got == ["HOLD", "BUY", "HOLD", "SELL", "HOLD", "HOLD", "HOLD"]
 
 
-def test_one_shuffle_for_the_features(spark, mixed):
-    """The features of many series need one exchange of the bars on the series key
-    (plus small per-month count tables), not one per indicator."""
+def test_features_run_without_python(spark, mixed):
+    """The five features are built-in expressions and windows only: no Python
+    evaluation in the plan."""
     out = indicators(mixed, ["sma_ratio_50", "sma_ratio_200", "rsi", "atr", "vwap"])
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_continuing_from_a_start_row_equals_the_whole_series(spark, mixed):
+    """The tail of a series, given the 199 rows before it and a start row with
+    the count and VWAP sums of everything older, gives the whole-series values."""
+    wanted = ["sma_ratio_50", "sma_ratio_200", "rsi", "atr", "vwap", "row_number"]
+    series = mixed.filter((F.col("symbol") == "LONG") & (F.col("interval") == "1day"))
+    cut, ctx = T0 + timedelta(days=600), T0 + timedelta(days=600 - 199)
+    whole = collect_sorted(indicators(series, wanted, block_rows=256).filter(
+        F.col("bar_time") >= cut))
+    older = series.filter(F.col("bar_time") < ctx)
+    pv3 = (F.col("high") + F.col("low") + F.col("close")) * F.col("volume")
+    start = older.groupBy("symbol", "interval").agg(
+        F.count(F.lit(1)).alias("_g0"), F.sum(pv3).alias("_b_pv3"),
+        F.sum("volume").alias("_b_vol"))
+    tail = indicators(series.filter(F.col("bar_time") >= ctx), wanted, block_rows=256,
+                      start=start)
+    assert_rows_close(collect_sorted(tail.filter(F.col("bar_time") >= cut)), whole)
+    with pytest.raises(ValueError):
+        indicators(series, ["pct_change"], start=start)
