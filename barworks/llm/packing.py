@@ -18,7 +18,7 @@ from barworks.llm import text_arrays
 SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 2_000_000
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 OUTPUT_PIECES = 2_000
 
 #: Cost of a piece of n tokens: n + n * n / QUADRATIC, as dense layers grow with
@@ -29,24 +29,57 @@ QUADRATIC = 1024.0
 class WordEncoder:
     """Token ids of whole texts, one tokenizer call per new word.
 
-    Only for vocabularies that never join tokens over white space: a text's ids
-    are then those of its words.  Known words are kept until ``CACHED_WORDS``.
+    For vocabularies that never join tokens over white space: a text's ids are
+    then those of its words.  Where the vocabulary also ignores case and splits
+    a final stop or comma from a word, such forms share one call.  Known words
+    are kept, over all tasks of a process, until there are ``CACHED_WORDS``.
     """
 
+    _of_process: dict[str, "WordEncoder"] = {}
+
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        low, high, stop, ended = self._ids(["ab", "AB", ".", "ab."])
+        self.shares_forms = low == high and ended == low + stop
+
+    @classmethod
+    def shared(cls, definition: str) -> "WordEncoder":
+        if definition not in cls._of_process:
+            cls._of_process = {definition: cls(definition)}
+        return cls._of_process[definition]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
+    def _learn(self, words: set[str]) -> None:
+        stem, ending = {}, {}
+        for word in words:
+            core = word
+            if self.shares_forms:
+                if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+                    core, ending[word] = word[:-1], word[-1]
+                if core.isascii():
+                    core = core.lower()
+            stem[word] = core
+        new = list(set(stem.values()).union(ending.values()).difference(self.known))
+        self.known.update(zip(new, self._ids(new)))
+        for word, core in stem.items():
+            if word in ending:
+                self.known[word] = self.known[core] + self.known[ending[word]]
+            else:
+                self.known[word] = self.known[core]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*parts).difference(self.known)
+        words = set().union(*parts)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = set().union(*parts)
-        words = list(new)
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            new = words
+        self._learn(new)
         end = np.array([END_ID], "<u4").tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, part)) + end, "<u4") for part in parts]
 
@@ -85,7 +118,7 @@ def balance(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int
 
 
 def _pack(batches: Iterator[pa.RecordBatch], definition: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encoder = WordEncoder(definition)
+    encoder = WordEncoder.shared(definition)
     context = TaskContext.get()
     first_free = (context.partitionId() if context else 0) << 40
 
