@@ -32,8 +32,8 @@ from barworks.session import staged
 
 SLOTS = 128
 BAND_ROWS = 4
-BLOCK_SHINGLES = 1_000_000
-BLOCK_DOCUMENTS = 1_000
+BLOCK_SHINGLES = 400_000
+BLOCK_DOCUMENTS = 400
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int,
@@ -98,7 +98,7 @@ def _clusters(table: pa.Table, percent: int) -> pa.Table:
     column = table.column("shingles")
     common = _overlaps([np.frombuffer(column[int(i)].as_py(), np.uint64) for i in first])
     sizes = common.diagonal()
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    linked = (100 + percent) * common >= percent * (sizes[:, None] + sizes[None, :])
     head = np.full(len(nodes), -1)
     for i in range(len(nodes)):
         if head[i] >= 0:
