@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from barworks.llm import text_arrays
 SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 2_000_000
 END_ID = 1
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_500_000
 OUTPUT_PIECES = 2_000
 
 #: Cost of a piece of n tokens: n + n * n / QUADRATIC, as dense layers grow with
@@ -52,25 +53,22 @@ class WordEncoder:
 
     def _ids(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (f.ids for f in found)]
 
     def _learn(self, words: set[str]) -> None:
-        stem, ending = {}, {}
-        for word in words:
-            core = word
-            if self.shares_forms:
-                if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-                    core, ending[word] = word[:-1], word[-1]
-                if core.isascii():
-                    core = core.lower()
-            stem[word] = core
-        new = list(set(stem.values()).union(ending.values()).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
-        for word, core in stem.items():
-            if word in ending:
-                self.known[word] = self.known[core] + self.known[ending[word]]
-            else:
-                self.known[word] = self.known[core]
+        known, forms = self.known, []
+        if self.shares_forms:
+            for word in words:
+                end = word[-1:] if word.endswith((".", ",")) and word[-2:-1].isalpha() else ""
+                core = word[:-1] if end else word
+                core = core.lower() if core.isascii() else core
+                if core is not word and core != word:
+                    forms.append((word, core, end))
+            words = words.difference([form[0] for form in forms]).union([form[1] for form in forms], ".,")
+        new = list(words.difference(known))
+        known.update(zip(new, self._ids(new)))
+        for word, core, end in forms:
+            known[word] = known[core] + known[end] if end else known[core]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
