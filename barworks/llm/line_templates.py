@@ -20,11 +20,12 @@ _FIELD = "<*>"
 
 
 def template_key(line: Column, depth: int = DEPTH) -> Column:
-    """Hash of a line's path in the tree; null for a line without a token."""
-    tokens = F.split(F.btrim(line, F.lit(" \t\x0b\f\r")), r"[\x20\x09\x0B-\x0D]+")
-    leading = F.transform(F.slice(tokens, 1, depth),
+    """Hash of a line's path in the tree; null for a line of white space.
+    Tokens are what lies between single spaces."""
+    n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    leading = F.transform(F.slice(F.split(line, " ", depth + 1), 1, depth),
                           lambda t: F.when(t.rlike("[0-9]"), F.lit(_FIELD)).otherwise(t))
-    return F.when(F.get(tokens, F.lit(0)) != "", F.xxhash64(F.size(tokens), leading))
+    return F.when(F.btrim(line, F.lit(" \t\x0b\f\r")) != "", F.xxhash64(n_tokens, leading))
 
 
 def _lines(text: Column) -> Column:
@@ -40,7 +41,7 @@ def recurring_templates(docs: DataFrame, depth: int = DEPTH, min_texts: int = MI
     least ``min_texts`` different texts.  Exact copies count as one text."""
     found = staged(
         docs.select(_text_key().alias("text_key"),
-                    F.explode(F.array_distinct(F.transform(_lines(F.col("text")),
+                    F.explode_outer(F.array_distinct(F.transform(_lines(F.col("text")),
                                                            lambda x: template_key(x, depth)))).alias("template"))
         .where("template is not null").distinct(), "line-templates")
     recurring = found.groupBy("template").count().where(F.col("count") >= min_texts)
