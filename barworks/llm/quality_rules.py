@@ -113,4 +113,7 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: i
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with their own columns."""
-    return judge_quality(docs).where("kept").select("row.*")
+    # A row number in the verdict holds the filter above the projections that
+    # compute it; pushed down, it would repeat their expressions many times over.
+    once = F.col("kept") & (F.monotonically_increasing_id() >= 0)
+    return judge_quality(docs).select("row", once.alias("kept")).where("kept").select("row.*")
