@@ -21,11 +21,16 @@ _FIELD = "<*>"
 
 def template_key(line: Column, depth: int = DEPTH) -> Column:
     """Hash of a line's path in the tree; null for a line of white space.
-    Tokens are what lies between single spaces."""
+    Tokens are what lies between single spaces.  A line that leads with more
+    fields than words, such as a row of figures, is compared as it is."""
     n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    leading = F.transform(F.slice(F.split(line, " ", depth + 1), 1, depth),
-                          lambda t: F.when(t.rlike("[0-9]"), F.lit(_FIELD)).otherwise(t))
-    return F.when(F.btrim(line, F.lit(" \t\x0b\f\r")) != "", F.xxhash64(n_tokens, leading))
+    leading = F.slice(F.split(line, " ", depth + 1), 1, depth)
+    fixed = F.filter(leading, lambda t: ~t.rlike("[0-9]"))
+    path = F.transform(leading, lambda t: F.when(t.rlike("[0-9]"), F.lit(_FIELD)).otherwise(t))
+    return (F.when(F.btrim(line, F.lit(" \t\x0b\f\r")) == "", F.lit(None))
+            .when(~line.rlike("[0-9]"), F.xxhash64(n_tokens, leading))
+            .when(2 * F.size(fixed) < F.size(leading), F.xxhash64(line))
+            .otherwise(F.xxhash64(n_tokens, path)))
 
 
 def _lines(text: Column) -> Column:
