@@ -92,3 +92,33 @@ def sql_nan_to_null(name: str) -> str:
     when it is pushed into a Parquet scan.
     """
     return f"CASE WHEN CAST({name} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {name} END"
+
+
+def single_json(body: str | Column) -> Column:
+    """True when the text is exactly one valid JSON value, with nothing after it.
+
+    The text is read as the first of two array elements: trailing text, a second
+    value or an early end of the array then gives another length or none.  It
+    is only scanned, so its size and repeated keys do not matter.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+
+
+# Marks a JSON number kept as text; a private-use character, so no real text holds it.
+_NUMBER_MARK = "\ue000"
+# What lies between two numbers (strings are skipped whole), then a number.
+_UP_TO_NUMBER = (r'\G([^"\-0-9]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\-0-9]*+)*+)'
+                 r'(-?[0-9][0-9.eE+\-]*+)')
+
+
+def numbers_as_text(body: str | Column) -> Column:
+    """JSON text with every number turned into a marked string, so that parsing
+    keeps it as written (``58.0``, ``1.50``, ``1.5e10``)."""
+    return F.regexp_replace(body, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def numbers_restored(text: Column) -> Column:
+    """Undoes ``numbers_as_text`` in a plain value or in JSON text."""
+    quoted = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.replace(quoted, F.lit(_NUMBER_MARK), F.lit(""))

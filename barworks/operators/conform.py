@@ -7,7 +7,7 @@ column-profile ones, which run a single aggregation pass.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -112,17 +112,20 @@ COLUMN_ALIASES = {
 }
 
 
-def canonical_name(name: str) -> str | None:
+def canonical_name(name: str, tickers: Collection[str] = ()) -> str | None:
+    """The bar column that a header names; a price with a suffix only counts when
+    the suffix is one of ``tickers`` (so ``open_interest`` is no open price)."""
     low = name.strip().lower()
     if low in COLUMN_ALIASES:
         return COLUMN_ALIASES[low]
     head, sep, _ = low.partition("_")
-    if sep and head in ("open", "high", "low", "close", "volume"):
+    if head in ("open", "high", "low", "close", "volume") and name.strip()[len(head) + len(sep):].upper() in {
+            t.upper() for t in tickers}:
         return head
     return None
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
+def normalize_columns(df: DataFrame, tickers: Collection[str] = ()) -> DataFrame:
     """Renames header aliases to canonical bar names, by position.
 
     Names that differ only by case are ambiguous in Spark, so columns are
@@ -134,7 +137,7 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     renamed = df.toDF(*positional)
     chosen, seen = [], set()
     for i, name in enumerate(df.columns):
-        target = canonical_name(name) or name
+        target = canonical_name(name, tickers) or name
         if target in seen:
             continue
         seen.add(target)

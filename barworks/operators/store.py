@@ -7,9 +7,8 @@ later one, is skipped.  It is written as
     first arrival within the batch  ->  left-anti join with the stored keys
     ->  append
 
-Stored bar tables are partitioned by ``bar_month`` and the anti join carries
-that column, so dynamic partition pruning limits the read of stored keys to
-the months a batch touches.  Rows whose key has a NULL never conflict (as in
+Stored bar tables are partitioned by ``bar_month``; the months of a batch are
+fetched first (one value per month), so only those partitions are read.  Rows whose key has a NULL never conflict (as in
 SQL) and are always inserted; a rerun of the same rows is recognised by
 their landing identity (``fetch_id``, ``seq``), so loading twice adds nothing.
 Every insert stamps a ``load_id`` so a load's own rows can be counted after
@@ -55,16 +54,15 @@ def month_of(ts: str | Column) -> Column:
     return F.trunc(F.to_date(ts), "MM")
 
 
-def spread_by(df: DataFrame, keys: Sequence[str], time_col: str | None = None,
-              salt_buckets: int = 8) -> DataFrame:
+def spread_by(df: DataFrame, keys: Sequence[str], time_col: str | None = None) -> DataFrame:
     """Repartitions ``df`` for a write partitioned by ``keys`` so that a hot key
     is spread over several tasks: by the keys and the month of ``time_col``
     (rows of one series in one month are bounded by its bar interval), or by
-    the keys and a hash salt of the whole row when there is no time."""
+    the keys alone when there is no time, where adaptive execution cuts
+    partitions above its advisory size."""
     if time_col is not None:
         return df.repartition(*keys, month_of(time_col))
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salt_buckets))
-    return df.repartition(*keys, salt)
+    return df.hint("rebalance", *[F.col(k) for k in keys])
 
 
 def key_not_null(keys: Sequence[str]) -> Column:
@@ -77,21 +75,31 @@ def key_not_null(keys: Sequence[str]) -> Column:
 def rows_to_insert(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
                    arrival: Sequence[str] = ARRIVAL_ORDER,
                    identity: Sequence[str] = ("fetch_id", "seq"),
-                   time_key: str | None = "bar_time") -> DataFrame:
-    """Rows of ``batch`` that insert-ignore would store, given the stored table."""
+                   time_key: str | None = "bar_time", earliest: bool = False) -> DataFrame:
+    """Rows of ``batch`` that insert-ignore would store, given the stored table.
+
+    With ``earliest``, a row that arrived before the stored one of its key is
+    stored too; readers then take the first arrival per key, whatever the order
+    in which batches were loaded.
+    """
     keys = list(keys)
     keyed = batch.filter(key_not_null(keys))
     unkeyed = batch.filter(~key_not_null(keys))
     firsts = first_arrival(keyed, keys, arrival)
     if stored is not None:
-        join_keys = keys
         if time_key is not None and PART_COL in stored.columns:
-            firsts = firsts.withColumn(PART_COL, month_of(time_key))
-            join_keys = [*keys, PART_COL]
-        firsts = firsts.join(stored.filter(key_not_null(keys)).select(*join_keys),
-                             join_keys, "left_anti")
-        if PART_COL in firsts.columns and PART_COL not in batch.columns:
-            firsts = firsts.drop(PART_COL)
+            months = [r[0] for r in batch.select(month_of(time_key)).distinct().collect()]
+            stored = stored.filter(F.col(PART_COL).isin([m for m in months if m is not None])
+                                   | F.col(PART_COL).isNull())
+        known = stored.filter(key_not_null(keys)).select(
+            *[F.col(k).alias(f"_{k}") for k in keys], F.struct(*arrival).alias("_arrival") if earliest
+            else F.lit(None).alias("_arrival"))
+        same = F.lit(True)
+        for k in keys:
+            same = same & (F.col(k) == F.col(f"_{k}"))
+        if earliest:
+            same = same & (F.col("_arrival") <= F.struct(*arrival))
+        firsts = firsts.join(known, same, "left_anti")
         if identity:
             seen = stored.filter(~key_not_null(keys)).select(*identity)
             unkeyed = unkeyed.join(seen, list(identity), "left_anti")
@@ -100,7 +108,8 @@ def rows_to_insert(batch: DataFrame, stored: DataFrame | None, keys: Sequence[st
 
 def insert_ignore(batch: DataFrame, path: str, keys: Sequence[str],
                   arrival: Sequence[str] = ARRIVAL_ORDER, time_key: str | None = "bar_time",
-                  identity: Sequence[str] = ("fetch_id", "seq"), load_id: str | None = None) -> str:
+                  identity: Sequence[str] = ("fetch_id", "seq"), load_id: str | None = None,
+                  earliest: bool = False) -> str:
     """Appends the rows of ``batch`` whose key is new to the table at ``path``.
 
     Returns the load id stamped on the inserted rows.
@@ -108,15 +117,17 @@ def insert_ignore(batch: DataFrame, path: str, keys: Sequence[str],
     spark = batch.sparkSession
     load_id = load_id or uuid.uuid4().hex
     stored = read_if_exists(spark, path)
-    new = rows_to_insert(batch, stored, keys, arrival, identity, time_key)
+    new = rows_to_insert(batch, stored, keys, arrival, identity, time_key, earliest)
     new = new.withColumn("load_id", F.lit(load_id))
     writer_df = new
     partition_by = []
     if time_key is not None:
         writer_df = new.withColumn(PART_COL, month_of(time_key))
         partition_by = [PART_COL]
-    (writer_df.repartition(*partition_by, *keys[:1]) if partition_by else writer_df) \
-        .write.mode("append").partitionBy(*partition_by).parquet(path)
+        # rows without a time share one partition folder, not one task
+        timeless = F.when(F.col(PART_COL).isNull(), F.pmod(F.xxhash64(*batch.columns), F.lit(256)))
+        writer_df = writer_df.repartition(PART_COL, keys[0], timeless)
+    writer_df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return load_id
 
 

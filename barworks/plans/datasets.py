@@ -34,6 +34,7 @@ from barworks.plans.options import current_chain
 from barworks.session import run_folder
 from barworks.sources import fundamentals as fu
 from barworks.sources import news
+from barworks.sources.files import CSV_TEXT
 from barworks.sources.landed import read_table
 
 BAR_KEY = ("symbol", "interval", "bar_time")
@@ -176,7 +177,7 @@ def export_copy(stored: DataFrame, path: str) -> None:
     writer = flat.write
     if "symbol" in flat.columns:
         writer = spread_by(flat, ["symbol"]).write.partitionBy("symbol")
-    writer.option("header", True).csv(path)
+    writer.options(**CSV_TEXT).csv(path)
 
 
 LOAD_REPORT_SCHEMA = ("dataset string, table_name string, status string, error string")
@@ -186,8 +187,8 @@ def load_everything(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Loads every dataset for every symbol into ``store``, with CSV copies of
     the stored tables in a new ``csv/load-<id>`` folder per run.
 
-    Returns one row per (dataset, table_name): ``status`` is ``loaded`` or
-    ``failed`` with the error text.  A failed dataset does not stop the rest.
+    Returns one row per (dataset, table_name): ``status`` is ``loaded``,
+    ``failed`` or ``copy failed`` (stored, without its CSV copy) with the error text.  A failed dataset does not stop the rest.
     """
     def prices() -> list[str]:
         load_bars(read_table(spark, root, "bar_feed"), store)
@@ -223,13 +224,16 @@ def load_everything(spark: SparkSession, root: str, store: str) -> DataFrame:
         try:
             tables = job()
         except Exception as err:
-            report.append((dataset, None, "failed", f"{type(err).__name__}: {err}"[:500]))
+            report.append((dataset, None, "failed", f"{type(err).__name__}: {err}"))
             continue
         for table in tables:
-            stored = read_if_exists(spark, f"{store}/{table}")
-            if stored is not None:
-                export_copy(stored, f"{copies}/{table}")
-            report.append((dataset, table, "loaded", None))
+            try:
+                stored = read_if_exists(spark, f"{store}/{table}")
+                if stored is not None:
+                    export_copy(stored, f"{copies}/{table}")
+                report.append((dataset, table, "loaded", None))
+            except Exception as err:
+                report.append((dataset, table, "copy failed", f"{type(err).__name__}: {err}"))
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 

@@ -104,9 +104,12 @@ def load_report(spark: SparkSession, feed: DataFrame, store: str, load_id: str)
 
 
 def load_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the whole feed into empty price tables; returns the stored bars."""
+    """Loads the whole feed into empty price tables; returns the stored bars.
+    The load's counts per symbol are kept in the ``load_report`` table."""
     store = run_folder(spark, "prices")
-    load_bars(read_table(spark, root, "bar_feed"), store)
+    feed = read_table(spark, root, "bar_feed")
+    load_id = load_bars(feed, store)
+    append_rows(load_report(spark, feed, store, load_id), f"{store}/load_report")
     return stored_bars(spark, store)
 
 

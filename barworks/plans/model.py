@@ -112,6 +112,11 @@ def train_return_model(spark: SparkSession, root: str) -> DataFrame:
     return model.transform(train).select("symbol", "bar_time", LABEL, "prediction")
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Saves the model at ``path``, in place of a model saved there before."""
+    model.write().overwrite().save(path)
+
+
 def load_first(spark: SparkSession, candidates: Sequence[str]) -> PipelineModel:
     """The model at the first candidate path that exists; fails when none does."""
     last_error = None
@@ -131,7 +136,7 @@ def save_load_model(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "model")
     model, train = train_on(spark, root, folder)
     saved = f"{folder}/saved_model"
-    model.write().save(saved)
+    save_model(model, saved)
     loaded = load_first(spark, [f"{folder}/no_model_here", saved])
     before = model.transform(train).select("symbol", "bar_time",
                                            F.col("prediction").alias("prediction_saved"))
@@ -174,7 +179,11 @@ def request_records(requests: DataFrame) -> DataFrame:
         return F.when(F.schema_of_variant(e).startswith("OBJECT"),
                       F.try_variant_get(e, "$", "map<string,variant>"))
 
-    recs = (F.when(as_object.isNotNull(), F.array(as_object))
+    # a bare NaN counts as a number here, so validity is judged by this parser;
+    # read as the first of two elements, trailing text gives another length
+    single = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")), "array<string>")) == 2
+    recs = (F.when(~F.coalesce(single, F.lit(False)), F.lit(None))
+            .when(as_object.isNotNull(), F.array(as_object))
             .when(as_array.isNotNull(), F.transform(as_array, element)))
     with_recs = requests.select("request_id", recs.alias("_recs"))
     valid = with_recs.filter(F.col("_recs").isNotNull()).select(

@@ -19,6 +19,19 @@ EXPORT_SCHEMA = ("date timestamp_ntz, open double, high double, low double, clos
                  "volume double, source string, symbol string")
 
 
+# Text is written as it is: outer white space stays, and empty text is quoted.
+CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "emptyValue": '""', "escape": '"'}
+_EMPTY = "\ue000"
+
+
+def read_text_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Reads CSV written with ``CSV_TEXT``: quoted empty text stays apart from NULL."""
+    df = spark.read.schema(schema).options(**CSV_TEXT | {"emptyValue": _EMPTY, "multiLine": True}).csv(path)
+    return df.withColumns({name: F.when(F.col(name) == _EMPTY, F.lit("")).otherwise(F.col(name))
+                           for name, kind in df.dtypes if kind == "string"})
+
+
 def scan_bars_csv(spark: SparkSession, path: str, schema: str = BAR_CSV_SCHEMA) -> DataFrame:
     """Reads a header CSV of bars with a fixed schema (columns by position, so
     an unnamed date column is fine).  A missing path raises an error."""
@@ -32,11 +45,11 @@ def export_by_symbol(bars: DataFrame, path: str) -> None:
     (spread_by(bars.select("date", "open", "high", "low", "close", "volume", "source", "symbol"),
                ["symbol"], "date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).partitionBy("symbol").csv(path))
+     .options(**CSV_TEXT).partitionBy("symbol").csv(path))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(path).select(
+    return read_text_csv(spark, path, EXPORT_SCHEMA).select(
         "symbol", "date", "open", "high", "low", "close", "volume", "source")
 
 
@@ -48,10 +61,10 @@ def append_snapshot(rows: DataFrame, root: str, table: str, snapshot_date: str)
     """
     path = f"{root}/{table}"
     (rows.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
-     .write.mode("append").option("header", True).partitionBy("snapshot_date").csv(path))
+     .write.mode("append").options(**CSV_TEXT).partitionBy("snapshot_date").csv(path))
     return path
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str, snapshot_date: str) -> DataFrame:
-    df = spark.read.schema(schema + ", snapshot_date date").option("header", True).csv(path)
+    df = read_text_csv(spark, path, schema + ", snapshot_date date")
     return df.filter(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))

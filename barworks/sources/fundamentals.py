@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barworks.functions.columns import to_number
+from barworks.functions.columns import numbers_as_text, numbers_restored, to_number
 
 STATEMENT_KINDS = ("financials", "balance", "cashflow")
 SKIPPED_INFO_KEYS = ("symbol", "created_at")
@@ -86,20 +86,21 @@ def flatten_info(docs: DataFrame) -> DataFrame:
 
     Objects expand one level as ``parent.child``; NULLs and the document's own
     ``symbol`` and ``created_at`` keys are skipped; booleans, arrays and nested
-    objects become JSON text, strings stay plain.
+    objects become JSON text, strings stay plain, numbers stay as written.
     """
     info = docs.filter((F.col("kind") == "info") & non_empty())
-    top = info.select("doc_id", "symbol",
-                      F.explode(F.from_json("body", "map<string,variant>")).alias("_k", "_v"))
-    top = top.filter(~F.col("_k").isin(*SKIPPED_INFO_KEYS) & ~F.is_variant_null("_v"))
-    is_object = F.schema_of_variant("_v").startswith("OBJECT")
-    children = F.try_variant_get("_v", "$", "map<string,variant>")
-    pairs = F.when(is_object, F.transform(F.map_entries(children), lambda e: F.struct(
-        F.concat(F.col("_k"), F.lit("."), e["key"]).alias("key"), e["value"].alias("v")))) \
+    is_object = lambda k, v: F.schema_of_variant(v).startswith("OBJECT")
+    top = info.select(
+        "doc_id", "symbol", F.transform_values(F.from_json("body", "map<string,variant>"), is_object).alias("_objects"),
+        F.explode(F.from_json(numbers_as_text("body"), "map<string,string>")).alias("_k", "_v"))
+    top = top.filter(~F.col("_k").isin(*SKIPPED_INFO_KEYS) & F.col("_v").isNotNull())
+    pairs = F.when(F.element_at("_objects", F.col("_k")), F.transform(
+        F.map_entries(F.from_json("_v", "map<string,string>")), lambda e: F.struct(
+            F.concat(F.col("_k"), F.lit("."), e["key"]).alias("key"), e["value"].alias("v")))) \
         .otherwise(F.array(F.struct(F.col("_k").alias("key"), F.col("_v").alias("v"))))
     flat = top.select("doc_id", "symbol", F.inline(pairs))
-    return flat.filter(~F.is_variant_null("v")).select(
-        "doc_id", "symbol", "key", variant_text(F.col("v")).alias("value"))
+    return flat.filter(F.col("v").isNotNull()).select(
+        "doc_id", "symbol", "key", numbers_restored(F.col("v")).alias("value"))
 
 
 def earnings_records(docs: DataFrame) -> DataFrame:
@@ -118,13 +119,13 @@ def numeric_fields(docs: DataFrame) -> DataFrame:
     """Per earnings field: how many records carry a value, and whether every
     value is a JSON number or decimal text.  Aggregated map-side first."""
     cells = earnings_records(docs).select(F.explode("_rec").alias("field", "_v"))
-    cells = cells.filter(~F.is_variant_null("_v"))
+    present = F.col("_v").isNotNull() & ~F.is_variant_null("_v")
     parses = is_json_number(F.col("_v")) | (
         (F.schema_of_variant("_v") == "STRING")
         & to_number(F.variant_get("_v", "$", "string")).isNotNull())
-    return cells.groupBy("field").agg(F.count(F.lit(1)).alias("n_values"),
-                                      F.bool_and(parses).alias("_all")) \
-        .select("field", "n_values", (F.col("n_values") > 0) & F.col("_all")).toDF(
+    return cells.groupBy("field").agg(F.count_if(present).alias("n_values"),
+                                      F.bool_and(F.when(present, parses)).alias("_all")) \
+        .select("field", "n_values", (F.col("n_values") > 0) & F.coalesce("_all", F.lit(False))).toDF(
             "field", "n_values", "numeric")
 
 
