@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import decision
@@ -33,6 +33,7 @@ FEATURES = ["sma_50", "sma_200", "rsi", "atr", "vwap"]
 REQUEST_FEATURES = ["SMA_50", "SMA_200", "RSI", "ATR", "VWAP"]
 LABEL = "future_return"
 SEED = 42
+TRAINING_PARTITION_ROWS = 1_000_000
 
 
 def daily_features(bars: DataFrame, with_label: bool = False) -> DataFrame:
@@ -52,11 +53,6 @@ def complete(cols: Sequence[str]) -> Column:
     return cond
 
 
-def training_rows(bars: DataFrame) -> DataFrame:
-    """Daily feature rows with a label and no missing value."""
-    return daily_features(bars, with_label=True).filter(complete([*FEATURES, LABEL]))
-
-
 def fit_model(train: DataFrame, trees: int = 100, depth: int = 5, rate: float = 0.1,
               seed: int = SEED) -> PipelineModel:
     """Assembler + boosted trees.  The assembled (features, label) rows are
@@ -92,20 +88,40 @@ def daily_bars(spark: SparkSession, root: str) -> DataFrame:
                   "daily_series")
 
 
-def train_on(spark: SparkSession, root: str, folder: str) -> tuple[PipelineModel, DataFrame]:
-    """Writes the training rows under ``folder``, fits the model on them and
-    saves it to ``folder/model``."""
+def feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Features and label of every daily bar, computed once and stored for training and scoring."""
+    return staged(daily_features(daily_bars(spark, root), with_label=True), "daily_features")
+
+
+def fit_and_save(rows: DataFrame, folder: str) -> tuple[PipelineModel, DataFrame]:
+    """Writes the complete ones of ``rows`` under ``folder``, fits the model on
+    them and saves it to ``folder/model``."""
+    spark = rows.sparkSession
     path = f"{folder}/training_rows"
+    rows = rows.filter(complete([*FEATURES, LABEL])).select("symbol", "bar_time", *FEATURES, LABEL)
     # Even, round-robin partitions: boosting scans every row each level, so one
     # symbol with many rows must not make one partition long.
-    training_rows(daily_bars(spark, root)).repartition(spark.sparkContext.defaultParallelism) \
-        .write.parquet(path)
+    parts = max(spark.sparkContext.defaultParallelism, -(-rows.count() // TRAINING_PARTITION_ROWS))
+    rows.repartition(parts).write.parquet(path)
     train = spark.read.parquet(path)
     model = fit_model(train)
-    model.write().save(f"{folder}/model")
+    save_model(model, f"{folder}/model")
     return model, train
 
 
+def train_on(spark: SparkSession, root: str, folder: str) -> tuple[PipelineModel, DataFrame]:
+    """Fits and saves the model on all landed daily bars; returns it with its training rows."""
+    return fit_and_save(feature_rows(spark, root), folder)
+
+
+def model_and_features(spark: SparkSession, root: str, folder: str,
+                       model_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
+    """The model saved at ``model_path``, or one trained here, and the rows to score."""
+    rows = feature_rows(spark, root)
+    model = load_first(spark, [model_path]) if model_path else fit_and_save(rows, folder)[0]
+    return model, rows.drop(LABEL)
+
+
 def train_return_model(spark: SparkSession, root: str) -> DataFrame:
     """Fits and saves the model; returns every training row with its fitted value."""
     model, train = train_on(spark, root, run_folder(spark, "model"))
@@ -145,20 +161,18 @@ def save_load_model(spark: SparkSession, root: str) -> DataFrame:
     return before.join(after, ["symbol", "bar_time"])
 
 
-def score_returns(spark: SparkSession, root: str) -> DataFrame:
+def score_returns(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Predicted next-bar return for every daily feature row."""
-    model, _ = train_on(spark, root, run_folder(spark, "model"))
-    return score(model, daily_features(daily_bars(spark, root))).select(
+    model, rows = model_and_features(spark, root, run_folder(spark, "model"), model_path)
+    return score(model, rows).select(
         "symbol", "bar_time", "prediction")
 
 
-def daily_signals(spark: SparkSession, root: str) -> DataFrame:
+def daily_signals(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Landed bars -> features table -> model -> signals table."""
     folder = run_folder(spark, "signals")
-    model, _ = train_on(spark, root, folder)
-    features_path = f"{folder}/collected_features"
-    daily_features(daily_bars(spark, root)).write.parquet(features_path)
-    signals = score(model, spark.read.parquet(features_path)).select(
+    model, rows = model_and_features(spark, root, folder, model_path)
+    signals = score(model, rows).select(
         "symbol", "bar_time", "prediction", decision("prediction").alias("decision"))
     signals_path = f"{folder}/signals"
     signals.write.parquet(signals_path)
@@ -231,26 +245,50 @@ def answer_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     return answered.unionByName(errors).withColumn("position", F.col("position").cast("int"))
 
 
-def score_requests(spark: SparkSession, root: str) -> DataFrame:
-    model, _ = train_on(spark, root, run_folder(spark, "model"))
+def score_requests(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Answers to all landed requests, by the model at ``model_path`` or one trained here."""
+    model = (load_first(spark, [model_path]) if model_path
+             else train_on(spark, root, run_folder(spark, "model"))[0])
     return answer_requests(model, read_table(spark, root, "scoring_requests"))
 
 
-def model_returns(spark: SparkSession, root: str) -> DataFrame:
+def model_returns(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Daily predictions paired with policy actions: r = prediction x action."""
-    model, _ = train_on(spark, root, run_folder(spark, "model"))
-    preds = score(model, daily_features(daily_bars(spark, root)))
+    model, rows = model_and_features(spark, root, run_folder(spark, "model"), model_path)
+    preds = score(model, rows)
     paired = align(preds, read_table(spark, root, "policy_actions"))
     return paired.filter(F.col("prediction").isNotNull()).withColumn(
         "r", F.col("prediction") * F.col("action"))
 
 
-def backtest(spark: SparkSession, root: str) -> DataFrame:
+def backtest(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Sharpe ratio, worst return and win/loss ratio of model predictions times
     policy actions, over all symbols."""
-    return backtest_metrics(model_returns(spark, root), "r")
-
-
-def per_symbol_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return backtest_metrics(model_returns(spark, root), "r", ["symbol"])
+    return backtest_metrics(model_returns(spark, root, model_path), "r")
+
+
+def per_symbol_backtest(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    return backtest_metrics(model_returns(spark, root, model_path), "r", ["symbol"])
+
+
+def evaluate_return_model(spark: SparkSession, root: str, cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Predictions for bars from ``cutoff`` on by a model that knows only labels
+    from before it.  The model and its mean squared error on the unseen rows are
+    saved in the run's folder."""
+    folder = run_folder(spark, "evaluation")
+    rows = feature_rows(spark, root)
+    # daily bars: a series has one row per day
+    following = F.lead("bar_time").over(Window.partitionBy("symbol").orderBy("bar_time"))
+    rows = rows.withColumn("_known_at", following).filter(complete([*FEATURES, LABEL]))
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    past, unseen = rows.filter(F.col("_known_at") < limit), rows.filter(F.col("bar_time") >= limit)
+    if past.isEmpty():
+        scored = unseen.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = score(fit_and_save(past, folder)[0], unseen)
+    scored = staged(scored.select("symbol", "bar_time", LABEL, "prediction",
+                                  decision("prediction").alias("decision")), "evaluation")
+    scored.agg(F.avg(F.pow(F.col("prediction") - F.col(LABEL), 2)).alias("mean_squared_error"),
+               F.count("*").alias("rows")).write.parquet(f"{folder}/report")
+    return scored
 

@@ -85,3 +85,22 @@ def test_requests_are_answered_per_record(spark, fitted):
     assert got[(3, 0)]["market_prediction"] is None
     assert got[(4, 0)]["status"] == "error"
     assert (5, 0) not in got
+
+
+def test_scoring_with_a_saved_model_trains_nothing(spark, small_root, fitted, monkeypatch):
+    path = f"{run_folder(spark, 'test-model')}/model"
+    mo.save_model(fitted, path)
+    monkeypatch.setattr(mo, "fit_model", None)
+    for job in (mo.score_returns, mo.daily_signals, mo.score_requests, mo.backtest):
+        assert job(spark, small_root, path).count() > 0
+
+
+def test_evaluation_never_learns_from_later_bars(spark, small_root, monkeypatch):
+    seen = []
+    fit = mo.fit_model
+    monkeypatch.setattr(mo, "fit_model", lambda rows: seen.append(rows) or fit(rows, trees=2))
+    found = mo.evaluate_return_model(spark, small_root)
+    first, last = found.agg(F.min("bar_time"), F.max("bar_time")).first()
+    assert seen[0].agg(F.max("bar_time")).first()[0] < datetime(2024, 7, 1) <= first < last
+    assert found.where("prediction is null").count() == 0
+    assert mo.evaluate_return_model(spark, small_root, "2020-01-01").where("prediction is not null").count() == 0

@@ -7,6 +7,7 @@ import pytest
 
 from barworks.plans import backtest as bt
 from barworks.plans import company as co
+from barworks.plans import history as hi
 from barworks.plans import loads as lo
 from barworks.plans import options as op
 from barworks.plans import quality as qu
@@ -19,6 +20,7 @@ CASES = {
     "trading_decision": (bt.trading_decision, bt.TRADING_DECISION_SQL),
     "realized_backtest": (bt.realized_backtest, bt.REALIZED_BACKTEST_SQL),
     "peak_drawdown": (bt.peak_drawdown, bt.PEAK_DRAWDOWN_SQL),
+    "plan_backfill": (hi.plan_backfill, hi.PLAN_BACKFILL_SQL),
     "feed_quality": (qu.feed_quality, qu.FEED_QUALITY_SQL),
     "sharpe_ratio": (bt.sharpe_ratio, bt.SHARPE_RATIO_SQL),
     "max_drawdown": (bt.max_drawdown, bt.MAX_DRAWDOWN_SQL),
