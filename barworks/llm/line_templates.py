@@ -16,6 +16,7 @@ from barworks.session import staged
 
 DEPTH = 8
 MIN_TEXTS = 10
+SHARES = 32
 _FIELD = "<*>"
 
 
@@ -50,7 +51,10 @@ def recurring_templates(docs: DataFrame, depth: int = DEPTH, min_texts: int = MI
                                                            lambda x: template_key(x, depth)))).alias("template"))
         .where("template is not null").distinct(), "line-templates")
     recurring = found.groupBy("template").count().where(F.col("count") >= min_texts)
-    return found.join(recurring.select("template"), "template", "left_semi")
+    # one notice may stand in a third of all texts: its rows are dealt over SHARES tasks
+    shares = recurring.select("template", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    dealt = found.withColumn("share", F.pmod(F.xxhash64("text_key"), F.lit(SHARES)).cast("int"))
+    return dealt.join(shares, ["template", "share"], "left_semi").drop("share")
 
 
 def drop_recurring_lines(docs: DataFrame, depth: int = DEPTH, min_texts: int = MIN_TEXTS) -> DataFrame:
