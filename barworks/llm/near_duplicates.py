@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from barworks.llm import superminhash, text_arrays
 from barworks.llm.components import components
+from barworks.operators.dims import broadcast_if_small
 from barworks.session import staged
 
 SLOTS = 128
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     members = (candidates.join(blocks, "group")
                .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
     members = staged(
-        texts.join(members, ["doc_id", "text_key"])
+        texts.join(broadcast_if_small(members), ["doc_id", "text_key"])
         .select("node", "n_shingles", "group", "blocks", "block", "text")
         .mapInArrow(functools.partial(_sets, words=words),
                     "node long, n_shingles long, group long, blocks int, block int, shingles binary"),
