@@ -72,6 +72,20 @@ def key_not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def in_months_of(stored: DataFrame, batch: DataFrame, time_key: str = "bar_time") -> DataFrame:
+    """``stored`` cut to the months of ``batch`` and to rows without a time.  The
+    months are fetched (one value each), so only their partitions are read."""
+    months = [r[0] for r in batch.select(month_of(time_key)).distinct().collect()]
+    return stored.filter(F.col(PART_COL).isin([m for m in months if m is not None])
+                         | F.col(PART_COL).isNull())
+
+
+def write_months(rows: DataFrame, path: str, key: str) -> None:
+    """Replaces the months of ``rows`` in the stored table at ``path``, and no others."""
+    (rows.repartition(PART_COL, key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(PART_COL).parquet(path))
+
+
 def rows_to_insert(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
                    arrival: Sequence[str] = ARRIVAL_ORDER,
                    identity: Sequence[str] = ("fetch_id", "seq"),
@@ -88,9 +102,7 @@ def rows_to_insert(batch: DataFrame, stored: DataFrame | None, keys: Sequence[st
     firsts = first_arrival(keyed, keys, arrival)
     if stored is not None:
         if time_key is not None and PART_COL in stored.columns:
-            months = [r[0] for r in batch.select(month_of(time_key)).distinct().collect()]
-            stored = stored.filter(F.col(PART_COL).isin([m for m in months if m is not None])
-                                   | F.col(PART_COL).isNull())
+            stored = in_months_of(stored, batch, time_key)
         known = stored.filter(key_not_null(keys)).select(
             *[F.col(k).alias(f"_{k}") for k in keys], F.struct(*arrival).alias("_arrival") if earliest
             else F.lit(None).alias("_arrival"))

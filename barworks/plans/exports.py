@@ -57,6 +57,15 @@ def extract_headlines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("page_id", "symbol", "position", "title", "date")
 
 
+def headline_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """The headlines of every page, stored in ``news_sentiment`` with their sentiment."""
+    path = f"{run_folder(spark, 'news')}/news_sentiment"
+    rows = news.headlines(read_table(spark, root, "news_pages"))
+    rows.withColumn("sentiment", news.sentiment("title")) \
+        .withColumn("source", F.lit("news_page")).write.parquet(path)
+    return spark.read.parquet(path).select("page_id", "symbol", "position", "title", "date", "sentiment")
+
+
 def first_headlines(spark: SparkSession, root: str) -> DataFrame:
     """Per page: selector used, headline elements found, and how many the
     ten-item limit keeps."""

@@ -23,6 +23,7 @@ from barworks.sources.landed import read_table
 
 BAR_KEY = ["symbol", "interval", "bar_time"]
 BAR_COLUMNS = ["symbol", "interval", "bar_time", *PRICE_FIELDS, "source"]
+PRICE_TABLES = ("stock_daily_prices", "intraday_data")
 FEED_COLUMNS = ["fetch_id", "seq", "fetched_at", "symbol", "interval", "bar_time", *PRICE_FIELDS,
                 "source"]
 
@@ -67,7 +68,7 @@ def load_bars(feed: DataFrame, store: str, load_id: str | None = None) -> str:
 
 def stored_bars(spark: SparkSession, store: str, load_id: str | None = None) -> DataFrame:
     """Both price tables as one bar table (only one load's rows when ``load_id`` is given)."""
-    parts = [read_if_exists(spark, f"{store}/{t}") for t in ("stock_daily_prices", "intraday_data")]
+    parts = [read_if_exists(spark, f"{store}/{t}") for t in PRICE_TABLES]
     parts = [p if load_id is None else p.filter(F.col("load_id") == load_id)
              for p in parts if p is not None]
     parts = [p.select(*BAR_COLUMNS) for p in parts]

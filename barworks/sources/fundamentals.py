@@ -13,6 +13,8 @@ and higher-order functions inside one row, so no job here shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,19 +52,20 @@ def statements(docs: DataFrame) -> DataFrame:
         "_m", F.from_json("body", "map<string,map<string,variant>>"))
 
 
-def melt_statements(docs: DataFrame) -> DataFrame:
-    """Long statement rows ``(doc_id, symbol, kind, date, metric, value)``.
+def melt_statements(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Long statement rows ``(doc_id, symbol, kind, date, metric, value)``, with
+    the document columns named in ``keep``.
 
     JSON nulls are dropped first; a text value (such as 'n/a') survives as a
     row with a NULL value.  Repeated fetches each give their own rows.
     """
     s = statements(docs)
-    by_metric = s.select("doc_id", "symbol", "kind", F.explode("_m").alias("metric", "_periods"))
-    cells = by_metric.select("doc_id", "symbol", "kind", "metric",
+    by_metric = s.select("doc_id", "symbol", "kind", *keep, F.explode("_m").alias("metric", "_periods"))
+    cells = by_metric.select("doc_id", "symbol", "kind", *keep, "metric",
                              F.explode("_periods").alias("_period", "_v"))
     return cells.filter(~F.is_variant_null("_v")).select(
         "doc_id", "symbol", "kind", F.col("_period").try_cast("date").alias("date"), "metric",
-        variant_number(F.col("_v")).alias("value"))
+        variant_number(F.col("_v")).alias("value"), *keep)
 
 
 def transpose_statements(docs: DataFrame) -> DataFrame:

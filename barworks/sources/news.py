@@ -11,11 +11,11 @@ nested text, entities decoded) with surrounding white space removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import utc_date
@@ -24,6 +24,9 @@ from barworks.functions.columns import utc_date
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 HEADLINE_LIMIT = 10
+# Weight of each word that tells good news from bad.
+WORD_WEIGHTS = {"approval": 1, "expansion": 1, "growth": 1, "rally": 1, "upgrade": 1,
+                "downgrade": -1, "lawsuit": -1, "recall": -1, "slump": -1, "strike": -1}
 PAGE_SCHEMA = (
     "page_id long, symbol string, date date, selector string, found int, titles array<string>")
 
@@ -117,3 +120,15 @@ def headlines(pages: DataFrame, limit: int = HEADLINE_LIMIT) -> DataFrame:
         "page_id", "symbol", "date", F.posexplode("titles").alias("_pos", "title"))
     return rows.select("page_id", "symbol", (F.col("_pos") + 1).cast("int").alias("position"),
                        "title", "date")
+
+
+def sentiment(title: str | Column, weights: Mapping[str, float] = WORD_WEIGHTS) -> Column:
+    """Mean weight of the title's words that have one, repeats included; 0 without any."""
+    title = F.col(title) if isinstance(title, str) else title
+    if not weights:
+        return F.lit(0.0)
+    table = F.create_map(*[F.lit(x) for word, weight in weights.items() for x in (word, float(weight))])
+    words = F.regexp_extract_all(F.lower(title), F.lit(r"(\p{L}+)"))
+    found = F.filter(F.transform(words, lambda w: F.try_element_at(table, w)), lambda x: x.isNotNull())
+    total = F.aggregate(found, F.lit(0.0), lambda a, x: a + x)
+    return F.coalesce(F.try_divide(total, F.size(found)), F.lit(0.0))

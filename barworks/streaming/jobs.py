@@ -20,17 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barworks.functions.columns import decision
+from barworks.operators.sessions import within_sessions
 from barworks.operators.store import month_of, read_if_exists, spread_by
 from barworks.plans.features import compute_features
 from barworks.plans.ingest import load_payloads
-from barworks.plans.loads import load_bars, stored_bars
-from barworks.plans.model import FEATURES, score
+from barworks.plans.loads import load_bars, quarantine_reason, stored_bars
+from barworks.plans.model import FEATURES, answer_requests, load_first, score
 
 BAR_FEED_SCHEMA = ("fetch_id bigint, seq int, fetched_at timestamp, symbol string, "
                    "interval string, bar_time timestamp_ntz, open double, high double, "
                    "low double, close double, volume double, source string")
 RESPONSES_SCHEMA = ("response_id bigint, job_type string, symbol string, interval string, "
                     "status int, fetched_at timestamp, body string")
+REQUESTS_SCHEMA = "request_id bigint, received_at timestamp, body string"
 FEATURES_SCHEMA = ("symbol string, bar_time timestamp_ntz, sma_50 double, sma_200 double, "
                    "rsi double, atr double, vwap double")
 
@@ -48,11 +50,22 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def traded_in_session(feed: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``feed`` without the intraday bars stamped while the market was closed.
+    Rows that a load quarantines stay in."""
+    gated = quarantine_reason().isNull() & (F.col("interval") != "1day")
+    return within_sessions(feed.filter(gated), sessions).unionByName(
+        feed.filter(~F.coalesce(gated, F.lit(False))))
+
+
 def run_bar_ingest(spark: SparkSession, source: str, store: str, checkpoint: str,
-                   files_per_batch: int | None = 1) -> StreamingQuery:
+                   files_per_batch: int | None = 1, sessions: DataFrame | None = None) -> StreamingQuery:
     """Loads every landed bar file into the price tables (all available input,
-    then stops).  Each batch is a ``load_bars`` stamped with its batch id."""
+    then stops).  Each batch is a ``load_bars`` stamped with its batch id.  With
+    ``sessions``, intraday bars are taken only if the market was open at their time."""
     def load(batch: DataFrame, batch_id: int) -> None:
+        if sessions is not None:
+            batch = traded_in_session(batch, sessions)
         load_bars(batch, store, load_id=f"batch-{batch_id}")
 
     query = (_source(spark, source, BAR_FEED_SCHEMA, files_per_batch).writeStream
@@ -160,3 +173,14 @@ def run_signals(spark: SparkSession, source: str, model: PipelineModel, sink: st
 def read_signals(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("symbol", "bar_time", "prediction", "decision")
 
+
+def run_request_answers(spark: SparkSession, source: str, model_path: str, sink: str,
+                        checkpoint: str, files_per_batch: int | None = 1) -> StreamingQuery:
+    """Answers arriving prediction requests with the model saved at ``model_path``
+    and appends the answers to ``sink``.  Fails when no model is saved there."""
+    model = load_first(spark, [model_path])
+    requests = _source(spark, source, REQUESTS_SCHEMA, files_per_batch)
+    query = (answer_requests(model, requests).writeStream.format("parquet").option("path", sink)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
+    return _run(query)
