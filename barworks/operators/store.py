@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,12 +73,16 @@ def key_not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def months_of(batch: DataFrame, time_key: str = "bar_time") -> list[date]:
+    """The months that ``batch`` touches, fetched: one value per calendar month."""
+    months = batch.select(month_of(time_key)).distinct().collect()
+    return [r[0] for r in months if r[0] is not None]
+
+
 def in_months_of(stored: DataFrame, batch: DataFrame, time_key: str = "bar_time") -> DataFrame:
-    """``stored`` cut to the months of ``batch`` and to rows without a time.  The
-    months are fetched (one value each), so only their partitions are read."""
-    months = [r[0] for r in batch.select(month_of(time_key)).distinct().collect()]
-    return stored.filter(F.col(PART_COL).isin([m for m in months if m is not None])
-                         | F.col(PART_COL).isNull())
+    """``stored`` cut to the months of ``batch`` and to rows without a time, so
+    that only their partitions are read."""
+    return stored.filter(F.col(PART_COL).isin(months_of(batch, time_key)) | F.col(PART_COL).isNull())
 
 
 def write_months(rows: DataFrame, path: str, key: str) -> None:

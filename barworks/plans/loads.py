@@ -10,6 +10,8 @@ second load of the same rows, in any split into batches, adds nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 from barworks.functions.columns import PRICE_FIELDS, nan_to_null, sql_nan_to_null
 from barworks.operators import conform as cf
 from barworks.operators.dedup import series_bars
-from barworks.operators.store import append_rows, insert_ignore, read_if_exists
+from barworks.operators.store import PART_COL, append_rows, insert_ignore, read_if_exists
 from barworks.session import run_folder
 from barworks.sources.landed import read_table
 
 BAR_KEY = ["symbol", "interval", "bar_time"]
 BAR_COLUMNS = ["symbol", "interval", "bar_time", *PRICE_FIELDS, "source"]
+BAR_SCHEMA = ("symbol string, interval string, bar_time timestamp_ntz, open double, high double, "
+              "low double, close double, volume double, source string")
 PRICE_TABLES = ("stock_daily_prices", "intraday_data")
 FEED_COLUMNS = ["fetch_id", "seq", "fetched_at", "symbol", "interval", "bar_time", *PRICE_FIELDS,
                 "source"]
@@ -66,15 +70,20 @@ def load_bars(feed: DataFrame, store: str, load_id: str | None = None) -> str:
     return load_id
 
 
-def stored_bars(spark: SparkSession, store: str, load_id: str | None = None) -> DataFrame:
-    """Both price tables as one bar table (only one load's rows when ``load_id`` is given)."""
+def stored_bars(spark: SparkSession, store: str, load_id: str | None = None,
+                months: Sequence[date] | None = None) -> DataFrame:
+    """Both price tables as one bar table: only one load's rows when ``load_id``
+    is given, only the partitions of ``months`` when those are."""
     parts = [read_if_exists(spark, f"{store}/{t}") for t in PRICE_TABLES]
-    parts = [p if load_id is None else p.filter(F.col("load_id") == load_id)
-             for p in parts if p is not None]
-    parts = [p.select(*BAR_COLUMNS) for p in parts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = spark.createDataFrame([], BAR_SCHEMA)
+    for part in parts:
+        if part is None:
+            continue
+        if load_id is not None:
+            part = part.filter(F.col("load_id") == load_id)
+        if months is not None:
+            part = part.filter(F.col(PART_COL).isin(list(months)))
+        out = out.unionByName(part.select(*BAR_COLUMNS))
     return out
 
 

@@ -14,6 +14,9 @@ with a new key must still be stored.  Files are taken in arrival order
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barworks.functions.columns import decision
 from barworks.operators.sessions import within_sessions
-from barworks.operators.store import month_of, read_if_exists, spread_by
+from barworks.operators.store import (PART_COL, month_of, months_of, read_if_exists, spread_by,
+                                      write_months)
 from barworks.plans.features import compute_features
 from barworks.plans.ingest import load_payloads
 from barworks.plans.loads import load_bars, quarantine_reason, stored_bars
 from barworks.plans.model import FEATURES, answer_requests, load_first, score
+from barworks.session import staged
 
 BAR_FEED_SCHEMA = ("fetch_id bigint, seq int, fetched_at timestamp, symbol string, "
                    "interval string, bar_time timestamp_ntz, open double, high double, "
@@ -77,35 +82,47 @@ def run_bar_ingest(spark: SparkSession, source: str, store: str, checkpoint: str
 CONTEXT_ROWS = 199  # rows before a recomputed span that its 200-row frames read
 
 
+def refresh_month_sums(spark: SparkSession, store: str, months: Sequence[date]) -> DataFrame:
+    """Row counts and VWAP sums per series and month of the stored bars, brought up
+    to date for ``months`` (for all months when none are kept yet)."""
+    path = f"{store}/month_sums"
+    known = read_if_exists(spark, path) is not None
+    pv3 = (F.col("high") + F.col("low") + F.col("close")) * F.col("volume")
+    sums = (stored_bars(spark, store, months=months if known else None)
+            .groupBy("symbol", "interval", month_of("bar_time").alias(PART_COL))
+            .agg(F.count("*").alias("bars"), F.sum(pv3).alias("pv3"), F.sum("volume").alias("volume")))
+    write_months(sums, path, "symbol")
+    return spark.read.parquet(path)
+
+
 def refresh_features(spark: SparkSession, store: str, features_path: str,
-                     touched: DataFrame) -> None:
+                     touched: DataFrame, sums: DataFrame) -> None:
     """Recomputes the features of the series in ``touched`` (keys and
     ``t_min``, the earliest bar this batch stored) from the start of
     ``t_min``'s month on, and replaces just those (series, month) partitions
     of the features table.
 
     Earlier rows cannot change: every feature reads only its own and earlier
-    bars.  The recomputed span reads the 199 bars before it for its frames,
-    and the count and VWAP sums of all older bars as a start row, so no
-    series' full history is windowed again."""
+    bars.  The recomputed span reads the months that hold the 199 bars before it
+    for its frames; all older bars come in as a start row from ``sums``, so
+    their partitions are not read."""
     keys = ["symbol", "interval"]
-    span = touched.select(*keys, F.trunc(F.to_date("t_min"), "MM").cast("timestamp_ntz")
-                          .alias("_from"))
-    bars = stored_bars(spark, store).join(span, keys)
-    before = bars.filter(F.col("bar_time") < F.col("_from"))
-    w = Window.partitionBy(*keys).orderBy(F.col("bar_time").desc())
-    context = (before.withColumn("_r", F.row_number().over(w))
-               .filter(F.col("_r") <= CONTEXT_ROWS)
-               .groupBy(*keys).agg(F.min("bar_time").alias("_ctx")))
-    bars = bars.join(context, keys, "left").withColumn(
-        "_ctx", F.coalesce(F.col("_ctx"), F.col("_from")))
-    pv3 = (F.col("high") + F.col("low") + F.col("close")) * F.col("volume")
-    start = (bars.filter(F.col("bar_time") < F.col("_ctx")).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_g0"), F.sum(pv3).alias("_b_pv3"),
-                  F.sum("volume").alias("_b_vol")))
-    recent = bars.filter(F.col("bar_time") >= F.col("_ctx"))
+    span = touched.select(*keys, month_of("t_min").alias("_from"))
+    later = (Window.partitionBy(*keys).orderBy(F.col(PART_COL).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    context = (sums.join(span, keys).filter(F.col(PART_COL) < F.col("_from"))
+               .withColumn("_later", F.coalesce(F.sum("bars").over(later), F.lit(0)))
+               .filter(F.col("_later") < CONTEXT_ROWS)
+               .groupBy(*keys).agg(F.min(PART_COL).alias("_ctx")))
+    span = staged(span.join(context, keys, "left").withColumn("_ctx", F.coalesce("_ctx", "_from")), "spans")
+    own = sums.join(span, keys)
+    start = (own.filter(F.col(PART_COL) < F.col("_ctx")).groupBy(*keys)
+             .agg(F.sum("bars").alias("_g0"), F.sum("pv3").alias("_b_pv3"), F.sum("volume").alias("_b_vol")))
+    months = months_of(own.filter(F.col(PART_COL) >= F.col("_ctx")), PART_COL)
+    recent = (stored_bars(spark, store, months=months).join(span, keys)
+              .filter(month_of("bar_time") >= F.col("_ctx")))
     feats = compute_features(recent.drop("_ctx", "_from"), start=start)
-    feats = feats.join(span, keys).filter(F.col("bar_time") >= F.col("_from"))
+    feats = feats.join(span, keys).filter(month_of("bar_time") >= F.col("_from"))
     (spread_by(feats.select("bar_time", *FEATURES, "interval", "symbol"),
                ["interval", "symbol"], "bar_time")
      .withColumn("bar_month", month_of("bar_time"))
@@ -119,13 +136,16 @@ def run_feature_refresh(spark: SparkSession, source: str, store: str, features_p
 
     A late bar changes every later row of its series (VWAP never resets), so
     each touched series is recomputed from the month of its earliest new bar
-    on; earlier months stay as stored."""
+    on; earlier months stay as stored.  No other job may load bars into the
+    same ``store`` meanwhile."""
     def process(batch: DataFrame, batch_id: int) -> None:
         load_id = f"batch-{batch_id}"
         load_bars(batch, store, load_id=load_id)
-        touched = stored_bars(spark, store, load_id).groupBy("symbol", "interval").agg(
+        months = months_of(batch)
+        touched = stored_bars(spark, store, load_id, months).groupBy("symbol", "interval").agg(
             F.min("bar_time").alias("t_min"))
-        refresh_features(spark, store, features_path, touched)
+        if not touched.isEmpty():
+            refresh_features(spark, store, features_path, touched, refresh_month_sums(spark, store, months))
 
     query = (_source(spark, source, BAR_FEED_SCHEMA, files_per_batch).writeStream
              .foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from barworks.operators.sessions import within_sessions
+from barworks.plans.features import feature_set
 from barworks.plans.loads import load_price_history, stored_bars
 from barworks.plans.model import FEATURES, LABEL, answer_requests, fit_model, save_model
 from barworks.sources.landed import read_table
 from barworks.streaming import jobs
 
+from .conftest import assert_same_rows
+
 
 def _land(df, order, folder, resume, parts=3):
     """Lands ``df`` in ``parts`` pieces and resumes the stream after each."""
@@ -47,3 +50,26 @@ def test_requests_are_answered_once_by_the_saved_model(spark, small_root, tmp_pa
     resume()
     found = sorted(map(tuple, spark.read.parquet(sink).collect()), key=repr)
     assert found == sorted(map(tuple, answer_requests(model, requests).collect()), key=repr) and found
+
+
+def test_feature_refresh_reads_only_the_months_it_needs(spark, small_root, tmp_path, monkeypatch):
+    source, store, features = (str(tmp_path / n) for n in ("source", "store", "features"))
+    feed = read_table(spark, small_root, "bar_feed").where("symbol is not null and interval = '1day'")
+    reads = []
+
+    def recorded(spark, store, load_id=None, months=None):
+        reads.append(months)
+        return stored_bars(spark, store, load_id, months)
+
+    monkeypatch.setattr(jobs, "stored_bars", recorded)
+    run = lambda: jobs.run_feature_refresh(spark, source, store, features, str(tmp_path / "checkpoint"), None)
+    late = feed.agg(F.max("bar_time").alias("t")).first().t.replace(day=1)
+    feed.where(F.col("bar_time") < F.lit(late)).write.parquet(source)
+    run()
+    reads.clear()
+    feed.where(F.col("bar_time") >= F.lit(late)).write.mode("append").parquet(source)
+    run()
+    stored_months = spark.read.parquet(f"{store}/stock_daily_prices").select("bar_month").distinct().count()
+    assert reads and all(0 < len(months) < stored_months for months in reads)
+    wanted = feature_set(spark, small_root).where("interval = '1day'").collect()
+    assert_same_rows([tuple(r) for r in jobs.read_features(spark, features).collect()], [tuple(r) for r in wanted])
