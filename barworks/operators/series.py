@@ -17,7 +17,7 @@ its series and cuts the series into blocks of ``block_rows`` rows:
    so every row-framed window of up to ``lookback + 1`` rows and every
    ``lead`` of up to ``lookahead`` rows sees exactly the rows it would see in
    the unsplit series;
-3. running totals (VWAP sums, last known close, growth products) are
+3. running totals (VWAP sums, last known close, first close) are
    computed within the block and offset by a *carry*: the aggregate of all
    earlier blocks, from a small per-block table.
 
@@ -188,6 +188,12 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
     if "pct_change" in need:
         carries["_c_close"] = (F.max_by("close", F.when(F.col("close").isNotNull(), F.col("_g"))),
                                lambda c: F.last(c, ignorenulls=True))
+    nonzero = F.col("close") != 0
+    if "growth_index" in need:
+        at = F.when(nonzero, F.col("_g"))
+        carries["_c_base"] = (F.min_by("close", at), lambda c: F.first(c, ignorenulls=True))
+        carries["_c_base_at"] = (F.min(at), F.min)
+        carries["_c_zero_at"] = (F.max(F.when(~nonzero, F.col("_g"))), F.max)
     if carries:
         laid = with_carry(laid, keys, carries)
 
@@ -223,6 +229,14 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
         known = F.coalesce(F.last("close", ignorenulls=True).over(upto), F.col("_c_close"))
         known_before = F.coalesce(F.last("close", ignorenulls=True).over(before), F.col("_c_close"))
         cols["pct_change"] = F.try_divide(known, known_before) - 1
+    if "growth_index" in need:
+        # The factors of the product telescope to close over first close, except
+        # that a fall to zero is never made good.
+        base = F.coalesce(F.col("_c_base"), F.first(F.when(nonzero, close), ignorenulls=True).over(upto))
+        base_at = F.coalesce(F.col("_c_base_at"), F.min(F.when(nonzero, g)).over(upto))
+        zero_at = F.greatest(F.col("_c_zero_at"), F.max(F.when(~nonzero, g)).over(upto))
+        cols["growth_index"] = F.when(cols["pct_change"].isNotNull(), F.when(
+            zero_at > base_at, F.lit(0.0)).otherwise(known / base))
     if "future_return" in need:
         cols["future_return"] = F.try_divide(F.lead("close").over(w), close) - 1
     if "row_number" in need:
@@ -251,16 +265,8 @@ def indicators(bars: DataFrame, wanted: Sequence[str], keys: Sequence[str] = SER
         gm = roll_mean(F.col("gain"), rsi_rows, w, g)
         lm = roll_mean(F.col("loss"), rsi_rows, w, g)
         laid = laid.withColumn("rsi", F.coalesce(F.try_divide(gm * 100, gm + lm), F.lit(50.0)))
-    if "growth_index" in need:
-        factor = F.when(is_main(), F.col("pct_change") + 1)
-        laid = with_carry(laid, keys, {"_c_growth": (F.product(factor), F.product)})
-        upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        laid = laid.withColumn("growth_index", F.when(
-            F.col("pct_change").isNotNull(),
-            F.product(factor).over(upto) * F.coalesce(F.col("_c_growth"), F.lit(1.0))))
-        if "rsi_proxy" in need:
-            laid = laid.withColumn("rsi_proxy", 100 - F.try_divide(
-                F.lit(100.0), F.col("growth_index") + 1))
+    if "rsi_proxy" in need:
+        laid = laid.withColumn("rsi_proxy", 100 - F.try_divide(F.lit(100.0), F.col("growth_index") + 1))
     helper = [c for c in laid.columns if c.startswith("_")]
     extra = [c for c in ALL_INDICATORS if c not in wanted and c in laid.columns]
     return laid.filter(is_main()).drop(*helper, *extra)

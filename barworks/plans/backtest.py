@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import decision, sql_nan_to_null
-from barworks.operators.dedup import series_bars
 from barworks.operators.series import indicators
+from barworks.plans.features import load_series
 from barworks.session import staged
 from barworks.sources.landed import read_table
 
@@ -41,10 +41,8 @@ def backtest_metrics(returns: DataFrame, r: str = "r", by: list[str] | None = No
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The clean daily series, stored once so the windows' several passes
-    read it instead of deduplicating the feed again."""
-    return staged(series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"]),
-                  "daily_series")
+    """The closes of the clean daily series."""
+    return load_series(spark, root, ["close"], ["1day"])
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -57,7 +55,9 @@ def with_previous_return(returns: DataFrame) -> DataFrame:
     """Adds ``prediction``: the previous bar's pct_change (the naive forecast).
 
     The previous row is found by joining on the series position, a unique
-    key, so the lookup is a plain equi-join with no skewed key."""
+    key, so the lookup is a plain equi-join with no skewed key.  The returns
+    are stored first, so both sides read them instead of computing them twice."""
+    returns = staged(returns, "returns")
     prev = returns.select("symbol", (F.col("row_number") + 1).alias("row_number"),
                           F.col("pct_change").alias("prediction"))
     return returns.join(prev, ["symbol", "row_number"], "left")

@@ -10,10 +10,12 @@ layout of ``barworks.operators.series``.  The model's five features are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barworks.functions.columns import sql_nan_to_null
+from barworks.functions.columns import PRICE_FIELDS, sql_nan_to_null
 from barworks.operators.dedup import series_bars
 from barworks.operators.series import DEFAULT_BLOCK_ROWS, indicators
 from barworks.operators.store import spread_by
@@ -24,13 +26,16 @@ KEY = ["symbol", "interval", "bar_time"]
 FEATURES = ["sma_50", "sma_200", "rsi", "atr", "vwap"]
 
 
-def load_series(spark: SparkSession, root: str) -> DataFrame:
-    """The clean series of the landed feed, stored once for the run.
+def load_series(spark: SparkSession, root: str, fields: Sequence[str] = PRICE_FIELDS,
+                intervals: Sequence[str] | None = None) -> DataFrame:
+    """The clean series of the landed feed with the given price fields, stored
+    once for the run.
 
     The indicator layout reads the series three ways (the bars, per-month
     counts, per-block carries); reading a stored table avoids deduplicating
     the whole feed three times."""
-    return staged(series_bars(read_table(spark, root, "bar_feed")), "series")
+    bars = series_bars(read_table(spark, root, "bar_feed"), intervals=intervals)
+    return staged(bars.select(*KEY, *fields), "series")
 
 
 def compute_features(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS,
@@ -60,7 +65,8 @@ def feature_set(spark: SparkSession, root: str) -> DataFrame:
 
 def _indicator_query(spark: SparkSession, root: str, wanted: list[str],
                      rename: dict[str, str] | None = None) -> DataFrame:
-    out = indicators(load_series(spark, root), wanted)
+    fields = PRICE_FIELDS if {"true_range", "atr", "vwap"} & set(wanted) else ["close"]
+    out = indicators(load_series(spark, root, fields), wanted)
     rename = rename or {}
     return out.select(*KEY, *[F.col(c).alias(rename.get(c, c)) for c in wanted])
 
@@ -141,8 +147,7 @@ def session_vwap_of(bars: DataFrame) -> DataFrame:
 
 
 def session_vwap(spark: SparkSession, root: str) -> DataFrame:
-    bars = load_series(spark, root).filter(F.col("interval").isin("60min", "1min"))
-    return session_vwap_of(bars)
+    return session_vwap_of(series_bars(read_table(spark, root, "bar_feed"), intervals=["60min", "1min"]))
 
 
 def latest_bars_of(bars: DataFrame, n: int = 100) -> DataFrame:
@@ -155,7 +160,7 @@ def latest_bars_of(bars: DataFrame, n: int = 100) -> DataFrame:
 
 
 def latest_bars(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
-    return latest_bars_of(load_series(spark, root), n)
+    return latest_bars_of(series_bars(read_table(spark, root, "bar_feed")), n)
 
 
 def training_frame(bars: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:

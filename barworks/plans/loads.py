@@ -162,10 +162,11 @@ def stamp_metadata(spark: SparkSession, root: str) -> DataFrame:
 def ingest_market_history(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Each symbol's trailing two calendar years of daily bars, tagged with the
     daily provider.  ``as_of`` defaults to the latest daily bar in the data."""
-    bars = series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"])
+    feed = read_table(spark, root, "bar_feed")
+    bars = series_bars(feed, intervals=["1day"])
     if as_of is None:
-        # A scalar subquery: partial maxima per task, one value in the end.
-        end = bars.agg(F.max("bar_time")).scalar()
+        # A scalar subquery over the feed as landed: copies do not change its maximum.
+        end = feed.filter("interval = '1day' and symbol is not null").agg(F.max("bar_time")).scalar()
     else:
         end = F.lit(as_of).cast("timestamp_ntz")
     start = end - F.expr("INTERVAL 2 YEARS")

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import decision
-from barworks.operators.dedup import series_bars
 from barworks.operators.series import indicators
 from barworks.operators.store import read_if_exists
 from barworks.plans.backtest import align, backtest_metrics
+from barworks.plans.features import load_series
 from barworks.session import run_folder, staged
 from barworks.sources.fundamentals import variant_number
 from barworks.sources.landed import read_table
@@ -82,10 +82,8 @@ def score(model: PipelineModel, rows: DataFrame, features: Sequence[str] = FEATU
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The clean daily series, stored once so the windows' several passes
-    read it instead of deduplicating the feed again."""
-    return staged(series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"]),
-                  "daily_series")
+    """The clean daily series."""
+    return load_series(spark, root, ["high", "low", "close", "volume"], ["1day"])
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:

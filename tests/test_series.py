@@ -168,6 +168,21 @@ def test_pct_change_carries_the_last_known_close(spark):
     assert got[5] is None
 
 
+@pytest.mark.parametrize("closes", [
+    [0.0, 5.0, None, 10.0, 8.0], [None, 4.0, 0.0, 3.0, 6.0, 9.0], [2.0, 0.0, 0.0, 1.0], [0.0, 0.0, 3.0, 6.0],
+    wavy(700, 4)])
+def test_growth_is_the_product_of_returns(spark, closes):
+    df = spark.createDataFrame(bar_rows("G", closes), SCHEMA)
+    rows = sorted(indicators(df, ["pct_change", "growth_index"], block_rows=200).collect(), key=lambda r: r["bar_time"])
+    product = 1.0
+    for r in rows:
+        if r["pct_change"] is None:
+            assert r["growth_index"] is None
+        else:
+            product *= 1 + r["pct_change"]
+            assert r["growth_index"] == pytest.approx(product)
+
+
 def test_decision_thresholds(spark):
     df = spark.createDataFrame([(0.02,), (0.0200001,), (-0.01,), (-0.0100001,), (None,),
                                 (float("nan"),), (0.0,)], "p double")
