@@ -11,7 +11,7 @@ from barworks.plans import history as hi
 from barworks.plans import loads as lo
 from barworks.plans import options as op
 from barworks.plans import quality as qu
-from barworks.plans import revisions as re
+from barworks.plans import revisions as rv
 
 from .conftest import assert_same_rows, duck
 
@@ -22,7 +22,7 @@ CASES = {
     "realized_backtest": (bt.realized_backtest, bt.REALIZED_BACKTEST_SQL),
     "peak_drawdown": (bt.peak_drawdown, bt.PEAK_DRAWDOWN_SQL),
     "plan_backfill": (hi.plan_backfill, hi.PLAN_BACKFILL_SQL),
-    "repair_revised_bars": (re.repair_revised_bars, re.REPAIR_REVISED_BARS_SQL),
+    "repair_revised_bars": (rv.repair_revised_bars, rv.REPAIR_REVISED_BARS_SQL),
     "feed_quality": (qu.feed_quality, qu.FEED_QUALITY_SQL),
     "sharpe_ratio": (bt.sharpe_ratio, bt.SHARPE_RATIO_SQL),
     "max_drawdown": (bt.max_drawdown, bt.MAX_DRAWDOWN_SQL),
