@@ -9,6 +9,7 @@ second load of the same rows, in any split into batches, adds nothing.
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Sequence
 from datetime import date
@@ -75,16 +76,14 @@ def stored_bars(spark: SparkSession, store: str, load_id: str | None = None,
     """Both price tables as one bar table: only one load's rows when ``load_id``
     is given, only the partitions of ``months`` when those are."""
     parts = [read_if_exists(spark, f"{store}/{t}") for t in PRICE_TABLES]
-    out = spark.createDataFrame([], BAR_SCHEMA)
-    for part in parts:
-        if part is None:
-            continue
-        if load_id is not None:
-            part = part.filter(F.col("load_id") == load_id)
-        if months is not None:
-            part = part.filter(F.col(PART_COL).isin(list(months)))
-        out = out.unionByName(part.select(*BAR_COLUMNS))
-    return out
+    parts = [p for p in parts if p is not None]
+    if load_id is not None:
+        parts = [p.filter(F.col("load_id") == load_id) for p in parts]
+    if months is not None:
+        parts = [p.filter(F.col(PART_COL).isin(list(months))) for p in parts]
+    if not parts:
+        return spark.createDataFrame([], BAR_SCHEMA)
+    return functools.reduce(DataFrame.unionByName, [p.select(*BAR_COLUMNS) for p in parts])
 
 
 def insert_report(received_rows: DataFrame, inserted_rows: DataFrame) -> DataFrame:

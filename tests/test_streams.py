@@ -73,3 +73,7 @@ def test_feature_refresh_reads_only_the_months_it_needs(spark, small_root, tmp_p
     assert reads and all(0 < len(months) < stored_months for months in reads)
     wanted = feature_set(spark, small_root).where("interval = '1day'").collect()
     assert_same_rows([tuple(r) for r in jobs.read_features(spark, features).collect()], [tuple(r) for r in wanted])
+
+
+def test_a_store_without_bars_is_empty(spark, tmp_path):
+    assert stored_bars(spark, str(tmp_path)).count() == 0
