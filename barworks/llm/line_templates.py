@@ -22,14 +22,24 @@ _FIELD = "<*>"
 
 def template_key(line: Column, depth: int = DEPTH) -> Column:
     """Hash of a line's path in the tree; null for a line of white space.
-    Tokens are what lies between single spaces.  A line that leads with more
-    fields than words, such as a row of figures, is compared as it is."""
-    n_tokens = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    leading = F.slice(F.split(line, " ", depth + 1), 1, depth)
+    Tokens are what lies between runs of white space, so indented or aligned
+    lines are told apart by their words.  A line that leads with more fields
+    than words, such as a row of figures, is compared as it is."""
+    bare = F.btrim(line, F.lit(" \t\x0b\f\r"))
+    # most lines have single spaces already and need no pattern
+    aligned = F.contains(bare, F.lit("  ")) | (F.translate(bare, "\t\x0b\f\r", "") != bare)
+    spaced = F.when(aligned, F.regexp_replace(bare, r"[\x20\x09\x0B-\x0D]+", " ")).otherwise(bare)
+    # as an array's only entry, the spaced line is made once for all its uses
+    return F.get(F.transform(F.array(spaced), lambda x: _path_key(line, x, depth)), F.lit(0))
+
+
+def _path_key(line: Column, spaced: Column, depth: int) -> Column:
+    n_tokens = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "), F.lit(""))) + 1
+    leading = F.slice(F.split(spaced, " ", depth + 1), 1, depth)
     fixed = F.filter(leading, lambda t: ~t.rlike("[0-9]"))
     path = F.transform(leading, lambda t: F.when(t.rlike("[0-9]"), F.lit(_FIELD)).otherwise(t))
-    return (F.when(F.btrim(line, F.lit(" \t\x0b\f\r")) == "", F.lit(None))
-            .when(~line.rlike("[0-9]"), F.xxhash64(n_tokens, leading))
+    return (F.when(spaced == "", F.lit(None))
+            .when(~spaced.rlike("[0-9]"), F.xxhash64(n_tokens, leading))
             .when(2 * F.size(fixed) < F.size(leading), F.xxhash64(line))
             .otherwise(F.xxhash64(n_tokens, path)))
 

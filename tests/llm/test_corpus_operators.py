@@ -186,6 +186,16 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(found[i] == t for i, t in copies) and found[90] is None and found[91] == ""
 
 
+def test_indented_lines_are_told_apart_by_their_words(spark):
+    own = [(i, f"{words(i, 50)}\n{' ' * 12}call{'abcdefghijkl'[i]} the  next\tstep\n"
+               f"{' ' * (i % 3)}all pages  end with\tthis line\n{words(100 + i, 50)}") for i in range(12)]
+    frame = spark.createDataFrame(own, "doc_id long, text string")
+    found = {r.doc_id: r.text.split("\n") for r in line_templates.drop_recurring_lines(frame).collect()}
+    for i, text in own:
+        lines = text.split("\n")
+        assert found[i] == [lines[0], lines[1], lines[3]]
+
+
 def test_mixture_meets_its_targets(spark):
     rows = [(i, words(i, 20), "en" if i % 3 else "fr", "big" if i % 5 else "small") for i in range(3000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
