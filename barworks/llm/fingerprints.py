@@ -51,9 +51,10 @@ def fingerprint_groups(docs: DataFrame, words: int = WORDS, percent: int = 80) -
 
 
 def _prints(texts: list[str], words: int) -> np.ndarray:
+    """The lower half of each minimum: the upper half tends to 0 as a text grows."""
     column = pa.array(texts, pa.large_string())
     doc, shingle = text_arrays.shingle_hashes(column, words)
-    return (minima(doc, shingle, len(texts), PERMUTATIONS) >> np.uint32(16)).astype(">u2")
+    return (minima(doc, shingle, len(texts), PERMUTATIONS) & np.uint32(0xFFFF)).astype(">u2")
 
 
 def edit(text: str, following: str) -> str:

@@ -223,6 +223,13 @@ def test_fingerprints_follow_edits(docs, texts):
     assert found[10].near_edited > 0.3 > found[10].near_next
 
 
+def test_long_unrelated_texts_have_unlike_fingerprints(spark):
+    rows = [(i, words(i, 100_000, 10 ** 9)) for i in range(2)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = fingerprints.fingerprint_neighbours(frame).collect()
+    assert all(r.near_next < 0.1 and 0.3 < r.near_edited < 0.9 for r in found)
+
+
 def test_languages_of_held_out_texts(spark, mid_root):
     docs = queries.documents(spark, mid_root)
     found = queries.document_languages(spark, mid_root).join(docs.select("doc_id", "lang"), "doc_id").toPandas()
