@@ -2,7 +2,9 @@
 
 Documents are counted into cells of (source, language, topic).  The cells'
 token weights are scaled to each marginal target in turn until all hold, and
-each document is kept with its cell's probability.
+each document is kept with its cell's probability.  A token budget sets the size
+of the sample: cells too scarce for their share of it are kept whole, and the
+others make up for them.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ TOPICS = {
 #: values flatten them, so a source that dominates gives way to the others.
 TEMPERATURES = {"source": 0.7, "lang": 0.9, "topic": 1.0}
 
+#: Share of all tokens that a sample by tempered shares keeps.
+BUDGET = 0.75
+
 TOLERANCE = 1e-4
 SWEEPS = 4
 MAX_ROUNDS = 25
@@ -53,45 +58,78 @@ def tempered_targets(cells: DataFrame, temperatures: Mapping[str, float]) -> dic
     return targets
 
 
-def rake(cells: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
+def _within_reach(held: DataFrame, name: str) -> DataFrame:
+    """Lowers the targets of values whose cells cannot hold them to what they
+    hold, and raises the others in proportion."""
+    values = held.groupBy(name).agg(F.sum("most").alias("most"), F.first(f"_{name}").alias("target"))
+    scale = 1.0
+    while True:
+        full = F.col("target") * scale >= F.col("most")
+        taken, free = values.where("target > 0").agg(
+            F.sum(F.when(full, F.col("most")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("target")))).first()
+        if not free or (1 - taken) / free <= scale * (1 + 1e-9):
+            break
+        scale = (1 - taken) / free
+    return held.withColumn(f"_{name}", F.least(F.col(f"_{name}") * scale,
+                                               F.sum("most").over(Window.partitionBy(name))))
+
+
+def rake(cells: DataFrame, targets: Mapping[str, DataFrame], limit: float | None = None) -> DataFrame:
     """``cells`` with a ``weight`` each (summing to 1) whose marginals meet ``targets``.
 
     A value without a target gets weight 0.  The weights keep the cells' own
-    association otherwise: each is its tokens times one factor per marginal.
+    association otherwise: each is its tokens times one factor per marginal, but
+    at most its tokens times ``limit``.  What a value cannot hold under that
+    limit goes to the others.
     """
     held = cells
     for name, target in targets.items():
         wanted = target.select(F.col(name).alias("_value"), F.col("target").alias(f"_{name}"))
         held = (held.join(wanted, held[name].eqNullSafe(wanted["_value"]), "left").drop("_value")
                 .fillna(0.0, [f"_{name}"]))
-    held = held.withColumn("weight", F.col("tokens"))
+    # weights start below their bounds, as cells far above them would come down slowly
+    held = held.withColumn("weight", F.col("tokens") * (1.0 if limit is None else limit / 2)).withColumn(
+        "most", F.lit(float("inf")) if limit is None else F.col("tokens") * limit)
+    if limit is not None:
+        held = staged(held, "cells")
+        for name in targets:
+            held = _within_reach(held, name)
+    bound = F.least("weight", "most")
+    full = F.col("weight") >= F.col("most")
     for _ in range(MAX_ROUNDS):
         for _ in range(SWEEPS):
             for name in targets:
-                mass = F.sum("weight").over(Window.partitionBy(name))
-                held = held.withColumn("weight", F.when(mass > 0, F.col("weight") * F.col(f"_{name}") / mass)
-                                       .otherwise(0.0))
+                value = Window.partitionBy(name)
+                mass, taken = F.sum(bound).over(value), F.sum(F.when(full, F.col("most")).otherwise(0.0)).over(value)
+                free, wanted = F.sum(F.when(full, 0.0).otherwise(F.col("weight"))).over(value), F.col(f"_{name}")
+                # above its mass a value grows by its free cells alone
+                factor = F.when(wanted < mass, wanted / mass).when(free > 0, (wanted - taken) / free).otherwise(1.0)
+                held = held.withColumn("weight", F.when(mass > 0, F.col("weight") * factor).otherwise(0.0))
         held = staged(held, "cells")
         gaps = []
         for name in targets:
-            sums = held.groupBy(name).agg(F.sum("weight").alias("w"), F.first(f"_{name}").alias("t"))
+            sums = held.groupBy(name).agg(F.sum(bound).alias("w"), F.first(f"_{name}").alias("t"))
             gaps.append(sums.agg(F.max(F.abs(F.col("w") - F.col("t"))).alias("gap")))
         worst = gaps[0]
         for gap in gaps[1:]:
             worst = worst.unionByName(gap)
         if (worst.agg(F.max("gap")).first()[0] or 0.0) < TOLERANCE:
             break
-    return held.drop(*[f"_{name}" for name in targets])
+    return held.withColumn("weight", bound).drop("most", *[f"_{name}" for name in targets])
 
 
-def mix_sources(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, seed: int = 17) -> DataFrame:
+def mix_sources(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None, seed: int = 17,
+                budget: float | None = None) -> DataFrame:
     """Adds ``weight``, ``probability`` and ``kept`` to (row, topic, tokens) of ``docs``.
 
     ``targets`` maps ``source``, ``lang`` and ``topic`` to tables (value,
-    target share); by default the present shares are tempered.  A cell's
-    probability is its raked weight over its token share, scaled so that the
-    scarcest cell is kept whole: expected marginals meet the targets and no
-    document is repeated.  Whether a document is kept follows from its id, text
+    target share); by default the present shares are tempered.  ``budget`` is the
+    share of all tokens to keep, by default ``BUDGET`` for tempered shares.  A
+    cell's probability is its raked weight over its share of the budget; cells
+    too scarce for their weight are kept whole and the others raked to make up
+    for them, so a rare value does not shrink the sample.  Given targets without
+    a budget are met exactly: the scarcest cell is kept whole and sets the size
+    of the sample.  No document is repeated.  Whether a document is kept follows from its id, text
     and ``seed``; rows that repeat both go together.  Null sources or languages
     are values of their own; a null text counts one token.  An empty table
     gives an empty result.
@@ -104,10 +142,13 @@ def mix_sources(docs: DataFrame, targets: Mapping[str, DataFrame] | None = None,
     cells = staged(rows.groupBy(*dims).agg(F.sum("tokens").alias("tokens")), "cells")
     if targets is None:
         targets = tempered_targets(cells, TEMPERATURES)
-    raked = rake(cells, targets).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    top = raked.agg(F.max("ratio")).first()[0] or 1.0
+        budget = BUDGET if budget is None else budget
+    total = cells.agg(F.sum("tokens")).first()[0] or 1.0
+    limit = None if budget is None else 1 / (budget * total)
+    raked = rake(cells, targets, limit).withColumn("ratio", F.col("weight") / F.col("tokens"))
+    top = limit or raked.agg(F.max("ratio")).first()[0] or 1.0
     odds = raked.select(*[F.col(d).alias(f"_{d}") for d in dims], "weight",
-                        (F.col("ratio") / top).alias("probability"))
+                        F.least(F.col("ratio") / top, F.lit(1.0)).alias("probability"))
     match = rows[dims[0]].eqNullSafe(odds[f"_{dims[0]}"])
     for d in dims[1:]:
         match &= rows[d].eqNullSafe(odds[f"_{d}"])

@@ -211,6 +211,17 @@ def test_mixture_meets_its_targets(spark):
         0.5, abs=0.06)
 
 
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    rows = [(i, words(i, 20), "en" if i % 3 else "fr", "big" if i % 4 else "small") for i in range(6000)]
+    rows += [(6000, words(1, 20), "en", None), (6001, words(2, 20), "xx", "rare")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixing.mix_sources(frame).select("row.*", "tokens", "probability").toPandas()
+    assert (mixed.tokens * mixed.probability).sum() / mixed.tokens.sum() == pytest.approx(mixing.BUDGET, abs=0.01)
+    assert mixed[mixed.doc_id >= 6000].probability.min() > 0.99
+    chance = mixed.groupby("source").probability.mean()
+    assert chance["big"] < chance["small"]
+
+
 def test_fingerprints_follow_edits(docs, texts):
     found = {r.doc_id: r for r in fingerprints.fingerprint_neighbours(docs.where("doc_id is not null")).collect()}
     ids = sorted(texts)
