@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.llm import (fingerprints, language_mixture, line_templates, mixing, near_duplicates, packing,
-                          quality_rules, repeated_passages, sharding, toxic_spans)
+from barworks.llm import (fill_in_middle, fingerprints, language_mixture, line_templates, mixing, near_duplicates,
+                          packing, piece_encoding, quality_rules, repeated_passages, sharding, token_alignment,
+                          toxic_spans)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 TOXIC_FROM = 0.7
 
 
@@ -18,9 +21,9 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The packing tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """A tokenizer (by default the packing one) in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], file)
 
 
 def held_out() -> Column:
@@ -91,3 +94,34 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return repeated_passages.remove_repeats(documents(spark, root)).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Checksums of every document's piece ids, and of the text they decode to."""
+    model = tokenizer_path(tokenizers, PIECE_MODEL_FILE)
+    decoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(documents(spark, root), model), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text restored from it."""
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return fill_in_middle.fill_in_middle(documents(spark, root)).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def tokenizer_agreement(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    aligned = token_alignment.TokenAlignment(
+        documents(spark, root), tokenizer_path(tokenizers, BYTE_TOKENIZER_FILE),
+        tokenizer_path(tokenizers, PIECE_MODEL_FILE))
+    groups = aligned.groups().select(
+        "row", "doc_id", "n_first", "n_second", "n_groups",
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))
+    return groups.join(aligned.agreement(), "row").select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best",
+        F.col("links_sum").alias("count_sum"), "groups_sha256")
