@@ -40,11 +40,6 @@ def to_number(text: str | Column) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), F.trim(t).try_cast("double"))
 
 
-def safe_div(num: str | Column, den: str | Column) -> Column:
-    """Division that yields NULL for a zero or NULL denominator."""
-    return F.try_divide(col_of(num), col_of(den))
-
-
 def utc_date(ts: str | Column) -> Column:
     """Calendar date in UTC of an instant, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col_of(ts)) / 86400).cast("int"))
@@ -94,15 +89,30 @@ def sql_nan_to_null(name: str) -> str:
     return f"CASE WHEN CAST({name} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {name} END"
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false",
+                "allowUnquotedControlChars": "false", "allowNumericLeadingZeros": "false", "allowComments": "false"}
+
+
 def single_json(body: str | Column) -> Column:
     """True when the text is exactly one valid JSON value, with nothing after it.
 
-    The text is read as the first of two array elements: trailing text, a second
-    value or an early end of the array then gives another length or none.  It
-    is only scanned, so its size and repeated keys do not matter.
+    The text must fit both as the first of two array elements and as the first
+    of two members of an object: text that closes one of them early and goes on
+    leaves the other one open.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    body = col_of(body)
+    in_array = F.size(F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", _STRICT_JSON)) == 2
+    in_object = F.from_json(F.concat(F.lit('{"v":'), body, F.lit(',"w":7}')), "w int", _STRICT_JSON)["w"] == 7
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
+# What lies before a bare NaN (strings are skipped whole), then the NaN.
+_UP_TO_NAN = (r'\G([^"N]*+(?:(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|N(?!aN\b))[^"N]*+)*+)NaN\b')
+
+
+def nan_as_null_json(body: str | Column) -> Column:
+    """JSON text with every bare NaN, which JSON does not know, turned into null."""
+    return F.regexp_replace(body, _UP_TO_NAN, "$1null")
 
 
 # Marks a JSON number kept as text; a private-use character, so no real text holds it.

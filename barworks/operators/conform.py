@@ -6,7 +6,6 @@ column-profile ones, which run a single aggregation pass.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Sequence
 from datetime import datetime, timezone
 
@@ -84,23 +83,6 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c in kept])
 
 
-_ORDINAL = re.compile(r"^\d+\.\s(.+)$")
-
-
-def strip_ordinal_names(names: Sequence[str]) -> list[str]:
-    """'1. open' -> 'open' when every name has the '<digits>. <name>' form;
-    otherwise the names are returned unchanged."""
-    matches = [_ORDINAL.match(n) for n in names]
-    if names and all(matches):
-        return [m.group(1) for m in matches]
-    return list(names)
-
-
-def flatten_pairs(pairs: Sequence[tuple[str, str]]) -> list[str]:
-    """(field, ticker) header pairs -> 'field_ticker', or 'field' for an empty ticker."""
-    return [f"{field}_{ticker}" if ticker else field for field, ticker in pairs]
-
-
 # Header aliases a provider export may use, mapped to the canonical bar names.
 # Ticker-suffixed forms (Open_SPY, close_aapl) are matched by the suffix rule.
 COLUMN_ALIASES = {

@@ -45,3 +45,8 @@ def series_bars(bar_feed: DataFrame, keys: Sequence[str] = ("symbol", "interval"
     for k in keys:
         df = df.filter(F.col(k).isNotNull())
     return clean_prices(first_arrival(df, keys))
+
+
+def daily_closes(bar_feed: DataFrame) -> DataFrame:
+    """(symbol, date, close) of the clean daily series."""
+    return series_bars(bar_feed, intervals=["1day"]).select("symbol", F.to_date("bar_time").alias("date"), "close")

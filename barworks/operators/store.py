@@ -8,8 +8,8 @@ later one, is skipped.  It is written as
     ->  append
 
 Stored bar tables are partitioned by ``bar_month``; the months of a batch are
-fetched first (one value per month), so only those partitions are read.  Rows whose key has a NULL never conflict (as in
-SQL) and are always inserted; a rerun of the same rows is recognised by
+fetched first (one value per month), so only those partitions are read.  Rows
+whose key has a NULL never conflict (as in SQL) and are always inserted; a rerun of the same rows is recognised by
 their landing identity (``fetch_id``, ``seq``), so loading twice adds nothing.
 Every insert stamps a ``load_id`` so a load's own rows can be counted after
 the write without recomputing the batch.
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,16 +73,23 @@ def key_not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def month_counts(batch: DataFrame, time_key: str = "bar_time") -> dict[date | None, int]:
+    """Rows of ``batch`` in each month it touches, fetched: one value per calendar month."""
+    return dict(map(tuple, batch.groupBy(month_of(time_key)).count().collect()))
+
+
 def months_of(batch: DataFrame, time_key: str = "bar_time") -> list[date]:
-    """The months that ``batch`` touches, fetched: one value per calendar month."""
-    months = batch.select(month_of(time_key)).distinct().collect()
-    return [r[0] for r in months if r[0] is not None]
+    return [month for month in month_counts(batch, time_key) if month is not None]
+
+
+def in_months(stored: DataFrame, months: Sequence[date | None]) -> DataFrame:
+    """``stored`` cut to ``months`` and to rows without a time, so that only their
+    partitions are read."""
+    return stored.filter(F.col(PART_COL).isin([m for m in months if m is not None]) | F.col(PART_COL).isNull())
 
 
 def in_months_of(stored: DataFrame, batch: DataFrame, time_key: str = "bar_time") -> DataFrame:
-    """``stored`` cut to the months of ``batch`` and to rows without a time, so
-    that only their partitions are read."""
-    return stored.filter(F.col(PART_COL).isin(months_of(batch, time_key)) | F.col(PART_COL).isNull())
+    return in_months(stored, months_of(batch, time_key))
 
 
 def write_months(rows: DataFrame, path: str, key: str) -> None:
@@ -94,12 +101,13 @@ def write_months(rows: DataFrame, path: str, key: str) -> None:
 def rows_to_insert(batch: DataFrame, stored: DataFrame | None, keys: Sequence[str],
                    arrival: Sequence[str] = ARRIVAL_ORDER,
                    identity: Sequence[str] = ("fetch_id", "seq"),
-                   time_key: str | None = "bar_time", earliest: bool = False) -> DataFrame:
+                   time_key: str | None = "bar_time", earliest: bool = False,
+                   months: Sequence[date | None] | None = None) -> DataFrame:
     """Rows of ``batch`` that insert-ignore would store, given the stored table.
 
     With ``earliest``, a row that arrived before the stored one of its key is
     stored too; readers then take the first arrival per key, whatever the order
-    in which batches were loaded.
+    in which batches were loaded.  ``months`` are those of the batch, if known.
     """
     keys = list(keys)
     keyed = batch.filter(key_not_null(keys))
@@ -107,7 +115,7 @@ def rows_to_insert(batch: DataFrame, stored: DataFrame | None, keys: Sequence[st
     firsts = first_arrival(keyed, keys, arrival)
     if stored is not None:
         if time_key is not None and PART_COL in stored.columns:
-            stored = in_months_of(stored, batch, time_key)
+            stored = in_months(stored, months) if months is not None else in_months_of(stored, batch, time_key)
         known = stored.filter(key_not_null(keys)).select(
             *[F.col(k).alias(f"_{k}") for k in keys], F.struct(*arrival).alias("_arrival") if earliest
             else F.lit(None).alias("_arrival"))
@@ -126,15 +134,18 @@ def rows_to_insert(batch: DataFrame, stored: DataFrame | None, keys: Sequence[st
 def insert_ignore(batch: DataFrame, path: str, keys: Sequence[str],
                   arrival: Sequence[str] = ARRIVAL_ORDER, time_key: str | None = "bar_time",
                   identity: Sequence[str] = ("fetch_id", "seq"), load_id: str | None = None,
-                  earliest: bool = False) -> str:
+                  earliest: bool = False, counts: dict[str, int] | None = None) -> str:
     """Appends the rows of ``batch`` whose key is new to the table at ``path``.
 
-    Returns the load id stamped on the inserted rows.
+    Returns the load id stamped on the inserted rows.  ``counts``, if given, gets the
+    numbers of rows ``received``, ``inserted`` and ``skipped``: inserted rows are
+    counted as they are written, received ones along with the months of the batch.
     """
     spark = batch.sparkSession
     load_id = load_id or uuid.uuid4().hex
     stored = read_if_exists(spark, path)
-    new = rows_to_insert(batch, stored, keys, arrival, identity, time_key, earliest)
+    by_month = month_counts(batch, time_key) if time_key and (stored is not None or counts is not None) else None
+    new = rows_to_insert(batch, stored, keys, arrival, identity, time_key, earliest, by_month)
     new = new.withColumn("load_id", F.lit(load_id))
     writer_df = new
     partition_by = []
@@ -144,15 +155,24 @@ def insert_ignore(batch: DataFrame, path: str, keys: Sequence[str],
         # rows without a time share one partition folder, not one task
         timeless = F.when(F.col(PART_COL).isNull(), F.pmod(F.xxhash64(*batch.columns), F.lit(256)))
         writer_df = writer_df.repartition(PART_COL, keys[0], timeless)
+    written = Observation()
+    writer_df = writer_df.observe(written, F.count(F.lit(1)).alias("rows"))
     writer_df.write.mode("append").partitionBy(*partition_by).parquet(path)
+    if counts is not None:
+        received = batch.count() if by_month is None else sum(by_month.values())
+        inserted = written.get["rows"]
+        counts.update(received=received, inserted=inserted, skipped=received - inserted)
     return load_id
 
 
 def new_only(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose key matches no stored key; a NULL in the key never matches.
 
-    Batch rows are not deduplicated against each other.
+    Batch rows are not deduplicated against each other.  Of a stored bar table
+    (partitioned by month), only the months of the batch are read.
     """
+    if PART_COL in stored.columns:
+        stored = in_months_of(stored, batch)
     return batch.join(stored.select(*keys), list(keys), "left_anti")
 
 

@@ -10,13 +10,12 @@ are one grouped aggregation with map-side partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import decision, sql_nan_to_null
 from barworks.operators.series import indicators
 from barworks.plans.features import load_series
-from barworks.session import staged
 from barworks.sources.landed import read_table
 
 
@@ -54,13 +53,10 @@ def daily_returns(bars: DataFrame) -> DataFrame:
 def with_previous_return(returns: DataFrame) -> DataFrame:
     """Adds ``prediction``: the previous bar's pct_change (the naive forecast).
 
-    The previous row is found by joining on the series position, a unique
-    key, so the lookup is a plain equi-join with no skewed key.  The returns
-    are stored first, so both sides read them instead of computing them twice."""
-    returns = staged(returns, "returns")
-    prev = returns.select("symbol", (F.col("row_number") + 1).alias("row_number"),
-                          F.col("pct_change").alias("prediction"))
-    return returns.join(prev, ["symbol", "row_number"], "left")
+    Returns are daily, so a symbol has one row per trading day at most and its
+    window stays small."""
+    return returns.withColumn("prediction", F.lag("pct_change").over(
+        Window.partitionBy("symbol").orderBy("bar_time")))
 
 
 def distinct_actions(actions: DataFrame) -> DataFrame:
@@ -142,6 +138,29 @@ def realized_backtest(spark: SparkSession, root: str) -> DataFrame:
     return backtest_metrics(r, "r", ["symbol"])
 
 
+def trades(positions: DataFrame) -> DataFrame:
+    """Every trade of a policy: a longest run of equal actions other than 0, entered at
+    its first close and left at the close of the symbol's next row, if there is one.
+    ``positions`` has a row per symbol and trading day at most."""
+    by_day = Window.partitionBy("symbol").orderBy("bar_date")
+    begins = ~F.col("action").eqNullSafe(F.lag("action").over(by_day))
+    runs = positions.withColumns({
+        "_begins": begins.cast("int"), "_next": F.lead(F.struct("bar_date", "close")).over(by_day)}).withColumn(
+        "_run", F.sum("_begins").over(by_day))
+    found = runs.where("action <> 0").groupBy("symbol", "_run").agg(
+        F.min("bar_date").alias("entry_date"), F.first("action").alias("action"), F.count("*").alias("bars"),
+        F.min_by("close", "bar_date").alias("entry_close"), F.max_by("_next", "bar_date").alias("_exit"))
+    return found.select(
+        "symbol", "entry_date", F.col("_exit.bar_date").alias("exit_date"), "action", "bars", "entry_close",
+        F.col("_exit.close").alias("exit_close"),
+        (F.col("action") * (F.try_divide("_exit.close", "entry_close") - 1)).alias("trade_return"))
+
+
+def trade_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every trade of the policy actions, from entry to exit, with its realised return."""
+    return trades(align_actions(spark, root))
+
+
 # Reference SQL (DuckDB) for the per-symbol return statistics.
 DAILY_RETURN_STATS_SQL = f"""
 WITH ranked AS (
@@ -246,3 +265,16 @@ SELECT m.symbol, m.n, m.peak_drawdown, min(dd.bar_time) AS trough_time
 FROM m JOIN dd ON dd.symbol = m.symbol AND dd.drawdown = m.peak_drawdown
 GROUP BY m.symbol, m.n, m.peak_drawdown
 """
+
+TRADE_LOG_SQL = f"""
+WITH held AS (SELECT * FROM ({ALIGN_ACTIONS_SQL})),
+marked AS (SELECT *, lag(action) OVER w IS DISTINCT FROM action AS begins,
+    lead(bar_date) OVER w AS next_date, lead(close) OVER w AS next_close
+  FROM held WINDOW w AS (PARTITION BY symbol ORDER BY bar_date)),
+runs AS (SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY symbol ORDER BY bar_date) AS run FROM marked),
+ends AS (SELECT *, row_number() OVER (PARTITION BY symbol, run ORDER BY bar_date) AS n,
+    count(*) OVER (PARTITION BY symbol, run) AS bars FROM runs WHERE action <> 0)
+SELECT a.symbol, a.bar_date, z.next_date, a.action, a.bars, a.close, z.next_close,
+  a.action * (z.next_close / nullif(a.close, 0) - 1)
+FROM ends a JOIN ends z ON a.symbol = z.symbol AND a.run = z.run AND a.n = 1 AND z.n = z.bars
+"""

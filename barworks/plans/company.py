@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import nan_to_null, sql_nan_to_null
-from barworks.operators.dedup import first_arrival
+from barworks.operators.asof import with_closes_around
+from barworks.operators.dedup import daily_closes, first_arrival
 from barworks.operators.dims import broadcast_if_small
 from barworks.operators.store import append_rows, read_if_exists
 from barworks.session import run_folder
@@ -66,6 +67,44 @@ def ingest_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def load_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """All earnings records in ``fundamental_earnings``, with the column types found in
+    the data; returns the stored values in long form."""
+    path = f"{run_folder(spark, 'earnings')}/fundamental_earnings"
+    append_rows(fu.typed_earnings(read_table(spark, root, "fundamental_responses")), path)
+    return fu.earnings_values(spark.read.parquet(path))
+
+
+def ratios(statements: DataFrame, closes: DataFrame) -> DataFrame:
+    """Profitability, growth, debt and valuation per symbol and reported date.
+
+    ``statements`` are long rows with ``fetched_at``; of several documents the one
+    fetched last counts.  A ratio without both parts, or with a divisor of 0, is null."""
+    known = statements.where("date is not null and value is not null")
+    latest = F.struct("fetched_at", "doc_id")
+
+    def value(metric: str) -> Column:
+        own = F.col("metric") == metric
+        return F.max_by(F.when(own, F.col("value")), F.when(own, latest))
+
+    periods = known.groupBy("symbol", "date").agg(
+        value("Total Revenue").alias("revenue"), value("Net Income").alias("income"),
+        value("Free Cash Flow").alias("cash"), value("Total Debt").alias("debt"),
+        value("Stockholders Equity").alias("equity"), value("Diluted EPS").alias("eps"))
+    before = F.lag("revenue").over(Window.partitionBy("symbol").orderBy("date"))
+    return with_closes_around(periods.withColumn("before", before), closes).select(
+        "symbol", "date", F.try_divide("income", "revenue").alias("net_margin"),
+        F.try_divide("cash", "revenue").alias("cash_margin"), F.try_divide("debt", "equity").alias("debt_to_equity"),
+        (F.try_divide("revenue", "before") - 1).alias("revenue_growth"),
+        F.try_divide("close_on", "eps").alias("price_earnings"))
+
+
+def company_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """The ratios of every reported period, with the share price of its date."""
+    return ratios(fu.melt_statements(read_table(spark, root, "fundamental_responses"), ["fetched_at"]),
+                  daily_closes(read_table(spark, root, "bar_feed")))
+
+
 def trailing_rows(df: DataFrame, column: str, as_of: str, days: int) -> DataFrame:
     """Rows whose ``column`` date lies in [as_of - days, as_of]."""
     end = F.lit(as_of).cast("date")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import to_number, utc_wall_time
+from barworks.operators.dedup import series_bars
 from barworks.operators.dims import broadcast_if_small
+from barworks.operators.running import running_totals
 from barworks.operators.store import append_rows, insert_ignore, read_if_exists
-from barworks.plans import features
-from barworks.plans.loads import load_price_history
+from barworks.plans.backtest import daily_bars, daily_returns
+from barworks.plans.ingest import ingest_provider_payloads
 from barworks.session import run_folder, staged
 from barworks.sources.landed import read_table
 
@@ -85,8 +89,8 @@ def roll_up_days(bars: DataFrame) -> DataFrame:
 
 def daily_from_intraday(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars for every symbol with intraday bars."""
-    stored = load_price_history(spark, root).where("symbol is not null and bar_time is not null")
-    return roll_up_days(stored)
+    feed = read_table(spark, root, "bar_feed").where("interval <> '1day'")
+    return roll_up_days(series_bars(feed))
 
 
 def missing_runs(feed: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -146,5 +150,33 @@ def basket_returns(returns: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def watchlist_returns(spark: SparkSession, root: str) -> DataFrame:
     """Every watch list followed as a basket of daily returns."""
-    daily = features.pct_change(spark, root).where("interval = '1day'")
-    return basket_returns(daily, read_table(spark, root, "watchlist"))
+    return basket_returns(daily_returns(daily_bars(spark, root)), read_table(spark, root, "watchlist"))
+
+
+def undated_bars(lines: DataFrame, keys: list[str], order: str, start: str) -> DataFrame:
+    """Gives the lines of files without dates a day each: line n of a file, counted
+    from 0 in the given order, gets ``start`` plus n days."""
+    numbered = running_totals(lines, keys, [order], {"line": F.lit(1).cast("long")})
+    return numbered.withColumn("date", F.date_add(F.lit(start).cast("date"), F.col("line").cast("int"))
+                               .cast("timestamp_ntz"))
+
+
+def compare_closes(sources: dict[str, DataFrame]) -> DataFrame:
+    """Closes of several sources (symbol, date, close) side by side, one column
+    ``<source>_close`` each, with how many there are and how far they lie apart."""
+    names = [f"{source}_close" for source in sources]
+    rows = [frame.select("symbol", "date", F.col("close").alias(name)) for name, frame in zip(names, sources.values())]
+    merged = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    low, high = F.least(*names), F.greatest(*names)
+    count = sum((F.col(name).isNotNull().cast("int") for name in names), F.lit(0))
+    return merged.groupBy("symbol", "date").agg(*[F.max(name).alias(name) for name in names]).select(
+        "symbol", "date", *names, count.alias("sources"), F.when(count > 1, F.try_divide(high - low, low)).alias("spread"))
+
+
+def cross_check_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closes of the bar feed, the provider replies and the exported files side by side."""
+    feed = series_bars(read_table(spark, root, "bar_feed"), intervals=["1day"])
+    provider = ingest_provider_payloads(spark, root).where("interval = 'Daily'")
+    return compare_closes({"feed": feed.withColumnRenamed("bar_time", "date"),
+                           "provider": provider.withColumnRenamed("bar_time", "date"),
+                           "export": load_price_exports(spark, root)})

@@ -29,6 +29,7 @@ BAR_COLUMNS = ["symbol", "interval", "bar_time", *PRICE_FIELDS, "source"]
 BAR_SCHEMA = ("symbol string, interval string, bar_time timestamp_ntz, open double, high double, "
               "low double, close double, volume double, source string")
 PRICE_TABLES = ("stock_daily_prices", "intraday_data")
+LOG_SCHEMA = "load_id string, table_name string, received long, inserted long, skipped long"
 FEED_COLUMNS = ["fetch_id", "seq", "fetched_at", "symbol", "interval", "bar_time", *PRICE_FIELDS,
                 "source"]
 
@@ -46,8 +47,9 @@ def quarantine_reason() -> F.Column:
 def load_bars(feed: DataFrame, store: str, load_id: str | None = None) -> str:
     """Loads landed bars into ``<store>/stock_daily_prices`` and ``<store>/intraday_data``.
 
-    Rejected rows are appended to ``<store>/quarantine_bars`` with a reason.
-    Returns the load id stamped on the inserted rows.
+    Rejected rows are appended to ``<store>/quarantine_bars`` with a reason, and the
+    numbers of accepted rows received, inserted and skipped per table to
+    ``<store>/load_log``.  Returns the load id stamped on the inserted rows.
     """
     load_id = load_id or uuid.uuid4().hex
     reason = quarantine_reason()
@@ -64,10 +66,12 @@ def load_bars(feed: DataFrame, store: str, load_id: str | None = None) -> str:
         "fetch_id", "seq", "fetched_at", "symbol", "interval", "bar_time",
         *[nan_to_null(c).alias(c) for c in PRICE_FIELDS],
         F.coalesce(F.col("source"), cf.default_source()).alias("source"))
-    insert_ignore(accepted.filter(F.col("interval") == "1day"),
-                  f"{store}/stock_daily_prices", BAR_KEY, load_id=load_id)
-    insert_ignore(accepted.filter(F.col("interval") != "1day"),
-                  f"{store}/intraday_data", BAR_KEY, load_id=load_id)
+    log = []
+    for table, own in zip(PRICE_TABLES, (F.col("interval") == "1day", F.col("interval") != "1day")):
+        counts: dict[str, int] = {}
+        insert_ignore(accepted.filter(own), f"{store}/{table}", BAR_KEY, load_id=load_id, counts=counts)
+        log.append((load_id, table, counts["received"], counts["inserted"], counts["skipped"]))
+    append_rows(spark_of(feed).createDataFrame(log, LOG_SCHEMA).coalesce(1), f"{store}/load_log")
     return load_id
 
 

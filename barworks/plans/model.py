@@ -20,7 +20,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barworks.functions.columns import decision
+from barworks.functions.columns import decision, nan_as_null_json, single_json
+from barworks.operators.running import running_totals
 from barworks.operators.series import indicators
 from barworks.operators.store import read_if_exists
 from barworks.plans.backtest import align, backtest_metrics
@@ -191,10 +192,8 @@ def request_records(requests: DataFrame) -> DataFrame:
         return F.when(F.schema_of_variant(e).startswith("OBJECT"),
                       F.try_variant_get(e, "$", "map<string,variant>"))
 
-    # a bare NaN counts as a number here, so validity is judged by this parser;
-    # read as the first of two elements, trailing text gives another length
-    single = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")), "array<string>")) == 2
-    recs = (F.when(~F.coalesce(single, F.lit(False)), F.lit(None))
+    # a bare NaN counts as a number here
+    recs = (F.when(~single_json(nan_as_null_json("body")), F.lit(None))
             .when(as_object.isNotNull(), F.array(as_object))
             .when(as_array.isNotNull(), F.transform(as_array, element)))
     with_recs = requests.select("request_id", recs.alias("_recs"))
@@ -290,3 +289,63 @@ def evaluate_return_model(spark: SparkSession, root: str, cutoff: str = "2024-07
                F.count("*").alias("rows")).write.parquet(f"{folder}/report")
     return scored
 
+
+def follow_signals(signals: DataFrame) -> DataFrame:
+    """Per symbol, what following the signals earned against holding it throughout.
+
+    BUY takes a position and SELL ends it, from the row's own return on; HOLD changes
+    nothing.  ``signals`` are daily: a symbol has one row per trading day at most."""
+    by_time = Window.partitionBy("symbol").orderBy("bar_time")
+    last = F.last(F.when(F.col("decision") != "HOLD", F.col("decision")), ignorenulls=True).over(by_time)
+    held = signals.withColumn("_held", F.coalesce(last == "BUY", F.lit(False)))
+    entered = held.withColumn("_entered", F.col("_held") & ~F.lag("_held", 1, False).over(by_time))
+    growth = F.col(LABEL) + 1
+    return entered.groupBy("symbol").agg(
+        F.count("*").alias("bars"), F.count_if("_held").alias("bars_held"), F.count_if("_entered").alias("trades"),
+        F.product(F.when(F.col("_held"), growth).otherwise(1.0)).alias("strategy_growth"),
+        F.product(growth).alias("hold_growth"))
+
+
+def paper_trade(spark: SparkSession, root: str) -> DataFrame:
+    """The model's signals on bars it has never seen, traded without costs."""
+    return follow_signals(evaluate_return_model(spark, root))
+
+
+def feature_drift(trained: DataFrame, requested: DataFrame) -> DataFrame:
+    """Per feature, how far the requested values lie from the trained ones.
+
+    ``outside`` is the share of requested values beyond the trained range, ``distance``
+    the greatest difference between the two cumulative distributions.  Equal values
+    are counted first, then summed up in order, however many there are."""
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value"))
+                          for n in REQUEST_FEATURES])
+        return rows.select(F.inline(cells)).where("value is not null and not isnan(value)").withColumn("side", F.lit(side))
+
+    counts = values(trained, "t").unionByName(values(requested, "r")).groupBy("feature", "value").agg(
+        *[F.count_if(F.col("side") == side).alias(side) for side in "tr"])
+    summed = running_totals(counts, ["feature"], ["value"], {"t_below": F.col("t"), "r_below": F.col("r")})
+    trained_value = F.when(F.col("t") > 0, F.col("value"))
+    totals = counts.groupBy("feature").agg(
+        F.sum("t").alias("trained"), F.sum("r").alias("requested"),
+        *[F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side)).alias(f"{name}_mean")
+          for side, name in (("t", "trained"), ("r", "requested"))],
+        F.min(trained_value).alias("_low"), F.max(trained_value).alias("_high"))
+    gap = F.abs(F.try_divide(F.col("t_below") + F.col("t"), "trained")
+                - F.try_divide(F.col("r_below") + F.col("r"), "requested"))
+    beyond = F.when(~F.col("value").between(F.col("_low"), F.col("_high")), F.col("r")).otherwise(0)
+    found = summed.join(F.broadcast(totals), "feature").groupBy("feature").agg(
+        F.try_divide(F.sum(beyond), F.first("requested")).alias("_outside"), F.max(gap).alias("distance"))
+    names = trained.sparkSession.createDataFrame([(n,) for n in REQUEST_FEATURES], "feature string")
+    zero = F.lit(0).cast("long")
+    return names.join(totals, "feature", "left").join(found, "feature", "left").select(
+        "feature", F.coalesce("trained", zero).alias("trained"), F.coalesce("requested", zero).alias("requested"),
+        "trained_mean", "requested_mean", F.when(F.col("distance").isNotNull(), F.col("_outside")).alias("outside"),
+        "distance")
+
+
+def request_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The features that prediction requests send against those the model is trained on."""
+    trained = feature_rows(spark, root).filter(complete([*FEATURES, LABEL]))
+    return feature_drift(trained.select(*[F.col(f).alias(n) for f, n in zip(FEATURES, REQUEST_FEATURES)]),
+                         require_features(spark, root).where("size(missing) = 0"))

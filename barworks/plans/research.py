@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.columns import utc_date
-from barworks.operators.dedup import series_bars
+from barworks.operators.asof import with_closes_around
+from barworks.operators.dedup import daily_closes, series_bars
 from barworks.operators.dims import broadcast_if_small
+from barworks.plans.exports import headline_sentiment
 from barworks.session import staged
 from barworks.sources.fundamentals import melt_statements
 from barworks.sources.landed import read_table
@@ -66,3 +68,19 @@ def research_panel(spark: SparkSession, root: str) -> DataFrame:
     return panel(staged(bars.select("symbol", "bar_time", "close"), "daily_closes"),
                  read_table(spark, root, "macro_observations"), read_table(spark, root, "fundamental_responses"),
                  read_table(spark, root, "news_pages"))
+
+
+def reactions(headlines: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per symbol and day with headlines: how many were good and bad, and how the close
+    moved from the last day before to the first day after."""
+    events = headlines.groupBy("symbol", "date").agg(
+        F.count("*").alias("headlines"), F.count_if(F.col("sentiment") > 0).alias("good"),
+        F.count_if(F.col("sentiment") < 0).alias("bad"))
+    return with_closes_around(events, closes).select(
+        "symbol", "date", "headlines", "good", "bad", "close_before", "close_after",
+        (F.try_divide("close_after", "close_before") - 1).alias("reaction"))
+
+
+def news_reactions(spark: SparkSession, root: str) -> DataFrame:
+    """How each symbol's price moved around the days with news about it."""
+    return reactions(headline_sentiment(spark, root), daily_closes(read_table(spark, root, "bar_feed")))

@@ -118,6 +118,49 @@ def earnings_records(docs: DataFrame) -> DataFrame:
                     F.posexplode(records).alias("position", "_rec")).filter(F.col("_rec").isNotNull())
 
 
+def earnings_texts(docs: DataFrame) -> DataFrame:
+    """Earnings records as ``(doc_id, symbol, record, _texts)``: the position in the
+    document and a map of field -> text, written as in ``flatten_info``."""
+    e = docs.filter((F.col("kind") == "earnings") & non_empty())
+    body = numbers_as_text("body")
+    records = F.when(F.json_array_length("body").isNotNull(), F.from_json(body, "array<map<string,string>>")) \
+        .otherwise(F.array(F.from_json(body, "map<string,string>")))
+    rows = e.select("doc_id", "symbol", F.posexplode(records).alias("record", "_texts"))
+    return rows.filter(F.col("_texts").isNotNull()).withColumn(
+        "_texts", F.transform_values("_texts", lambda k, v: numbers_restored(v)))
+
+
+def typed_earnings(docs: DataFrame) -> DataFrame:
+    """One row per earnings record, one column per field that has any value: double
+    if every value is a number, else string.
+
+    Columns are named ``field_1``, ``field_2``, ... in order of the field names, which
+    stand in their metadata under ``field``: names that differ only in case, or equal
+    ``doc_id``, would clash as column names.  The fields are collected, as they are
+    the table's schema.
+    """
+    fields = numeric_fields(docs).filter("n_values > 0").orderBy("field").select("field", "numeric").collect()
+
+    def column(n: int, name: str, numeric: bool) -> Column:
+        text = F.element_at("_texts", F.lit(name))
+        return (to_number(text) if numeric else text).alias(f"field_{n}", metadata={"field": name})
+
+    return earnings_texts(docs).select(
+        "doc_id", "symbol", "record", *[column(n, f.field, f.numeric) for n, f in enumerate(fields, 1)])
+
+
+def earnings_values(table: DataFrame) -> DataFrame:
+    """A table of ``typed_earnings`` in long form: doc_id, symbol, record, field, and the
+    value as ``number`` or as ``text``."""
+    cells = [F.struct(F.lit(f.metadata["field"]).alias("field"), *[
+        (F.col(f.name) if f.dataType.simpleString() == kind else F.lit(None).cast(kind)).alias(name)
+        for name, kind in (("number", "double"), ("text", "string"))])
+        for f in table.schema.fields if "field" in f.metadata]
+    kind = "array<struct<field:string,number:double,text:string>>"
+    return table.select("doc_id", "symbol", "record", F.inline(F.array(*cells).cast(kind))).filter(
+        "number is not null or text is not null")
+
+
 def numeric_fields(docs: DataFrame) -> DataFrame:
     """Per earnings field: how many records carry a value, and whether every
     value is a JSON number or decimal text.  Aggregated map-side first."""

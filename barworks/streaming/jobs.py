@@ -7,7 +7,7 @@ are replay-safe: if a batch is retried after a failure, insert-ignore skips
 the keys it already stored and the quarantine skips rows it already holds,
 so nothing is lost or repeated.
 
-No watermark is used: a backfill may carry bars of any age, and a late bar
+The loads use no watermark: a backfill may carry bars of any age, and a late bar
 with a new key must still be stored.  Files are taken in arrival order
 (``maxFilesPerTrigger`` bounds each batch).
 """
@@ -79,6 +79,21 @@ def run_bar_ingest(spark: SparkSession, source: str, store: str, checkpoint: str
     return _run(query)
 
 
+def run_bar_archive(spark: SparkSession, source: str, archive: str, checkpoint: str,
+                    delay: str = "1 day", files_per_batch: int | None = None) -> StreamingQuery:
+    """Appends every landed row to ``archive`` once, also if it is landed again.
+
+    Copies are known by ``fetch_id`` and ``seq``, in later batches and after a restart
+    too.  What is remembered for that is forgotten once ``fetched_at`` has moved on by
+    more than ``delay``; rows older than that count as late and are left out, so
+    files must land in order of ``fetched_at``."""
+    rows = _source(spark, source, BAR_FEED_SCHEMA, files_per_batch)
+    query = (rows.withWatermark("fetched_at", delay).dropDuplicatesWithinWatermark(["fetch_id", "seq"])
+             .writeStream.format("parquet").option("path", archive).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    return _run(query)
+
+
 CONTEXT_ROWS = 199  # rows before a recomputed span that its 200-row frames read
 
 

@@ -111,3 +111,18 @@ def test_payload_reload_changes_nothing(spark, small_root):
     again = sorted(map(tuple, stored_payload_bars(spark, store).collect()), key=repr)
     assert once == again
     assert spark.read.parquet(f"{store}/quarantine_responses").count() == quarantined
+
+
+def test_loads_log_what_they_received_inserted_and_skipped(spark, small_root, tmp_path):
+    feed = read_table(spark, small_root, "bar_feed")
+    accepted = feed.where("symbol is not null and bar_time is not null")
+    store = str(tmp_path / "store")
+    for load, rows in (("first", feed), ("again", feed), ("none", feed.limit(0))):
+        load_bars(rows, store, load)
+    log = {(r.load_id, r.table_name): (r.received, r.inserted, r.skipped)
+           for r in spark.read.parquet(f"{store}/load_log").collect()}
+    assert len(log) == 6
+    for table, own in (("stock_daily_prices", "interval = '1day'"), ("intraday_data", "interval <> '1day'")):
+        received, stored = accepted.where(own).count(), spark.read.parquet(f"{store}/{table}").count()
+        assert log["first", table] == (received, stored, received - stored)
+        assert log["again", table] == (received, 0, received) and log["none", table] == (0, 0, 0)

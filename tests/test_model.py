@@ -76,6 +76,10 @@ def test_requests_are_answered_per_record(spark, fitted):
         (3, at, json.dumps({**full, "ATR": None})),
         (4, at, '{"SMA_50": 1.0, '),
         (5, at, "[]"),
+        (6, at, json.dumps({**full, "ATR": math.nan})),
+        (7, at, json.dumps({**full, "ATR": math.inf})),
+        (8, at, json.dumps(full).replace('"', "'")),
+        (9, at, json.dumps(full) + ",1] x"),
     ]
     requests = spark.createDataFrame(bodies, "request_id bigint, received_at timestamp, body string")
     got = {(r["request_id"], r["position"]): r for r in mo.answer_requests(fitted, requests).collect()}
@@ -85,6 +89,8 @@ def test_requests_are_answered_per_record(spark, fitted):
     assert got[(3, 0)]["market_prediction"] is None
     assert got[(4, 0)]["status"] == "error"
     assert (5, 0) not in got
+    assert got[(6, 0)]["status"] == "success" and got[(6, 0)]["market_prediction"] is None
+    assert all(got[(n, 0)]["message"] == "invalid request" for n in (7, 8, 9))
 
 
 def test_scoring_with_a_saved_model_trains_nothing(spark, small_root, fitted, monkeypatch):

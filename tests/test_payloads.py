@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from barworks.functions.columns import nan_as_null_json, single_json
 from barworks.sources import payloads as pl
 
 SCHEMA = ("response_id bigint, job_type string, symbol string, interval string, status int, "
@@ -80,3 +81,19 @@ def test_klines_epoch_milliseconds_and_empty_price(responses):
     assert rows[0]["_bar_time"] == datetime(2024, 5, 1, 0, 0)
     assert rows[0]["open"] == 60000.1 and rows[0]["close"] == 60050.5
     assert rows[1]["open"] is None
+
+
+@pytest.mark.parametrize("body, valid", [
+    ('{"a": 1}', True), ("[1, null]", True), ('"x"', True), ("7", True), (' {"a": "]}"} ', True), ('{"a": 1, "a": 2}', True),
+    ("{'a':1}", False), ('{"a": "x\ny"}', False), ('{"a": {}},1] x', False), ('{"a": {}},"w":7} x', False), ("", False),
+    ('{"a": 1', False), ('{"a": 1} 2', False), ("1,2", False), ('{"a": NaN}', False), ('{"a": Infinity}', False),
+    ("{a: 1}", False), ("01", False), (None, False)])
+def test_only_exact_json_is_valid(spark, body, valid):
+    frame = spark.createDataFrame([(body,)], "body string")
+    assert frame.select(single_json("body")).first()[0] is valid
+
+
+def test_a_bare_nan_can_be_let_through(spark):
+    frame = spark.createDataFrame([('{"a": NaN, "b": "NaN \\" NaN", "N": [NaN]}',), ("NaNa",)], "body string")
+    assert [r[0] for r in frame.select(nan_as_null_json("body")).collect()] == [
+        '{"a": null, "b": "NaN \\" NaN", "N": [null]}', "NaNa"]

@@ -36,6 +36,20 @@ def test_bars_outside_sessions_are_not_collected(spark, small_root, tmp_path):
     assert 0 < len(found) < everything.count()
 
 
+def test_copies_are_archived_once_across_restarts(spark, small_root, tmp_path):
+    source, archive, checkpoint = (str(tmp_path / n) for n in ("source", "archive", "checkpoint"))
+    feed = read_table(spark, small_root, "bar_feed")
+    cuts = feed.select(F.unix_seconds("fetched_at").alias("t")).approxQuantile("t", [0.3, 0.6], 0.01)
+    part = sum((F.unix_seconds("fetched_at") > cut).cast("int") for cut in cuts)
+    _land(feed.withColumn("part", part), "part", source, lambda: jobs.run_bar_archive(spark, source, archive, checkpoint))
+    newest = feed.where(F.col("fetched_at") == feed.agg(F.max("fetched_at")).first()[0])
+    newest.write.mode("append").parquet(source)  # the last fetch lands again
+    jobs.run_bar_archive(spark, source, archive, checkpoint)
+    found = spark.read.parquet(archive)
+    assert found.count() == feed.select("fetch_id", "seq").distinct().count() < feed.count()
+    assert found.exceptAll(feed.dropDuplicates(["fetch_id", "seq"])).isEmpty()
+
+
 def test_requests_are_answered_once_by_the_saved_model(spark, small_root, tmp_path):
     rows = spark.range(200).select(*[(F.col("id") * k % 17 / 10.0).alias(f) for k, f in enumerate(FEATURES, 1)],
                                    (F.col("id") % 5 / 100.0).alias(LABEL))
