@@ -157,9 +157,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     """Groups documents whose sets of ``words``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100, directly or through others.
 
-    Returns (doc_id, n_shingles, component_id, kept) for each row of ``docs``:
-    the set's size, the smallest doc_id of the group, and whether this document
-    is that one.  ASCII capitals count as small letters.  A text of fewer words
+    Returns (doc_id, n_shingles, component_id, kept, text_key) for each row of
+    ``docs``: the set's size, the smallest doc_id of the group, whether this
+    document is that one, and a hash of its text.  ASCII capitals count as small letters.  A text of fewer words
     is one shingle.  A null, empty or wordless text has no shingle and no
     partner.  A row without doc_id is in no group: component_id is null and the
     row is kept.  Rows that repeat a doc_id are judged by their own texts.
@@ -206,13 +206,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     return (sketches.join(labels, "node", "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id",
-                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
+                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"), "text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` whose document is kept by ``near_duplicates``, with
-    their own columns.  Of rows that repeat a kept doc_id one stays; rows
-    without doc_id all stay."""
-    gone = near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct()
-    rest = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    return rest.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(rest.where("doc_id is null"))
+    their own columns.  Different texts under one doc_id are judged apart; of rows
+    that repeat both one stays; rows without doc_id all stay."""
+    gone = near_duplicates(docs, words, percent).where(~F.col("kept")).select(
+        F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_text")).distinct()
+    text = F.xxhash64("text")
+    rest = docs.join(gone, (F.col("doc_id") == F.col("_gone_id")) & (text == F.col("_gone_text")), "left_anti")
+    known = rest.where("doc_id is not null").withColumn("_text", text).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    return known.unionByName(rest.where("doc_id is null"))

@@ -6,7 +6,7 @@ import codecs
 import functools
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ class PieceModel:
         special = [processor.is_control(i) or processor.is_unknown(i) for i in ids]
         byte = [processor.is_byte(i) for i in ids]
         normal = {spelled[i]: i for i in ids if not special[i] and not byte[i] and not processor.is_unused(i)}
-        self.byte_ids = {int(spelled[i][3:5], 16): i for i in ids if byte[i]}
+        self.byte_ids = np.array([processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
         scores = processor.get_score(ids)
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores), reverse=True))}
@@ -61,11 +61,19 @@ class PieceModel:
         self.surface = pa.array(surface, pa.binary())
         self.control = np.array([processor.is_control(i) for i in ids])
         self.opens_with_space = np.array([piece[:1] == SPACE for piece in spelled])
-        apart = not any(SPACE in piece.lstrip(SPACE) for piece in normal)
-        lines = not any("\n" in piece for piece in normal)
-        pattern = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if apart and lines else \
-            f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s:.+)"
-        self.encoder = UnitEncoder(re.compile(pattern), self.encode_units)
+        self.encoder = UnitEncoder(self._units(normal), self.encode_units)
+
+    @staticmethod
+    def _units(pieces: Iterable[str]) -> re.Pattern:
+        """Finds the parts of a text that no piece reaches across: in most models, a
+        word or a run of other characters with the spaces before it."""
+        letter = re.compile(r"[^\W\d_]")
+        cores = [piece.lstrip(SPACE) for piece in pieces]
+        if any(SPACE in core for core in cores):
+            return re.compile("(?s:.+)")
+        if any("\n" in a + b or bool(letter.match(a)) != bool(letter.match(b)) for c in cores for a, b in zip(c, c[1:])):
+            return re.compile(" *[^ ]+| +")
+        return re.compile(r" *[^\W\d_]+| *(?:[^\w \n]|[\d_])+| +|\n")
 
     @classmethod
     def shared(cls, model: bytes) -> "PieceModel":
@@ -76,12 +84,12 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text starts; nulls have none."""
-        return self.encoder.encode([SPACE + text.replace(" ", SPACE) if text else "" for text in texts])
+        return self.encoder.encode([" " + text.replace(SPACE, " ") if text else "" for text in texts])
 
     def encode_units(self, units: list[str]) -> list[bytes]:
         """Merges all units at once: in every round each run of symbols merges its
         leftmost pair of best rank, until no run has a pair."""
-        code = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").astype(np.int64)
+        code = np.frombuffer("".join(units).replace(" ", SPACE).encode("utf-32-le"), "<u4").astype(np.int64)
         if not len(code):
             return [b""] * len(units)
         ends = np.cumsum([len(unit) for unit in units])
@@ -114,9 +122,10 @@ class PieceModel:
 
         symbols, place = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(place)
-        symbols, place = symbols[order], place[order]
-        stops = np.searchsorted(place, ends)
-        return [self._with_bytes(symbols[a:b]) for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())]
+        ids, sizes = self._with_bytes(symbols[order])
+        stops = 4 * np.append(0, np.cumsum(sizes))[np.searchsorted(place[order], ends)]
+        data = ids.astype("<i4").tobytes()
+        return [data[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())]
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray, together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of the piece that each symbol forms with the next one, and its id."""
@@ -153,11 +162,16 @@ class PieceModel:
     def _pair_table(self) -> dict[int, tuple[int, int]]:
         return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
 
-    def _with_bytes(self, symbols: np.ndarray) -> bytes:
-        if len(symbols) and symbols.min() < 0:
-            symbols = np.array([i for s in symbols.tolist()
-                                for i in ([s] if s >= 0 else [self.byte_ids[b] for b in chr(-1 - s).encode()])])
-        return symbols.astype("<i4").tobytes()
+    def _with_bytes(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids, with byte pieces for characters that have none, and how many each symbol became."""
+        unknown = symbols < 0
+        code = -1 - symbols[unknown]
+        sizes = np.ones(len(symbols), np.int64)
+        sizes[unknown] += (code > 0x7F).astype(int) + (code > 0x7FF) + (code > 0xFFFF)
+        ids = np.repeat(symbols, sizes)
+        data = code.astype("<u4").tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(unknown, sizes)] = self.byte_ids[np.frombuffer(data, np.uint8)]
+        return ids, sizes
 
     def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes that the ids of each text stand for, with the space before the first word."""
@@ -176,24 +190,28 @@ class PieceModel:
         return [text[1:] if opens else text for text, opens in zip(texts, self.opens_with_space[first].tolist())]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], model: bytes, decode: bool) -> Iterator[pa.RecordBatch]:
     pieces = PieceModel.shared(model)
     for batch in batches:
         for part in text_arrays.slices(batch):
             ids, offsets = pieces.encode(part.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids))],
-                names=["doc_id", "ids"])
+            columns = {"doc_id": part.column("doc_id"),
+                       "ids": pa.ListArray.from_arrays(offsets.astype(np.int32), pa.array(ids))}
+            if decode:
+                columns["text"] = pa.array(pieces.decode(ids, offsets), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     pieces = PieceModel.shared(model)
     for batch in batches:
-        ids = batch.column("ids")
-        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        flat = ids.flatten().to_numpy(zero_copy_only=False)
-        texts = pieces.decode(flat, np.concatenate([[0], np.cumsum(lengths)]))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+        for part in text_arrays.slices(batch, "ids"):
+            ids = part.column("ids")
+            lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+            flat = ids.flatten().to_numpy(zero_copy_only=False)
+            texts = pieces.decode(flat, np.concatenate([[0], np.cumsum(lengths)]))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                             names=["doc_id", "ids", "text"])
 
 
 def _model_bytes(path: str) -> bytes:
@@ -201,7 +219,7 @@ def _model_bytes(path: str) -> bytes:
         return file.read()
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
     """Piece ids of every whole text, as the sentencepiece library gives them
     without begin and end ids.
 
@@ -209,10 +227,11 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     along.  Returns doc_id and ids (an array, empty for a null or empty text) in
     one row per row of ``docs``; doc_ids may repeat or be null, and other columns
     are not read.  Texts are encoded where they are read, nothing is shuffled.
+    ``decode`` adds the text as it decodes from the ids, in the same pass.
     """
     return docs.select("doc_id", "text").mapInArrow(
-        functools.partial(_encode, model=_model_bytes(model)),
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+        functools.partial(_encode, model=_model_bytes(model), decode=decode),
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>" + decode * ", text string")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:

@@ -68,7 +68,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, by four-word shingles."""
-    return near_duplicates.near_duplicates(documents(spark, root), words=4, percent=80)
+    return near_duplicates.near_duplicates(documents(spark, root), words=4, percent=80).drop("text_key")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -99,8 +99,7 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Checksums of every document's piece ids, and of the text they decode to."""
     model = tokenizer_path(tokenizers, PIECE_MODEL_FILE)
-    decoded = piece_encoding.decode_pieces(piece_encoding.encode_pieces(documents(spark, root), model), model)
-    return decoded.select(
+    return piece_encoding.encode_pieces(documents(spark, root), model, decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))

@@ -20,9 +20,11 @@ _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 def slices(batch: pa.RecordBatch, column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch so each part holds about ``limit`` bytes of text; a longer
-    text is a part of its own, never cut."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """Cuts a batch so each part holds about ``limit`` bytes of text, or values of
+    a list; a longer text or list is a part of its own, never cut."""
+    values = batch.column(column)
+    size = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    lengths = pc.fill_null(size(values), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths)
     start = 0
     while start < batch.num_rows:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-CACHE_BYTES = 120 << 20
+CACHE_BYTES = 48 << 20
 UNIT_OVERHEAD = 250
 
 

@@ -38,7 +38,10 @@ def processor():
 
 def test_piece_ids_and_texts_equal_the_library(docs, texts, processor):
     model = queries.tokenizer_path(file=queries.PIECE_MODEL_FILE)
-    found = piece_encoding.decode_pieces(piece_encoding.encode_pieces(docs, model), model).collect()
+    encoded = piece_encoding.encode_pieces(docs, model, decode=True)
+    found = encoded.collect()
+    again = piece_encoding.decode_pieces(encoded.drop("text"), model)
+    assert sorted(map(str, again.collect())) == sorted(map(str, found))
     assert len(found) == len(texts)
     for row in found:
         assert row.ids == processor.encode(texts[row.doc_id] or "")
