@@ -22,11 +22,10 @@ from barworks.llm import text_arrays
 NGRAM = 4
 BUCKETS = 1 << 16
 SEGMENT = 48
-MAX_LANGUAGES = 3
 PENALTY = 6.0
 ROUNDS = 10
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 
 
 def _ngrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,7 +104,7 @@ def proportions(column: pa.Array, model: np.ndarray) -> np.ndarray:
     likelihood = np.exp(np.maximum(segment - segment.max(axis=1, keepdims=True), -200))
     order = np.argsort(-_mixture(likelihood, starts, doc, np.ones((len(texts), model.shape[1])))[0], axis=1)
     best, best_value = None, None
-    for size in range(1, min(MAX_LANGUAGES, model.shape[1]) + 1):
+    for size in range(1, model.shape[1] + 1):
         allowed = np.zeros((len(texts), model.shape[1]))
         np.put_along_axis(allowed, order[:, :size], 1, axis=1)
         share, reached = _mixture(likelihood, starts, doc, allowed)
@@ -113,16 +112,23 @@ def proportions(column: pa.Array, model: np.ndarray) -> np.ndarray:
         if best is None:
             best, best_value = share, value
         better = value > best_value
+        if size > 1 and not better.any():
+            break
         best, best_value = np.where(better[:, None], share, best), np.where(better, value, best_value)
     result[texts] = best
     return result
 
 
+def _has_letter(text: str | None) -> bool:
+    """Some word characters are no letters, such as raised or Roman numerals."""
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text or ""))
+
+
 def _identify(batches: Iterator[pa.RecordBatch], names: list[str], model: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_arrays.slices(batch):
             share = proportions(part.column("text"), model)
-            letters = np.array([bool(t and _LETTER.search(t)) for t in part.column("text").to_pylist()])
+            letters = np.array(list(map(_has_letter, part.column("text").to_pylist())), bool)
             top = share.argmax(axis=1)
             known = letters & (share.sum(axis=1) > 0)
             guess = np.where(known, top, 0)

@@ -16,6 +16,9 @@ from barworks.session import staged
 
 DEPTH = 8
 MIN_TEXTS = 10
+#: A text that consists of recurring lines from this share of its characters on is
+#: itself a copy, which the removal of near duplicates finds at this similarity.
+COPY_SHARE = 0.8
 SHARES = 32
 _FIELD = "<*>"
 
@@ -70,10 +73,10 @@ def recurring_templates(docs: DataFrame, depth: int = DEPTH, min_texts: int = MI
 def drop_recurring_lines(docs: DataFrame, depth: int = DEPTH, min_texts: int = MIN_TEXTS) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``; same rows, same columns.
 
-    A text of which recurring lines make up half the characters or more is a
-    copy of other documents, not a page with boilerplate: it stays whole, for
-    the removal of near duplicates to judge.  Null, empty and one-line texts
-    follow the same rule and so stay as they are.  ``n_chars``, where present,
+    Only a text that recurring lines make up almost whole (``COPY_SHARE`` of its
+    characters) stays as it is: it is a copy of other documents, of which the
+    removal of near duplicates keeps one, and all of them would end up empty
+    here.  So do null, empty and one-line texts.  ``n_chars``, where present,
     is brought in line with the new text.  Repeated rows get equal results; an
     empty table gives an empty result.
     """
@@ -86,7 +89,7 @@ def drop_recurring_lines(docs: DataFrame, depth: int = DEPTH, min_texts: int = M
         lambda x: ~F.coalesce(F.array_contains("templates", template_key(x, depth)), F.lit(False))), "\n")
     cleaned = (rows.join(drops, "text_key", "left")
                .withColumn("kept", F.when(F.col("templates").isNotNull(), kept))
-               .withColumn("clean", F.when(2 * F.length("kept") > F.length("row.text"), F.col("kept"))
+               .withColumn("clean", F.when(F.length("kept") > (1 - COPY_SHARE) * F.length("row.text"), F.col("kept"))
                            .otherwise(F.col("row.text"))))
     new = {"text": F.col("clean")}
     if "n_chars" in docs.columns:

@@ -9,6 +9,7 @@ others make up for them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +81,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], limit: float | None
     A value without a target gets weight 0.  The weights keep the cells' own
     association otherwise: each is its tokens times one factor per marginal, but
     at most its tokens times ``limit``.  What a value cannot hold under that
-    limit goes to the others.
+    limit goes to the others.  Targets that no weights meet together are approached,
+    and a warning is logged.
     """
     held = cells
     for name, target in targets.items():
@@ -113,8 +115,13 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], limit: float | None
         worst = gaps[0]
         for gap in gaps[1:]:
             worst = worst.unionByName(gap)
-        if (worst.agg(F.max("gap")).first()[0] or 0.0) < TOLERANCE:
+        gap = worst.agg(F.max("gap")).first()[0] or 0.0
+        if gap < TOLERANCE:
             break
+    else:
+        logging.getLogger(__name__).warning(
+            "the mixture misses a target share by %.4f after %d rounds: the targets may contradict each other",
+            gap, MAX_ROUNDS)
     return held.withColumn("weight", bound).drop("most", *[f"_{name}" for name in targets])
 
 

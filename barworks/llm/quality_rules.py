@@ -12,6 +12,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
 #: Frequent function words of English, French, German and Spanish.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "was", "on", "with", "as", "are",
     "de", "la", "le", "les", "et", "des", "un", "une", "du", "est", "que", "dans", "pour", "qui",
@@ -67,7 +68,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         twice, F.struct(F.lit(-WINDOW).alias("last"), F.lit(0).alias("n")),
         lambda a, i: F.struct(i.alias("last"), (a["n"] + F.least(F.lit(WINDOW), i - a["last"])).alias("n")),
         lambda a: a["n"])
-    stop_hashes = [F.xxhash64(F.lit(w)) for w in sorted(set(STOP_WORDS))]
+    stop_hashes = [F.xxhash64(F.lit(w)) for w in sorted({f(w) for w in STOP_WORDS for f in (str, str.title, str.upper)})]
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.col("word_chars"),
@@ -81,6 +82,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def _passes(rule: Rule) -> Column:
+    """Whether the counts of a row meet the rule, if its whole is 0 then as if it were 1."""
     part, whole = F.col(f"quality.{rule.part}"), F.greatest(F.col(f"quality.{rule.whole}"), F.lit(1))
     held = F.lit(True)
     if rule.least is not None:
@@ -98,7 +100,8 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: i
     ``quality`` the counts.  A text fails the base with fewer than
     ``min_words`` words or when repeated eight-word windows cover more than
     ``max_repeat_percent`` of its words; it is kept if it passes the base and
-    every rule.  A null or empty text has no words and fails.  Each row is
+    every rule; the rule on stop words holds for texts without a ``lang`` or with one
+    of ``STOP_WORD_LANGUAGES``.  A null or empty text has no words and fails.  Each row is
     judged alone, so repeated rows get equal verdicts, and an empty table
     gives an empty result.
     """
@@ -106,8 +109,10 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: i
         "base_failed", (F.col("quality.n_words") < min_words)
         | (100 * F.col("quality.n_repeat_words") > max_repeat_percent * F.col("quality.n_words")))
     verdict = ~F.col("base_failed")
+    # texts labelled with a language that has no stop words listed are judged without them
+    listed = F.coalesce(F.col("row.lang").isin(*STOP_WORD_LANGUAGES), F.lit(True)) if "lang" in docs.columns else F.lit(True)
     for rule in rules:
-        verdict &= _passes(rule)
+        verdict &= _passes(rule) | ~listed if rule.part == "n_stop_words" else _passes(rule)
     return judged.withColumn("kept", verdict)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from barworks.operators.dims import broadcast_if_small
 from barworks.session import run_folder
 
 BUCKET_BYTES = 16 << 20
@@ -49,5 +50,5 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 11,
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     place = F.col("start") + F.col("position")
-    return written.join(F.broadcast(starts), "bucket").select(
+    return written.join(broadcast_if_small(starts), "bucket").select(
         "row", (place % shards).cast("int").alias("shard"), F.floor(place / shards).cast("long").alias("slot"))

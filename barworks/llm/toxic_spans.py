@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barworks.llm import text_arrays
+from barworks.llm.near_duplicates import drop_near_duplicates
 from barworks.session import staged
 
 #: At most about this many labelled documents are learned from, drawn by a hash
@@ -244,9 +245,13 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray, steps: int = 25) -> np.n
 
 
 def learn_toxicity(labelled: DataFrame) -> tuple[np.ndarray, Model]:
-    """Fits the tagger on the distinct texts of ``labelled`` (text, toxic 0 or 1)."""
-    sample = staged(labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-                    .dropDuplicates(["text"]), "toxicity-sample")
+    """Fits the tagger on the distinct texts of ``labelled`` (text, toxic 0 or 1).  Of
+    near copies of one toxic text only one is learned from: its words would
+    otherwise count as often as those of all other toxic texts together."""
+    texts = staged(labelled.select(F.monotonically_increasing_id().alias("doc_id"), "text",
+                                   F.col("toxic").cast("int").alias("toxic")).dropDuplicates(["text"]), "toxicity-texts")
+    toxic = drop_near_duplicates(texts.where("toxic = 1"))
+    sample = staged(toxic.unionByName(texts.where("toxic = 0")).select("text", "toxic"), "toxicity-sample")
     evidence = _evidence(sample)
     tokens = sample.agg(F.sum(F.length("text"))).first()[0] or 0
     share = min(1.0, TRAINING_CHAINS / max(1.0, tokens / (6 * CHAIN) * 0.2))

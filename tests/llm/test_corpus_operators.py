@@ -176,6 +176,21 @@ def test_quality_counts_match_plain_python(docs, texts):
             r.base_failed and r.kept)
 
 
+def test_prose_of_other_languages_and_in_capitals_is_kept(spark):
+    text = "quando il gatto dorme la casa tace e il vento porta odore di pane fresco dalla strada vicina al mercato vecchio della nostra città"
+    english = "THE CAT SLEEPS AND THE HOUSE IS QUIET AS THE WIND BRINGS A SMELL OF BREAD FROM THE OLD MARKET ON THE HILL"
+    none = " ".join(f"zug{i} brim" for i in range(20))
+    rows = [(1, text, "it"), (2, english, "en"), (3, none, "en"), (4, none, None), (5, none, "it")]
+    kept = quality_rules.drop_low_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 5]
+
+
+def test_different_texts_under_one_id_survive(spark):
+    rows = [(1, words(1, 90)), (2, words(2, 90)), (2, words(1, 90)), (2, words(3, 90)), (3, words(4, 90)), (3, words(4, 90))]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect())) == sorted({rows[0], rows[1], rows[3], rows[4]})
+
+
 def test_recurring_lines_go_and_copies_stay(spark):
     notice = "Copyright {} by the authors of this page and all their friends in {}"
     own = [(i, f"{words(i, 50)}\n{notice.format(1990 + i, 'town' + str(i))}\n{words(100 + i, 50)}") for i in range(12)]
@@ -186,6 +201,14 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(found[i] == t for i, t in copies) and found[90] is None and found[91] == ""
 
 
+def test_short_and_long_pages_lose_a_shared_notice(spark):
+    notice = "This page belongs to the town archive, " + words(1, 25)
+    pages = [(i, f"{words(i, 12 if i % 2 else 400)}\n{notice}") for i in range(80)]
+    frame = spark.createDataFrame(pages, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(frame).collect()}
+    assert all(found[i] == text.split("\n")[0] for i, text in pages)
+
+
 def test_indented_lines_are_told_apart_by_their_words(spark):
     own = [(i, f"{words(i, 50)}\n{' ' * 12}call{'abcdefghijkl'[i]} the  next\tstep\n"
                f"{' ' * (i % 3)}all pages  end with\tthis line\n{words(100 + i, 50)}") for i in range(12)]
@@ -211,6 +234,16 @@ def test_mixture_meets_its_targets(spark):
         0.5, abs=0.06)
 
 
+def test_contradicting_targets_are_reported(spark, caplog, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_ROUNDS", 2)
+    rows = [(i, words(i, 20), "en" if i % 2 else "fr", "a" if i % 2 else "b") for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    target = lambda name, shares: spark.createDataFrame(shares, f"{name} string, target double")
+    mixing.mix_sources(frame, {"source": target("source", [("a", 0.9), ("b", 0.1)]),
+                               "lang": target("lang", [("en", 0.1), ("fr", 0.9)])}).count()
+    assert "misses a target" in caplog.text
+
+
 def test_a_rare_source_does_not_shrink_the_sample(spark):
     rows = [(i, words(i, 20), "en" if i % 3 else "fr", "big" if i % 4 else "small") for i in range(6000)]
     rows += [(6000, words(1, 20), "en", None), (6001, words(2, 20), "xx", "rare")]
@@ -257,6 +290,16 @@ def test_a_text_in_two_languages_is_a_mixture(spark, mid_root):
     assert (found[2].lang_pred, found[2].score) == (found[3].lang_pred, found[3].score) == ("und", 0.0)
 
 
+def test_four_languages_and_characters_that_are_no_letters(spark, mid_root):
+    docs = queries.documents(spark, mid_root)
+    parts = [docs.where(f"lang = '{x}' and n_chars > 2500").orderBy("doc_id").first().text[:2500]
+             for x in ("en", "de", "fr", "es")]
+    frame = spark.createDataFrame([(1, "\n".join(parts)), (2, "² ½ Ⅷ 7")], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_mixture.identify_languages(frame, docs).collect()}
+    assert min(found[1].mixture.get(x, 0) for x in ("en", "de", "fr", "es")) > 0.1
+    assert (found[2].lang_pred, found[2].score) == ("und", 0.0)
+
+
 def test_chain_marginals_match_all_paths():
     draw = np.random.default_rng(1)
     emission, moves = draw.normal(size=(1, 5)), draw.normal(size=3)
@@ -285,6 +328,25 @@ def test_toxic_documents_and_their_spans(spark):
     assert [(s.start, s.end) for s in found[1].spans] == [(8, 19)]
 
 
+def test_near_copies_of_a_toxic_text_do_not_blind_the_model(spark):
+    """The insult is made up for the test."""
+    rows = []
+    for i in range(900):
+        own = words(i, 50).split(" ")
+        if i % 4 == 0:
+            own[i % 50] = "grumblehead"
+        rows.append((" ".join(own), int(i % 4 == 0)))
+    copied = f"{words(5000, 30, 10 ** 6)} grumblehead {words(5001, 30, 10 ** 6)}".split(" ")
+    for i in range(3000):
+        own = list(copied)
+        own[i % 60] = f"edit{i}"
+        rows.append((" ".join(own), 1))
+    new = spark.createDataFrame([(1, "w1 w2 grumblehead w3 w4"), (2, words(9999, 50))], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in toxic_spans.score_toxicity(
+        new, spark.createDataFrame(rows, "text string, toxic int")).collect()}
+    assert found[1] > 0.7 and found[2] < 0.1
+
+
 def test_empty_tables_and_odd_rows(docs):
     none = docs.limit(0)
     labelled = docs.withColumn("toxic", F.lit(0))
