@@ -24,6 +24,16 @@ _NO_PAIR = np.iinfo(np.int64).max
 codecs.register_error("mark_each_byte", lambda error: ("�" * (error.end - error.start), error.end))
 
 
+def surfaces(processor: SentencePieceProcessor) -> pa.Array:
+    """The bytes that each piece id stands for; none for control pieces."""
+    found = []
+    for i in range(processor.vocab_size()):
+        piece = processor.id_to_piece(i)
+        found.append(b"" if processor.is_control(i) else processor.decode([i]).encode() if processor.is_unknown(i)
+                     else bytes([int(piece[3:5], 16)]) if processor.is_byte(i) else piece.replace(SPACE, " ").encode())
+    return pa.array(found, pa.binary())
+
+
 class PieceModel:
     """Merge and spelling tables of a BPE model that changes no characters.
 
@@ -55,10 +65,7 @@ class PieceModel:
         self.symbol_of = {ord(piece): i for piece, i in normal.items() if len(piece) == 1}
         self.neighbours = np.unique([(ord(a) << 32) + ord(b) for p in normal for a, b in zip(p, p[1:])])
 
-        surface = [b"" if processor.is_control(i) else processor.decode([i]).encode() if special[i] else
-                   bytes([int(spelled[i][3:5], 16)]) if byte[i] else spelled[i].replace(SPACE, " ").encode()
-                   for i in ids]
-        self.surface = pa.array(surface, pa.binary())
+        self.surface = surfaces(processor)
         self.control = np.array([processor.is_control(i) for i in ids])
         self.opens_with_space = np.array([piece[:1] == SPACE for piece in spelled])
         self.encoder = UnitEncoder(self._units(normal), self.encode_units)

@@ -13,7 +13,8 @@ the other groups' links are counted, and looked up, by shuffles.
 from __future__ import annotations
 
 import functools
-import os
+import itertools
+import json
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,22 +22,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from barworks.llm import text_arrays
-from barworks.llm.piece_encoding import PieceModel
-from barworks.llm.unit_encoder import UnitEncoder
+from barworks.llm.piece_encoding import surfaces
 from barworks.session import staged
 
 #: A link that makes up one part in so many of all links, or more, is looked up in
 #: memory; there can't be more of them than this.
 COMMON_LINKS = 1 << 16
 
-#: Byte-level tokens never reach over these: a word with a space before it, other white space.
-_SPACE, _INK = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-UNITS = re.compile(f" ?{_INK}+|{_SPACE}+(?!{_INK})|{_SPACE}+")
+#: The split rule of byte-level tokenizers; matches never give back characters.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Runs that the faster of two encoders for the same vocabulary takes too long for.
+LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
+#: Bytes of text that are encoded at once.
+TEXT_BYTES = 1 << 17
 
 
 def _spelling_of_bytes() -> dict[str, int]:
@@ -54,21 +59,34 @@ class Aligner:
     _of_process: dict[tuple[str, bytes], "Aligner"] = {}
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(byte_level)
-        self.tokenizer.encode_special_tokens = True
-        self.first = UnitEncoder(UNITS, self._encode_units)
-        self.second = PieceModel.shared(pieces)
-        byte_of = _spelling_of_bytes()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        spelled = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            spelled[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else b""
-        self.surface = pa.array(spelled, pa.binary())
-        self.lengths = [pc.binary_length(s).to_numpy() for s in (self.surface, self.second.surface)]
-        same = {data: i for i, data in enumerate(self.second.surface.to_pylist()) if data}
+        definition = json.loads(byte_level)
+        split = definition["pre_tokenizer"]
+        if definition["normalizer"] or (split["type"], split["add_prefix_space"], split["use_regex"]) != (
+                "ByteLevel", False, True):
+            raise ValueError("the first tokenizer must be byte-level and keep texts as they are")
+        self.definition = byte_level
+        byte_of, added = _spelling_of_bytes(), {token["id"] for token in definition["added_tokens"]}
+        ranks = {bytes(map(byte_of.get, token)): i for token, i in definition["model"]["vocab"].items()
+                 if i not in added}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.second = SentencePieceProcessor(model_proto=pieces)
+
+        spelled = [b""] * (max(ranks.values()) + 1)
+        for data, i in ranks.items():
+            spelled[i] = data
+        self.surfaces = [pa.array(spelled, pa.binary()), surfaces(self.second)]
+        self.lengths = [pc.binary_length(surface).to_numpy() for surface in self.surfaces]
+        same = {data: i for i, data in enumerate(self.surfaces[1].to_pylist()) if data}
         self.identity = np.array([same.get(data, -1) for data in spelled])
-        self.decimals = pa.array([str(i) for i in range(max(map(len, self.lengths)))])
+        size = max(map(len, self.lengths))
+        self.decimals = pa.array([str(i) for i in range(size)])
+        self.stored = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+
+    @functools.cached_property
+    def careful(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     @classmethod
     def shared(cls, byte_level: str, pieces: bytes) -> "Aligner":
@@ -76,27 +94,25 @@ class Aligner:
             cls._of_process = {(byte_level, pieces): cls(byte_level, pieces)}
         return cls._of_process[byte_level, pieces]
 
-    def _encode_units(self, units: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(units, add_special_tokens=False):
-            yield np.array(found.ids, "<i4").tobytes()
+    def _first(self, text: str) -> list[int]:
+        if LONG_RUN.search(text):
+            return self.careful.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
     def tokens(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids and offsets by both tokenizers.  Texts that one of them does not spell
-        out byte by byte get no tokens."""
+        """Ids of all texts in a row, and how many each text has, by both tokenizers.
+        Texts that one of them does not spell out byte by byte have none."""
         spaced = [" " + text if text else "" for text in texts]
-        sides = [self.first.encode(spaced), self.second.encode(texts)]
+        found = [list(map(self._first, spaced)), self.second.encode([text or "" for text in texts], num_threads=1)]
         wanted = pa.array([text.encode() for text in spaced], pa.binary())
-        good = np.ones(len(texts), bool)
-        for (ids, offsets), surface in zip(sides, (self.surface, self.second.surface)):
-            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), surface.take(pa.array(ids)))
-            good &= pc.equal(pc.binary_join(lists, b""), wanted).to_numpy(zero_copy_only=False)
-        if good.all():
-            return sides
-        kept = []
-        for ids, offsets in sides:
-            sizes = np.diff(offsets)
-            kept.append((ids[np.repeat(good, sizes)], np.concatenate([[0], np.cumsum(sizes * good)])))
-        return kept
+        good, sides = np.ones(len(texts), bool), []
+        for lists, surface in zip(found, self.surfaces):
+            sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+            ids = np.fromiter(itertools.chain.from_iterable(lists), np.int32, int(sizes.sum()))
+            good &= pc.equal(pc.binary_join(_lists(surface.take(pa.array(ids)), sizes), b""), wanted).to_numpy(
+                zero_copy_only=False)
+            sides.append((ids, sizes))
+        return [(ids[np.repeat(good, sizes)], sizes * good) for ids, sizes in sides]
 
 
 class Groups(NamedTuple):
@@ -110,14 +126,14 @@ class Groups(NamedTuple):
 
 def find_groups(aligner: Aligner, sides: list[tuple[np.ndarray, np.ndarray]]) -> Groups:
     """Cuts the texts wherever tokens of both sides end at the same byte."""
-    ids = [side[0] for side in sides]
+    ids, offsets = [side[0] for side in sides], np.append(0, np.cumsum(sides[0][1]))
     stops = [np.cumsum(lengths[found]) for lengths, found in zip(aligner.lengths, ids)]
     ends = []
     for own, other in (stops, stops[::-1]):
         stop = np.zeros(int(own[-1]) + 1 if len(own) else 1, bool)
         stop[other] = True
         ends.append(np.flatnonzero(stop[own]) + 1)
-    return Groups(ids, ends, np.diff(np.searchsorted(ends[0], sides[0][1], "right")))
+    return Groups(ids, ends, np.diff(np.searchsorted(ends[0], offsets, "right")))
 
 
 def find_links(aligner: Aligner, found: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,6 +151,22 @@ def _write_groups(aligner: Aligner, found: Groups) -> pa.Array:
     return pc.binary_join(_lists(pc.binary_join_element_wise(*sides, "|"), found.per_text), ";")
 
 
+def _packed(ids: np.ndarray, sizes: np.ndarray, kind: np.dtype) -> pa.Array:
+    """The ids of each text as bytes; as arrays of numbers they take Spark several
+    times the memory."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]) * kind.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.append(ids, 0).astype(kind))])
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts in a row, and how many each text has."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    ids = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]].view(kind) if data else np.empty(0, kind)
+    return ids.astype(np.int64), np.diff(offsets) // kind.itemsize
+
+
 def _lists(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(values))
 
@@ -165,7 +197,7 @@ class TokenAlignment:
         self._row = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}"
         rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
         self.tokens = staged(rows.mapInArrow(
-            self._encode, f"{self._row}, first array<int>, second array<int>"), "tokens")
+            self._encode, f"{self._row}, first binary, second binary"), "tokens")
 
     def __getstate__(self) -> dict:
         return {"_aligner": self._aligner}
@@ -173,17 +205,17 @@ class TokenAlignment:
     def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = self._aligner()
         for batch in batches:
-            for part in text_arrays.slices(batch):
+            for part in text_arrays.slices(batch, limit=TEXT_BYTES):
                 sides = aligner.tokens(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), *[_lists(ids, np.diff(at)) for ids, at in sides]],
+                    [part.column("row"), part.column("doc_id"), *[_packed(ids, sizes, aligner.stored) for ids, sizes in sides]],
                     names=["row", "doc_id", "first", "second"])
 
     def _grouped(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Groups]]:
         for batch in batches:
-            sides = [(column.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(column))))
-                     for column in (batch.column("first"), batch.column("second"))]
-            yield batch, find_groups(self._aligner(), sides)
+            for part in text_arrays.slices(batch, "first"):
+                yield part, find_groups(self._aligner(), [
+                    _unpacked(part.column(side), self._aligner().stored) for side in ("first", "second")])
 
     def groups(self) -> DataFrame:
         """Per text: row, doc_id, n_first and n_second (its tokens by each side),
@@ -195,7 +227,8 @@ class TokenAlignment:
         for batch, found in self._grouped(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"),
-                 *[pc.list_value_length(batch.column(side)).cast(pa.int64()) for side in ("first", "second")],
+                 *[pa.array(_unpacked(batch.column(side), self._aligner().stored)[1], pa.int64())
+                   for side in ("first", "second")],
                  pa.array(found.per_text, pa.int64()), _write_groups(self._aligner(), found)],
                 names=["row", "doc_id", "n_first", "n_second", "n_groups", "groups"])
 
