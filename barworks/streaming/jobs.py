@@ -27,10 +27,11 @@ from barworks.operators.sessions import within_sessions
 from barworks.operators.store import (PART_COL, month_of, months_of, read_if_exists, spread_by,
                                       write_months)
 from barworks.plans.features import compute_features
-from barworks.plans.ingest import load_payloads
+from barworks.plans.ingest import load_payloads, outages
 from barworks.plans.loads import load_bars, quarantine_reason, stored_bars
 from barworks.plans.model import FEATURES, answer_requests, load_first, score
 from barworks.session import staged
+from barworks.sources.payloads import triage
 
 BAR_FEED_SCHEMA = ("fetch_id bigint, seq int, fetched_at timestamp, symbol string, "
                    "interval string, bar_time timestamp_ntz, open double, high double, "
@@ -219,3 +220,22 @@ def run_request_answers(spark: SparkSession, source: str, model_path: str, sink:
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
     return _run(query)
+
+
+def run_reply_watch(spark: SparkSession, source: str, replies: str, checkpoint: str,
+                    files_per_batch: int | None = 1) -> StreamingQuery:
+    """Appends to ``replies`` when each landed provider reply arrived and whether it was
+    usable, once per reply across restarts.  Bodies are not kept."""
+    landed = triage(_source(spark, source, RESPONSES_SCHEMA, files_per_batch))
+    query = (landed.select("job_type", "fetched_at", "response_id", "symbol",
+                           (F.col("outcome") == "usable").alias("usable"))
+             .writeStream.format("parquet").option("path", replies)
+             .option("checkpointLocation", checkpoint).outputMode("append")
+             .trigger(availableNow=True).start())
+    return _run(query)
+
+
+def read_outages(spark: SparkSession, replies: str) -> DataFrame:
+    """Outages as known from all replies watched so far.  A reply that came late counts at
+    its own time, so it may split, join or lengthen outages that were read before."""
+    return outages(spark.read.parquet(replies))

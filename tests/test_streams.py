@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from barworks.operators.sessions import within_sessions
 from barworks.plans.features import feature_set
+from barworks.plans.ingest import outages
 from barworks.plans.loads import load_price_history, stored_bars
 from barworks.plans.model import FEATURES, LABEL, answer_requests, fit_model, save_model
 from barworks.sources.landed import read_table
+from barworks.sources.payloads import triage
 from barworks.streaming import jobs
 
 from .conftest import assert_same_rows
@@ -91,3 +93,49 @@ def test_feature_refresh_reads_only_the_months_it_needs(spark, small_root, tmp_p
 
 def test_a_store_without_bars_is_empty(spark, tmp_path):
     assert stored_bars(spark, str(tmp_path)).count() == 0
+
+
+def _outages_one_by_one(triaged):
+    """Outages of each job type, found by walking through its replies in order."""
+    found, running = [], {}
+    for r in sorted(triaged.collect(), key=lambda r: (r.fetched_at, r.response_id)):
+        if r.outcome != "usable":
+            running.setdefault(r.job_type, []).append(r)
+        elif r.job_type in running:
+            found.append((running.pop(r.job_type), r.fetched_at))
+    found += [(rows, None) for rows in running.values()]
+    return sorted(((rows[0].job_type, rows[0].response_id, rows[0].fetched_at, ended, len(rows),
+                    len({r.symbol for r in rows})) for rows, ended in found), key=repr)
+
+
+@pytest.mark.parametrize("root", ["mid_root", "odd_root"])
+def test_outages_are_corrected_by_late_replies(spark, root, tmp_path, request):
+    source, replies, checkpoint = (str(tmp_path / n) for n in ("source", "replies", "checkpoint"))
+    landed = read_table(spark, request.getfixturevalue(root), "provider_responses")
+    seen = []
+
+    def resume():
+        jobs.run_reply_watch(spark, source, replies, checkpoint, None)
+        found = sorted(map(tuple, jobs.read_outages(spark, replies).collect()), key=repr)
+        assert found == _outages_one_by_one(triage(spark.read.parquet(source)))
+        seen.append(found)
+
+    _land(landed, "response_id", source, resume)  # every part brings replies of the whole period
+    resume()
+    assert seen[2] == seen[3] != []
+    assert not set(seen[0]) <= set(seen[2])  # some outages read first were corrected
+
+
+def test_a_late_usable_reply_splits_an_outage(spark):
+    # made-up replies: (job type, minute, number, symbol, usable)
+    rows = [("daily", 1, 1, "A", True), ("daily", 2, 2, "A", False), ("daily", 4, 3, "B", False),
+            ("daily", 4, 4, "B", False), ("daily", 5, 5, "A", True), ("crypto", 3, 6, "A", False)]
+    minute = lambda df: df.select("job_type", F.timestamp_seconds(F.col("minute") * 60).alias("fetched_at"),
+                                  "response_id", "symbol", "usable")
+    schema = "job_type string, minute int, response_id long, symbol string, usable boolean"
+    read = lambda rows: sorted(
+        (r.job_type, r.first_response_id, r.ended_at and r.ended_at.minute, r.replies, r.symbols)
+        for r in outages(minute(spark.createDataFrame(rows, schema))).collect())
+    assert read(rows) == [("crypto", 6, None, 1, 1), ("daily", 2, 5, 3, 2)]
+    assert read(rows + [("daily", 3, 7, "C", True)]) == [
+        ("crypto", 6, None, 1, 1), ("daily", 2, 3, 1, 1), ("daily", 3, 5, 2, 1)]
