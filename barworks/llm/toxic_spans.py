@@ -149,23 +149,54 @@ def _training_chains(batches: Iterator[pa.RecordBatch], evidence: np.ndarray,
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], names=["chain"])
 
 
-def marginals(emission: np.ndarray, inside: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of the toxic state per token, and of each move (clean-toxic,
-    toxic-clean, toxic-toxic) into a token, by the forward-backward recursion.
-
-    Both passes carry the odds of toxic against clean, which is all that two
-    states need."""
-    weight = np.exp(np.clip(emission, -LIMIT, LIMIT))
-    enter, leave, stay = np.exp(np.clip(moves, -LIMIT, LIMIT))
-    n, length = emission.shape
+def _odds(weight: np.ndarray, inside: np.ndarray, moves: np.ndarray, before: np.ndarray | float = 1.0,
+          after: np.ndarray | float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of toxic against clean per token, from the tokens up to it and from those
+    after it, which is all that two states need.  ``before`` and ``after`` are what
+    the tokens around a chain add to the odds of its first and last place."""
+    enter, leave, stay = moves
+    n, length = weight.shape
     ahead, behind = np.ones((n, length)), np.empty((n, length))
-    behind[:, 0] = weight[:, 0]
+    behind[:, 0] = weight[:, 0] * before
+    ahead[:, -1] = after
     for t in range(1, length):
         odds = behind[:, t - 1]
         behind[:, t] = weight[:, t] * (enter + odds * stay) / (1 + odds * leave)
     for t in range(length - 2, -1, -1):
         odds = np.where(inside[:, t + 1], weight[:, t + 1] * ahead[:, t + 1], np.nan)
         ahead[:, t] = np.where(inside[:, t + 1], (leave + odds * stay) / (1 + odds * enter), 1.0)
+    return behind, ahead
+
+
+def text_marginals(emission: np.ndarray, chains: Chains, moves: np.ndarray) -> np.ndarray:
+    """Probability of the toxic state per token, given the whole text.
+
+    Chains of one text pass on their odds to the next and the previous one, and those
+    that get other odds than before are worked out again, until none does."""
+    weight = np.exp(np.clip(emission, -LIMIT, LIMIT))
+    enter, leave, stay = moves = np.exp(np.clip(moves, -LIMIT, LIMIT))
+    joined = chains.doc[1:] == chains.doc[:-1]
+    before, after = np.ones(len(weight)), np.ones(len(weight))
+    behind, ahead = _odds(weight, chains.inside, moves)
+    while True:
+        last, first = behind[:-1, -1], weight[1:, 0] * ahead[1:, 0]
+        passed = np.r_[1.0, np.where(joined, (enter + last * stay) / (1 + last * leave), 1.0)]
+        returned = np.r_[np.where(joined, (leave + first * stay) / (1 + first * enter), 1.0), 1.0]
+        new = np.flatnonzero(~(np.isclose(passed, before, 1e-9, 0) & np.isclose(returned, after, 1e-9, 0)))
+        if not len(new):
+            break
+        before[new], after[new] = passed[new], returned[new]
+        behind[new], ahead[new] = _odds(weight[new], chains.inside[new], moves, before[new], after[new])
+    toxic = behind * ahead
+    return np.where(chains.inside, toxic / (1 + toxic), 0)
+
+
+def marginals(emission: np.ndarray, inside: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of the toxic state per token, and of each move (clean-toxic,
+    toxic-clean, toxic-toxic) into a token, by the forward-backward recursion."""
+    weight = np.exp(np.clip(emission, -LIMIT, LIMIT))
+    enter, leave, stay = moves = np.exp(np.clip(moves, -LIMIT, LIMIT))
+    behind, ahead = _odds(weight, inside, moves)
     toxic = behind * ahead
     toxic /= 1 + toxic
     before, after = behind[:, :-1], weight[:, 1:] * ahead[:, 1:]
@@ -206,7 +237,7 @@ def _tagged(column: pa.Array, evidence: np.ndarray, model: Model) -> tuple[np.nd
         return summary, spans
     chains = _chains(doc)
     emission = evidence[forms] @ model.weights[:-1] + model.weights[-1]
-    toxic, _ = marginals(emission[chains.token], chains.inside, model.moves)
+    toxic = text_marginals(emission[chains.token], chains, model.moves)
     summary[:, 1] = np.log1p(np.bincount(chains.doc, toxic.sum(axis=1), minlength=len(column)))
     np.maximum.at(summary[:, 2], chains.doc, toxic.max(axis=1))
     tokens = np.sort(chains.token[(toxic > 0.5) & chains.inside])

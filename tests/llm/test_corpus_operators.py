@@ -312,6 +312,20 @@ def test_chain_marginals_match_all_paths():
     assert found[0] == pytest.approx(toxic / total)
 
 
+def test_marginals_of_a_text_do_not_depend_on_where_it_is_cut():
+    draw = np.random.default_rng(4)
+    lengths = [1, 64, 65, 1000, 3]
+    doc = np.repeat(np.arange(len(lengths)), lengths)
+    emission, moves = draw.normal(size=len(doc)), np.array([-2.0, -1.5, 2.5])
+    chains = toxic_spans._chains(doc)
+    found = np.zeros(len(doc))
+    found[chains.token[chains.inside]] = toxic_spans.text_marginals(
+        emission[chains.token], chains, moves)[chains.inside]
+    for n, length in enumerate(lengths):
+        whole, _ = toxic_spans.marginals(emission[None, doc == n], np.ones((1, length), bool), moves)
+        assert found[doc == n] == pytest.approx(whole[0], rel=1e-6)
+
+
 def test_toxic_documents_and_their_spans(spark):
     """The insults are made up for the test."""
     draw = random.Random(2)
