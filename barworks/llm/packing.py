@@ -19,7 +19,7 @@ from barworks.llm import text_arrays
 SEQUENCE_TOKENS = 2048
 WINDOW_TOKENS = 2_000_000
 END_ID = 1
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 1_000_000
 OUTPUT_PIECES = 2_000
 
 #: Cost of a piece of n tokens: n + n * n / QUADRATIC, as dense layers grow with
