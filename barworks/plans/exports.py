@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.operators.dedup import first_arrival
-from barworks.session import run_folder
+from barworks.session import run_folder, staged
 from barworks.sources import files, news
 from barworks.sources.landed import read_table
 
@@ -27,8 +27,8 @@ def export_csv(spark: SparkSession, root: str) -> DataFrame:
     is rewritten on its own, which leaves every other folder as it was) and
     read back."""
     path = f"{run_folder(spark, 'export')}/daily_bars_csv"
-    bars = first_daily_bars(read_table(spark, root, "bar_feed")).withColumnRenamed(
-        "bar_time", "date")
+    bars = staged(first_daily_bars(read_table(spark, root, "bar_feed")).withColumnRenamed(
+        "bar_time", "date"), "daily_bars")
     files.export_by_symbol(bars, path)
     first = bars.agg(F.min("symbol").alias("symbol"))
     files.export_by_symbol(bars.join(first, "symbol", "left_semi"), path)

@@ -41,9 +41,12 @@ def scan_bars_csv(spark: SparkSession, path: str, schema: str = BAR_CSV_SCHEMA)
 
 def export_by_symbol(bars: DataFrame, path: str) -> None:
     """Writes ``date, open, high, low, close, volume, source`` as header CSV under
-    one ``symbol=`` folder per symbol, replacing only the symbols present."""
+    one ``symbol=`` folder per symbol, replacing only the symbols present.
+
+    A symbol's bars go to one file, unless they are too many for one task: with many
+    symbols, the number of files takes longer than the rows."""
     (spread_by(bars.select("date", "open", "high", "low", "close", "volume", "source", "symbol"),
-               ["symbol"], "date")
+               ["symbol"])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_TEXT).partitionBy("symbol").csv(path))
 

@@ -51,6 +51,22 @@ def test_rewriting_one_symbol_leaves_the_others(spark, small_root):
     assert back.filter(F.col("symbol") != first).count() == others.count()
 
 
+def test_a_symbol_with_many_months_is_one_file(spark):
+    bars = spark.range(2000).select(
+        F.concat(F.lit("S"), F.col("id") % 3).alias("symbol"), F.lit("test").alias("source"),
+        F.date_add(F.lit("2020-01-01"), F.col("id").cast("int")).cast("timestamp_ntz").alias("date"),
+        *[F.lit(1.0).alias(name) for name in ("open", "high", "low", "close", "volume")])
+    path = f"{run_folder(spark, 'test-export')}/csv"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.export_by_symbol(bars, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    back = files.read_export(spark, path)
+    assert back.count() == 2000
+    assert len(back.inputFiles()) == 3
+
+
 def test_snapshots_append_without_overwriting(spark, small_root):
     rows = read_table(spark, small_root, "bar_feed").select("fetch_id", "seq", "symbol")
     folder = run_folder(spark, "test-snap")
