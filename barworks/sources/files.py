@@ -56,15 +56,21 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         "symbol", "date", "open", "high", "low", "close", "volume", "source")
 
 
+# Quoted text may hold line breaks, so a CSV file is read by one task, whatever its size.
+SNAPSHOT_FILE_ROWS = 1_000_000
+
+
 def append_snapshot(rows: DataFrame, root: str, table: str, snapshot_date: str) -> str:
     """Appends rows as header CSV under ``<root>/<table>/snapshot_date=<date>``.
 
     Snapshots with other dates are never touched, and rows of different
     symbols share the dated partition instead of overwriting each other.
+    Long files are cut at ``SNAPSHOT_FILE_ROWS`` rows.
     """
     path = f"{root}/{table}"
     (rows.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
-     .write.mode("append").options(**CSV_TEXT).partitionBy("snapshot_date").csv(path))
+     .write.mode("append").option("maxRecordsPerFile", SNAPSHOT_FILE_ROWS)
+     .options(**CSV_TEXT).partitionBy("snapshot_date").csv(path))
     return path
 
 

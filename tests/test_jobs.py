@@ -78,6 +78,14 @@ def test_snapshots_append_without_overwriting(spark, small_root):
     assert exports.snapshot_fallback(spark, small_root).count() == rows.count()
 
 
+def test_long_snapshots_are_cut_into_files(spark, monkeypatch):
+    monkeypatch.setattr(files, "SNAPSHOT_FILE_ROWS", 100)
+    path = files.append_snapshot(spark.range(0, 950, 1, 1), run_folder(spark, "test-snap"), "t", "2025-01-01")
+    back = files.read_snapshot(spark, path, "id bigint", "2025-01-01")
+    assert len(back.inputFiles()) == 10
+    assert sorted(r.id for r in back.collect()) == list(range(950))
+
+
 def test_fixed_schema_csv_scan_and_missing_file(spark, small_root):
     bars = first_daily_bars(read_table(spark, small_root, "bar_feed"))
     path = f"{run_folder(spark, 'test-scan')}/bars"
