@@ -18,14 +18,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barworks.functions.columns import decision
 from barworks.operators.sessions import within_sessions
-from barworks.operators.store import (PART_COL, month_of, months_of, read_if_exists, spread_by,
-                                      write_months)
+from barworks.operators.store import PART_COL, month_of, months_of, read_if_exists, write_months
 from barworks.plans.features import compute_features
 from barworks.plans.ingest import load_payloads, outages
 from barworks.plans.loads import load_bars, quarantine_reason, stored_bars
@@ -96,6 +95,8 @@ def run_bar_archive(spark: SparkSession, source: str, archive: str, checkpoint:
 
 
 CONTEXT_ROWS = 199  # rows before a recomputed span that its 200-row frames read
+GROUP_COL = "series_group"
+SERIES_GROUPS = 32
 
 
 def refresh_month_sums(spark: SparkSession, store: str, months: Sequence[date]) -> DataFrame:
@@ -111,19 +112,30 @@ def refresh_month_sums(spark: SparkSession, store: str, months: Sequence[date])
     return spark.read.parquet(path)
 
 
+def series_group() -> Column:
+    """The group of series whose features share files: a file for each series and month
+    would make their number, not the rows, decide how long a refresh takes."""
+    return F.pmod(F.xxhash64("symbol", "interval"), F.lit(SERIES_GROUPS)).cast("int")
+
+
 def refresh_features(spark: SparkSession, store: str, features_path: str,
                      touched: DataFrame, sums: DataFrame) -> None:
     """Recomputes the features of the series in ``touched`` (keys and
     ``t_min``, the earliest bar this batch stored) from the start of
-    ``t_min``'s month on, and replaces just those (series, month) partitions
-    of the features table.
+    ``t_min``'s month on, and replaces just those months of the features table.
+
+    The table is partitioned by group of series and month.  A partition is always
+    written whole, from stored bars alone, so that a batch can be repeated after a
+    failure: the other series of a touched group are recomputed along.
 
     Earlier rows cannot change: every feature reads only its own and earlier
     bars.  The recomputed span reads the months that hold the 199 bars before it
     for its frames; all older bars come in as a start row from ``sums``, so
     their partitions are not read."""
     keys = ["symbol", "interval"]
-    span = touched.select(*keys, month_of("t_min").alias("_from"))
+    groups = touched.groupBy(series_group().alias(GROUP_COL)).agg(month_of(F.min("t_min")).alias("_from"))
+    span = (sums.select(*keys, series_group().alias(GROUP_COL)).distinct()
+            .join(F.broadcast(groups), GROUP_COL).drop(GROUP_COL))
     later = (Window.partitionBy(*keys).orderBy(F.col(PART_COL).desc())
              .rowsBetween(Window.unboundedPreceding, -1))
     context = (sums.join(span, keys).filter(F.col(PART_COL) < F.col("_from"))
@@ -137,13 +149,14 @@ def refresh_features(spark: SparkSession, store: str, features_path: str,
     months = months_of(own.filter(F.col(PART_COL) >= F.col("_ctx")), PART_COL)
     recent = (stored_bars(spark, store, months=months).join(span, keys)
               .filter(month_of("bar_time") >= F.col("_ctx")))
-    feats = compute_features(recent.drop("_ctx", "_from"), start=start)
+    recent = staged(recent.drop("_ctx", "_from"), "recent_bars")
+    feats = compute_features(recent, start=start)
     feats = feats.join(span, keys).filter(month_of("bar_time") >= F.col("_from"))
-    (spread_by(feats.select("bar_time", *FEATURES, "interval", "symbol"),
-               ["interval", "symbol"], "bar_time")
-     .withColumn("bar_month", month_of("bar_time"))
+    (feats.select("bar_time", *FEATURES, "interval", "symbol", series_group().alias(GROUP_COL),
+                  month_of("bar_time").alias(PART_COL))
+     .repartition(GROUP_COL, PART_COL)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("interval", "symbol", "bar_month").parquet(features_path))
+     .partitionBy(GROUP_COL, PART_COL).parquet(features_path))
 
 
 def run_feature_refresh(spark: SparkSession, source: str, store: str, features_path: str,
@@ -151,8 +164,8 @@ def run_feature_refresh(spark: SparkSession, source: str, store: str, features_p
     """Stores arriving bars and refreshes the features of every series they touch.
 
     A late bar changes every later row of its series (VWAP never resets), so
-    each touched series is recomputed from the month of its earliest new bar
-    on; earlier months stay as stored.  No other job may load bars into the
+    each touched group of series is recomputed from the month of its earliest new
+    bar on; earlier months stay as stored.  No other job may load bars into the
     same ``store`` meanwhile."""
     def process(batch: DataFrame, batch_id: int) -> None:
         load_id = f"batch-{batch_id}"
@@ -171,7 +184,7 @@ def run_feature_refresh(spark: SparkSession, source: str, store: str, features_p
 
 STORED_FEATURES_SCHEMA = ("bar_time timestamp_ntz, sma_50 double, sma_200 double, rsi double, "
                           "atr double, vwap double, interval string, symbol string, "
-                          "bar_month date")
+                          "series_group int, bar_month date")
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:

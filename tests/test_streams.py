@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barworks.operators.sessions import within_sessions
-from barworks.plans.features import feature_set
+from barworks.plans.features import compute_features, feature_set
 from barworks.plans.ingest import outages
 from barworks.plans.loads import load_price_history, stored_bars
 from barworks.plans.model import FEATURES, LABEL, answer_requests, fit_model, save_model
@@ -91,6 +91,27 @@ def test_feature_refresh_reads_only_the_months_it_needs(spark, small_root, tmp_p
     assert_same_rows([tuple(r) for r in jobs.read_features(spark, features).collect()], [tuple(r) for r in wanted])
 
 
+def test_many_series_share_feature_files(spark, tmp_path):
+    source, store, features = (str(tmp_path / n) for n in ("source", "store", "features"))
+    n = F.col("id")
+    feed = spark.range(600).select(
+        n.alias("fetch_id"), F.lit(0).alias("seq"), F.timestamp_seconds(n + 1_700_000_000).alias("fetched_at"),
+        F.concat(F.lit("S"), n % 200).alias("symbol"), F.lit("1day").alias("interval"),
+        F.date_add(F.lit("2024-03-01"), (n / 200).cast("int")).cast("timestamp_ntz").alias("bar_time"),
+        *[(n % 7 + 1.0).alias(c) for c in ("open", "high", "low", "close", "volume")], F.lit("test").alias("source"))
+
+    def resume(rows):
+        rows.write.mode("append").parquet(source)
+        jobs.run_feature_refresh(spark, source, store, features, str(tmp_path / "checkpoint"), None)
+
+    resume(feed.where("fetch_id >= 1"))
+    resume(feed.where("fetch_id = 0"))  # a late bar of one series leaves the others as they were
+    found = jobs.read_features(spark, features)
+    assert found.count() == 600 and len(found.inputFiles()) <= jobs.SERIES_GROUPS
+    wanted = compute_features(feed.drop("fetch_id", "seq", "fetched_at", "source"))
+    assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in wanted.collect()])
+
+
 def test_a_store_without_bars_is_empty(spark, tmp_path):
     assert stored_bars(spark, str(tmp_path)).count() == 0
 
