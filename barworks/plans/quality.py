@@ -5,9 +5,10 @@ landed and how many carry each kind of defect: verbatim copies of a landed
 row, re-fetches of a bar already landed, missing bar times, missing or NaN
 values, swapped high and low, zero volume; and the first and last bar time.
 
-The counts are built in three aggregation levels (landed row, bar, series),
-each with map-side partial aggregation, so a key landed many times or one
-series holding much of the feed is combined before any shuffle.
+The counts are built in three aggregation levels (landed row, bar, series).
+Nearly every landed row is a key of its own, so the rows are first dealt out by
+bar to tasks of about ``TASK_ROWS`` rows: what a task remembers then does not
+grow with the feed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from barworks.functions.columns import PRICE_FIELDS, sql_nan_to_null
 from barworks.sources.landed import read_table
 
 SERIES = ["symbol", "interval"]
+TASK_ROWS = 250_000
 
 
 def quality_report(feed: DataFrame) -> DataFrame:
@@ -30,6 +32,8 @@ def quality_report(feed: DataFrame) -> DataFrame:
         missing.cast("int").alias("missing"),
         F.coalesce((F.col("high") < F.col("low")).cast("int"), F.lit(0)).alias("swapped"),
         F.coalesce((F.col("volume") == 0).cast("int"), F.lit(0)).alias("zero_volume"))
+    tasks = max(feed.sparkSession.sparkContext.defaultParallelism, -(-feed.count() // TASK_ROWS))
+    flags = flags.repartition(tasks, *SERIES, "bar_time")
     counted = ["missing", "swapped", "zero_volume"]
     landed = flags.groupBy(*SERIES, "bar_time", "fetch_id", "seq").agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in counted])

@@ -3,10 +3,12 @@ first-arrival dedup is cut map-side, and no Python runs outside page parsing."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from barworks.operators.dedup import series_bars
-from barworks.plans import backtest, loads
+from barworks.plans import backtest, loads, quality
 from barworks.sources.landed import read_table
 
 
@@ -45,3 +47,10 @@ def test_no_python_in_the_return_jobs(spark, small_root):
     assert "BroadcastHashJoin" in plan_of(sessions) or "BroadcastNestedLoopJoin" in plan_of(
         sessions)
     assert plan_of(sessions.filter(F.lit(True))).count("Exchange") <= 1
+
+
+def test_quality_counts_are_dealt_out_by_rows(spark, small_root, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 500)
+    feed = read_table(spark, small_root, "bar_feed")
+    plan = plan_of(quality.quality_report(feed))
+    assert f"hashpartitioning(symbol, interval, bar_time, {-(-feed.count() // 500)})" in re.sub(r"#\d+", "", plan)
