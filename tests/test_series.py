@@ -216,3 +216,10 @@ def test_continuing_from_a_start_row_equals_the_whole_series(spark, mixed):
     assert_rows_close(collect_sorted(tail.filter(F.col("bar_time") >= cut)), whole)
     with pytest.raises(ValueError):
         indicators(series, ["pct_change"], start=start)
+
+
+def test_short_series_need_no_joins(mixed):
+    """Numbering bars across blocks takes joins that series of one block can do without."""
+    def plan(**blocks):
+        return indicators(mixed, ["sma_ratio_200", "vwap"], **blocks)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan() and "Join" in plan(block_rows=256)
