@@ -8,7 +8,7 @@ is.  Empty input is skipped without touching the table.
 
 ``load_everything`` runs the whole collection over all symbols at once: one
 Spark job per dataset rather than one per symbol, each written to its table
-and to a per-symbol CSV copy.  Bad rows never stop a load: null-key bars and
+and to a CSV copy.  Bad rows never stop a load: null-key bars and
 unusable provider replies go to quarantine tables, and a dataset whose job
 fails is reported with its error while the other datasets still load.
 """
@@ -34,7 +34,7 @@ from barworks.plans.options import current_chain
 from barworks.session import run_folder
 from barworks.sources import fundamentals as fu
 from barworks.sources import news
-from barworks.sources.files import CSV_TEXT
+from barworks.sources.files import CSV_TEXT, SNAPSHOT_FILE_ROWS
 from barworks.sources.landed import read_table
 
 BAR_KEY = ("symbol", "interval", "bar_time")
@@ -167,17 +167,17 @@ def save_datasets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_copy(stored: DataFrame, path: str) -> None:
-    """A header-CSV copy of a stored table at a new ``path``, one folder per
-    symbol when the table has a symbol.  Nested values are written as JSON
-    text."""
+    """A header-CSV copy of a stored table at a new ``path``, each symbol's rows
+    together.  Symbols share files of at most ``SNAPSHOT_FILE_ROWS`` rows: with a folder
+    for each, their number, not the rows, would decide how long a copy takes.  Nested
+    values are written as JSON text."""
     flat = stored.select(*[
         F.to_json(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
         for f in stored.schema.fields])
-    writer = flat.write
     if "symbol" in flat.columns:
-        writer = spread_by(flat, ["symbol"]).write.partitionBy("symbol")
-    writer.options(**CSV_TEXT).csv(path)
+        flat = spread_by(flat, ["symbol"]).sortWithinPartitions("symbol")
+    flat.write.option("maxRecordsPerFile", SNAPSHOT_FILE_ROWS).options(**CSV_TEXT).csv(path)
 
 
 LOAD_REPORT_SCHEMA = ("dataset string, table_name string, status string, error string")

@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from barworks.operators.store import create_tables
-from barworks.plans import company, exports, ingest, options
+from barworks.plans import company, datasets, exports, ingest, options
 from barworks.plans.exports import first_daily_bars
 from barworks.session import run_folder
 from barworks.sources import files
@@ -172,3 +172,12 @@ def test_save_dataset_skips_empty_input_and_routes_by_table(spark, small_root):
     assert spark.read.parquet(f"{store}/stock_daily_prices").count() == stored
     assert save_dataset(feed, "bar_copy", store)["mode"] == "append"
     assert spark.read.parquet(f"{store}/bar_copy").count() == feed.count()
+
+
+def test_csv_copies_of_many_symbols_share_files(spark, tmp_path):
+    rows = spark.range(400).selectExpr("concat('S', id % 200) as symbol", "id", "array(id) as ids")
+    datasets.export_copy(rows, str(tmp_path / "copy"))
+    back = spark.read.option("header", True).csv(str(tmp_path / "copy"))
+    assert len(list(tmp_path.glob("copy/**/*.csv"))) < 50
+    assert sorted(map(tuple, back.select("symbol", "id", "ids").collect())) == sorted(
+        (f"S{i % 200}", str(i), f"[{i}]") for i in range(400))
