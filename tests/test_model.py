@@ -110,3 +110,11 @@ def test_evaluation_never_learns_from_later_bars(spark, small_root, monkeypatch)
     assert seen[0].agg(F.max("bar_time")).first()[0] < datetime(2024, 7, 1) <= first < last
     assert found.where("prediction is null").count() == 0
     assert mo.evaluate_return_model(spark, small_root, "2020-01-01").where("prediction is not null").count() == 0
+
+
+def test_saved_and_loaded_models_score_rows_in_place(spark, small_root, monkeypatch):
+    fit = mo.fit_model
+    monkeypatch.setattr(mo, "fit_model", lambda rows: fit(rows, trees=2))
+    found = mo.save_load_model(spark, small_root)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() > 0 and found.where("not prediction_saved <=> prediction_loaded").count() == 0
