@@ -33,6 +33,7 @@ from barworks.functions.columns import ARRIVAL_ORDER
 from barworks.operators.dedup import first_arrival
 
 PART_COL = "bar_month"
+ROWS_PER_FILE = 1_000_000
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
@@ -144,7 +145,7 @@ def insert_ignore(batch: DataFrame, path: str, keys: Sequence[str],
     spark = batch.sparkSession
     load_id = load_id or uuid.uuid4().hex
     stored = read_if_exists(spark, path)
-    by_month = month_counts(batch, time_key) if time_key and (stored is not None or counts is not None) else None
+    by_month = month_counts(batch, time_key) if time_key else None
     new = rows_to_insert(batch, stored, keys, arrival, identity, time_key, earliest, by_month)
     new = new.withColumn("load_id", F.lit(load_id))
     writer_df = new
@@ -154,7 +155,10 @@ def insert_ignore(batch: DataFrame, path: str, keys: Sequence[str],
         partition_by = [PART_COL]
         # rows without a time share one partition folder, not one task
         timeless = F.when(F.col(PART_COL).isNull(), F.pmod(F.xxhash64(*batch.columns), F.lit(256)))
-        writer_df = writer_df.repartition(PART_COL, keys[0], timeless)
+        # A month's keys share a few files: with each key placed on its own, every task
+        # would write a file for every month.
+        groups = max(8, -(-max(by_month.values(), default=0) // ROWS_PER_FILE))
+        writer_df = writer_df.repartition(PART_COL, F.pmod(F.xxhash64(keys[0]), F.lit(groups)), timeless)
     written = Observation()
     writer_df = writer_df.observe(written, F.count(F.lit(1)).alias("rows"))
     writer_df.write.mode("append").partitionBy(*partition_by).parquet(path)

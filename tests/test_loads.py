@@ -126,3 +126,21 @@ def test_loads_log_what_they_received_inserted_and_skipped(spark, small_root, tm
         received, stored = accepted.where(own).count(), spark.read.parquet(f"{store}/{table}").count()
         assert log["first", table] == (received, stored, received - stored)
         assert log["again", table] == (received, 0, received) and log["none", table] == (0, 0, 0)
+
+
+def test_months_are_written_to_few_files(spark, tmp_path):
+    bars = spark.range(6000).select(
+        F.col("id").alias("fetch_id"), F.lit(0).alias("seq"), F.lit(A0).alias("fetched_at"),
+        F.concat(F.lit("S"), F.col("id") % 500).alias("symbol"), F.lit("1day").alias("interval"),
+        F.add_months(F.lit(T0.date()), (F.col("id") / 500).cast("int")).cast("timestamp_ntz").alias("bar_time"))
+    conf = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        insert_ignore(bars, str(tmp_path / "bars"), KEY)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(list(tmp_path.glob("bars/*/*.parquet"))) <= 12 * 8
+    assert spark.read.parquet(str(tmp_path / "bars")).count() == 6000
