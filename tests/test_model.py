@@ -118,3 +118,26 @@ def test_saved_and_loaded_models_score_rows_in_place(spark, small_root, monkeypa
     found = mo.save_load_model(spark, small_root)
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() > 0 and found.where("not prediction_saved <=> prediction_loaded").count() == 0
+
+
+def test_grouped_rows_give_the_trees_of_all_rows(spark):
+    """Few distinct values per feature, so that both fits can split at the same places."""
+    rng = random.Random(5)
+    rows = [(*[float(rng.randrange(4)) for _ in range(5)], rng.gauss(0, 0.01)) for _ in range(6000)]
+    rows = [(*r[:5], r[5] + 0.01 * r[0] - 0.02 * (r[2] > 1) * r[4]) for r in rows]
+    train = spark.createDataFrame(rows, ROW_SCHEMA)
+    _, groups = mo.grouped_by_bins(train)
+    assert groups.count() <= 4 ** 5 and groups.agg(F.sum("weight")).first()[0] == len(rows)
+    whole, grouped = (mo.fit_model(train, trees=8, group_above=n) for n in (len(rows), 0))
+    both = mo.score(grouped, mo.score(whole, train).withColumnRenamed("prediction", "whole"))
+    assert both.agg(F.max(F.abs(F.col("prediction") - F.col("whole")))).first()[0] < 1e-12
+
+
+def test_models_of_grouped_rows_are_saved_and_score_requests(spark, planted):
+    model = mo.fit_model(planted, trees=10, group_above=0)
+    path = f"{run_folder(spark, 'test-model')}/model"
+    mo.save_model(model, path)
+    scored = mo.score(mo.load_first(spark, [path]), planted)
+    assert scored.columns == [*planted.columns, "prediction"]
+    assert scored.agg(F.corr("prediction", "future_return")).first()[0] > 0.95
+    assert "<= " in model.stages[-1].toDebugString and " in {" not in model.stages[-1].toDebugString
