@@ -93,6 +93,12 @@ def test_requests_are_answered_per_record(spark, fitted):
     assert all(got[(n, 0)]["message"] == "invalid request" for n in (7, 8, 9))
 
 
+def test_request_bodies_are_read_once(spark, small_root, fitted):
+    requests = spark.read.parquet(f"{small_root}/scoring_requests.parquet")
+    plan = mo.answer_requests(fitted, requests)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_scoring_with_a_saved_model_trains_nothing(spark, small_root, fitted, monkeypatch):
     path = f"{run_folder(spark, 'test-model')}/model"
     mo.save_model(fitted, path)
